@@ -49,6 +49,11 @@ def text_date(text: Column) -> Column:
                   F.try_to_date(head, "yyyy-MM-dd"))
 
 
+def strict_date(text: Column) -> Column:
+    """``text`` read as exactly yyyy-MM-dd (a real calendar day), else NULL."""
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def is_null_token(field: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     return field.isNull() | F.trim(field).isin(*tokens)
 
