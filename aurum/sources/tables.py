@@ -39,22 +39,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
-
-
-def append_rows(df: DataFrame, path: str) -> int:
-    """Append ``df`` to the Parquet table at ``path`` and return the rows written.
-
-    Empty input writes nothing, since Spark would otherwise still add a file.
-    The count comes from the same single pass as the write (an observed
-    metric), not from a second scan of the input.
-    """
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
-    obs = Observation("appended")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    # A cheap emptiness probe first: an empty batch must leave no files behind.
-    if df.isEmpty():
-        return 0
-    observed.write.mode("append").parquet(path)
-    return int(obs.get["rows"])
