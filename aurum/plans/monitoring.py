@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.operators import actions as act
+from aurum.operators import approx
 from aurum.operators import instruments as inst
 from aurum.operators import monitoring as mon
 from aurum.plans.core import ALIGNED_PRICES_SQL
@@ -307,3 +308,18 @@ def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
               "alphavantage": read_table(spark, root, "raw_av_adjusted")}
     return mon.feed_coverage(symbol_map(spark, root), tables)
 
+
+
+def approx_distinct_keys_by_vendor(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct instrument-days and instruments per vendor table."""
+    return approx.distinct_keys_by_vendor(aligned_prices(spark, root))
+
+
+def approx_close_spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and tail of the cross-vendor close spread."""
+    return approx.spread_quantiles(vendor_close_spread(spark, root))
+
+
+def approx_heavy_instruments(spark: SparkSession, root: str) -> DataFrame:
+    """Instruments that dominate the raw price history."""
+    return approx.heavy_instruments(aligned_prices(spark, root))
