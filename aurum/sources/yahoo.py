@@ -117,3 +117,40 @@ def parse_actions(responses: DataFrame) -> DataFrame:
     df = df.withColumn("items", F.when(F.col("has_columns"), F.transform(F.col("_texts"), _typed_action)))
     reason = F.when(F.exists(F.col("items"), lambda r: r["_bad"]), F.lit("unparsable value or date"))
     return df.withColumn("reject_reason", reason).drop("_texts", "_header", "_data")
+
+
+# A two-level header cell as pandas writes it, e.g. "('Adj Close', 'AAPL')", quoted
+# because of its comma; the first level is the field name.
+TUPLE_HEADER_CELL = r"\"?\('((?:[^'\\]|\\.)*)', '(?:[^'\\]|\\.)*'\)\"?"
+
+
+def flatten_header(body):
+    """Replace two-level header cells in the first line of ``body`` by their first level."""
+    parts = F.split(F.coalesce(body, F.lit("")), r"\r?\n", 2)
+    header = F.regexp_replace(F.element_at(parts, 1), TUPLE_HEADER_CELL, "$1")
+    rest = F.when(F.size(parts) > 1, F.element_at(parts, 2))
+    return F.concat_ws("\n", header, rest)
+
+
+def read_frame_files(spark, path: str):
+    """Per-instrument price frames landed as CSV files, one response row per file.
+
+    The vendor symbol comes from a ``vendor_symbol=`` folder when the files are
+    laid out that way, else from the file name without its extension.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        "*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"))
+    symbol = (F.col("vendor_symbol") if "vendor_symbol" in files.columns
+              else F.regexp_extract(F.col("file_name"), r"^(.*?)(\.[^.]*)?$", 1))
+    return files.select(F.xxhash64("file_path").alias("response_id"), "file_path",
+                        symbol.cast("string").alias("vendor_symbol"), flatten_header(F.col("value")).alias("body"))
+
+
+def conform_frame_files(spark, path: str):
+    """Conformed OHLCV rows of every accepted frame file under ``path``."""
+    parsed = conform(read_frame_files(spark, path))
+    from aurum.sources.landed import accepted_items
+
+    rows = accepted_items(parsed, ["file_path", "vendor_symbol"], F.col("reject_reason").isNull())
+    return rows.select("file_path", "vendor_symbol", F.col("r.line_no").alias("line_no"),
+                       *[F.col(f"r.{c}").alias(c) for c in ("trade_date",) + TARGETS])
