@@ -192,3 +192,25 @@ def build_core_restart(spark: SparkSession, root: str) -> DataFrame:
         raise RuntimeError("a stopped build must not publish a snapshot")
     # The rerun reads the same previous snapshot, since the stopped attempt published none.
     return _counts_frame(spark, build_snapshot(catalog, new_core_tables(inputs)))
+
+
+# --------------------------------------------------------------- compaction
+COMPACT_SCHEMA = ("src STRING, instrument_id STRING, trade_date DATE, open DOUBLE, high DOUBLE, low DOUBLE, "
+                  "close DOUBLE, adj_close DOUBLE, volume BIGINT, load_id BIGINT")
+
+
+def write_compacted(spark: SparkSession, aligned: DataFrame, version_root: str) -> DataFrame:
+    """Write one row per (vendor, instrument, day) as a new version; the old tables stay as they are."""
+    # Written straight from the key-partitioned window output: no further
+    # shuffle, and a hot instrument stays spread over its many days.
+    (sv.compact_vendor_rows(aligned)
+     .write.mode("errorifexists").partitionBy("src").parquet(version_root))
+    return spark.read.schema(COMPACT_SCHEMA).parquet(version_root).select(
+        "src", "instrument_id", "trade_date", "open", "high", "low", "close", "adj_close", "volume", "load_id")
+
+
+def compact_raw_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Compact the raw price history into a new version and read it back."""
+    from aurum.plans.inputs import aligned_prices
+
+    return write_compacted(spark, aligned_prices(spark, root), new_run_dir(spark, "compacted-raw"))
