@@ -75,3 +75,23 @@ def compact_vendor_rows(aligned: DataFrame) -> DataFrame:
     """
     best = keep_best(aligned, ("src",) + PRICE_KEY, desc_nulls_last(RECENCY_ORDER))
     return best.select("src", *PRICE_KEY, *PRICE_VALUES, "load_id")
+
+
+# Rank given to rows of a previous fact: after every vendor, listed or not.
+PREVIOUS_FACT_RANK = 100
+
+
+def golden_upsert(ranked: DataFrame, previous: DataFrame) -> DataFrame:
+    """Golden prices merged into a previous price fact, in one top-1 window.
+
+    Rows of the previous fact join the candidates ranked after every vendor,
+    so a key with any raw row takes its golden row (all seven values, NULLs
+    included) and a key without raw rows keeps its previous row unchanged.
+    That is replace-on-key, insert and never delete, with a single shuffle on
+    the key instead of a survivorship shuffle plus an anti join.
+    """
+    old = previous.select(*PRICE_KEY, *PRICE_VALUES, F.col("source_primary").alias("src"),
+                          F.lit(None).cast("long").alias("load_id"),
+                          F.lit(PREVIOUS_FACT_RANK).alias("pri"))
+    candidates = ranked.select(*old.columns).unionByName(old)
+    return golden_prices(candidates)

@@ -199,7 +199,7 @@ def golden_prices(spark: SparkSession, root: str) -> DataFrame:
 def upsert_prices(spark: SparkSession, root: str) -> DataFrame:
     """The previous price fact with golden rows replacing or adding keys; nothing deleted."""
     target = read_table(spark, root, "core_fact_prices_eod")
-    return merge.upsert(target, golden(spark, root), PRICE_KEY)
+    return sv.golden_upsert(ranked_prices(spark, root), target)
 
 
 def instrument_dimension(raw_prices: list[DataFrame], priority=DEFAULT_PRIORITY) -> DataFrame:

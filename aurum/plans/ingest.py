@@ -17,9 +17,7 @@ from aurum.functions.columns import load_date
 from aurum.operators import instruments as inst
 from aurum.sources import alphavantage as av
 from aurum.sources import stooq, yahoo
-from aurum.sources.landed import (
-    FETCH_KEY, accepted_items, bodies_for, metadata, rejected_reasons, with_csv_lines, with_representative,
-)
+from aurum.sources.landed import FETCH_KEY, accepted_items, bodies_for, metadata, with_representative
 from aurum.sources.tables import read_table
 
 YAHOO_WINDOW_DAYS = 365 * 2 + 10
@@ -138,34 +136,65 @@ def yahoo_actions_rows(landed: DataFrame, master: DataFrame) -> DataFrame:
                  accept=F.col("has_columns"))
 
 
-# ------------------------------------------------------------------ rejections
-def rejections(landed: DataFrame) -> DataFrame:
+# --------------------------------------------------------- per-response facts
+FACT_COLUMNS = ("response_id", "load_id", "source", "feed", "vendor_symbol", "attempt", "status_code",
+                "stooq_gate", "has_data", "has_columns", "triage", "has_series", "reject_reason")
+
+
+def response_facts(landed: DataFrame) -> DataFrame:
+    """What every standing response is, from one pass over its body.
+
+    One row per fetch's standing copy: the Stooq gate, whether a frame has
+    data lines and the action columns, the Alpha Vantage triage, and the
+    reason the response's own parser rejects it (for Alpha Vantage, the reason
+    it would be rejected if chosen).  Each body is split or JSON-parsed once
+    and every parser only works on its own feed's rows.  The result holds no
+    bodies and is checkpointed, so the reports built on it never re-parse.
+    """
+    meta = with_representative(metadata(landed))
+    standing = meta.where(F.col("is_rep")).select("response_id")
+    df = bodies_for(landed, standing)
+    src, feed, ok = F.col("source"), F.col("feed"), F.coalesce(F.col("status_code") == 200, F.lit(False))
+    is_stooq = (src == "stooq") & (feed == "daily_csv")
+    is_prices = (src == "yahoo") & (feed == "prices")
+    is_actions = (src == "yahoo") & (feed == "actions")
+    is_av = src == "alphavantage"
+
+    df = stooq.gate(df)
+    df = (df.withColumn("outcome", F.when(is_stooq, F.col("outcome")).otherwise(F.lit("skip")))
+          .withColumn("has_data", F.size(F.col("_data")) > 0))
+    df = stooq.parse(df).withColumnRenamed("reject_reason", "_stooq_reject").drop("items", "reason")
+    df = yahoo.conform(df, where=is_prices & ok).withColumnRenamed("reject_reason", "_prices_reject").drop("items")
+    df = yahoo.parse_actions(df, where=is_actions & ok).withColumnRenamed("reject_reason", "_actions_reject")
+    df = df.drop("items")
+    df = av.triage(df, where=is_av)
+    df = av.series_rows(df, where=is_av).withColumnRenamed("reject_reason", "_av_reject").drop("items")
+    reject = (F.when(is_stooq & (F.col("outcome") == "pass"), F.col("_stooq_reject"))
+              .when(is_prices & ok, F.col("_prices_reject"))
+              .when(is_actions & ok & F.col("has_columns"), F.col("_actions_reject"))
+              .when(is_av, F.col("_av_reject")))
+    facts = df.select("response_id", "load_id", "source", "feed", "vendor_symbol", "attempt", "status_code",
+                      F.when(is_stooq, F.col("outcome")).alias("stooq_gate"), "has_data",
+                      F.when(is_actions, F.col("has_columns")).alias("has_columns"),
+                      "triage", "has_series", reject.alias("reject_reason"))
+    return facts.checkpoint(eager=True)
+
+
+def rejections_from(meta: DataFrame, facts: DataFrame) -> DataFrame:
     """(response_id, reason) for every copy of a fetch whose standing copy is rejected."""
-    parts = []
-    # Stooq: passes the gate, then an unparsable field or date.
-    meta = feed_meta(landed, "stooq", "daily_csv")
-    s = stooq.parse(stooq.gate(bodies_for(landed, _standing(meta).select("response_id"))))
-    parts.append((meta, rejected_reasons(s, F.col("outcome") == "pass")))
-    # Yahoo prices: status 200 and conform rejects it.
-    meta = feed_meta(landed, "yahoo", "prices")
-    y = yahoo.conform(bodies_for(landed, _standing(meta, F.col("status_code") == 200).select("response_id")))
-    parts.append((meta, rejected_reasons(y)))
-    # Yahoo actions: status 200, both value columns, an unparsable value or date.
-    meta = feed_meta(landed, "yahoo", "actions")
-    a = yahoo.parse_actions(bodies_for(landed, _standing(meta, F.col("status_code") == 200)
-                                       .select("response_id")))
-    parts.append((meta, rejected_reasons(a, F.col("has_columns"))))
-    # Alpha Vantage: the effective response of a 'used' group holds a bad value.
-    meta = feed_meta(landed, "alphavantage")
-    parts.append((meta, rejected_reasons(av_used_series(landed))))
+    av_facts = facts.where(F.col("source") == "alphavantage")
+    used = (av.retry_selection(av_facts).where(F.col("outcome") == "used")
+            .select("response_id", F.lit(True).alias("_used")))
+    standing = (facts.join(used, "response_id", "left")
+                .where(F.col("reject_reason").isNotNull()
+                       & ((F.col("source") != "alphavantage") | F.col("_used").isNotNull()))
+                .select(F.col("response_id").alias("rep_id"), F.col("reject_reason").alias("reason")))
+    return meta.select("response_id", "rep_id").join(standing, "rep_id").select("response_id", "reason")
 
-    out = None
-    for meta, bad in parts:
-        copies = (meta.select("response_id", "rep_id")
-                  .join(bad.withColumnRenamed("response_id", "rep_id"), "rep_id")
-                  .select("response_id", "reason"))
-        out = copies if out is None else out.unionByName(copies)
-    return out
+
+def rejections(landed: DataFrame) -> DataFrame:
+    """(response_id, reason) for every copy of a fetch whose standing copy is rejected."""
+    return rejections_from(with_representative(metadata(landed)), response_facts(landed))
 
 
 # ------------------------------------------------------------------- queries
@@ -260,28 +289,22 @@ def payload_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """The fate of every landed response, first matching rule wins."""
     landed, master = _inputs(spark, root)
     meta = with_representative(metadata(landed), FETCH_KEY)
+    facts = response_facts(landed)
     resolved = resolve_pairs(landed, master).select("response_id").distinct().withColumn("_resolved", F.lit(True))
-    sel = av_selection(landed)
-    # Alpha Vantage group outcome and effective response per (load_id, vendor_symbol).
-    groups = sel.select("load_id", "vendor_symbol", F.col("outcome").alias("_group"),
-                        F.col("response_id").alias("_effective"))
-    gate = stooq.gate(bodies_for(landed, meta.where(F.col("source") == "stooq").select("response_id")))
-    gate = gate.select("response_id", F.col("outcome").alias("_gate"))
-    y_lines = with_csv_lines(landed.where(F.col("source") == "yahoo")).select(
-        "response_id", (F.size("_data") > 0).alias("_has_data"),
-        (F.array_contains("_header", "Dividends") & F.array_contains("_header", "Stock Splits"))
-        .alias("has_columns"))
-    rejected = rejections(landed).select("response_id").distinct().withColumn("_rejected", F.lit(True))
+    groups = av.retry_selection(facts.where(F.col("source") == "alphavantage")).select(
+        "load_id", "vendor_symbol", F.col("outcome").alias("_group"), F.col("response_id").alias("_effective"))
+    flags = facts.select("response_id", "stooq_gate", "has_data", "has_columns")
+    rejected = rejections_from(meta, facts).select("response_id").distinct().withColumn("_rejected", F.lit(True))
 
+    is_av = F.col("source") == "alphavantage"
+    groups = groups.withColumn("source", F.lit("alphavantage"))
     df = (meta.join(resolved, "response_id", "left")
-          .join(groups, ["load_id", "vendor_symbol"], "left")
-          .join(gate, "response_id", "left")
-          .join(y_lines, "response_id", "left")
+          .join(groups, ["source", "load_id", "vendor_symbol"], "left")
+          .join(flags, "response_id", "left")
           .join(rejected, "response_id", "left"))
-    is_av = F.col("source") == "alphavantage"
     yahoo_skip = ((F.col("source") == "yahoo")
                   & (F.coalesce(F.col("status_code") != 200, F.lit(True))
-                     | ~F.coalesce(F.col("_has_data"), F.lit(False))
+                     | ~F.coalesce(F.col("has_data"), F.lit(False))
                      | ((F.col("feed") == "actions") & ~F.coalesce(F.col("has_columns"), F.lit(False)))))
     outcome = (F.when(~F.col("is_rep"), F.lit("duplicate"))
                .when(F.col("_resolved").isNull(), F.lit("unresolved"))
@@ -289,7 +312,8 @@ def payload_outcomes(spark: SparkSession, root: str) -> DataFrame:
                      & (F.col("_effective") != F.col("response_id")), F.lit("superseded"))
                .when(is_av & (F.col("_group") == "retry") & (F.col("attempt") == 1), F.lit("retry"))
                .when(~F.col("source").isin("yahoo", "stooq", "alphavantage"), F.lit("skipped"))
-               .when((F.col("source") == "stooq") & (F.col("_gate") != "pass"), F.lit("skipped"))
+               .when((F.col("source") == "stooq")
+                     & (F.coalesce(F.col("stooq_gate"), F.lit("skip")) != "pass"), F.lit("skipped"))
                .when(yahoo_skip, F.lit("skipped"))
                .when(is_av & (F.col("_group") == "skip"), F.lit("skipped"))
                .when(F.col("_rejected").isNotNull(), F.lit("rejected"))

@@ -22,7 +22,7 @@ from aurum.operators import quality as q
 from aurum.operators import survivorship as sv
 from aurum.plans.core import instrument_dimension, key_violations_of
 from aurum.plans.ingest import INGEST_FEEDS
-from aurum.schemas import ACTION_KEY, DIM_KEY, PRICE_KEY, RAW_TABLES
+from aurum.schemas import ACTION_KEY, DIM_KEY, RAW_TABLES
 from aurum.session import new_run_dir
 from aurum.sources.tables import read_table
 from aurum.sources.warehouse import RawStore, SnapshotCatalog
@@ -118,8 +118,7 @@ def new_core_tables(inputs: CoreInputs, priority: Sequence[str] = DEFAULT_PRIORI
     """The three new core tables as plans over raw history and the previous snapshot."""
     raw = inputs.raw
     aligned = sv.union_vendor_prices(raw["raw_av_adjusted"], raw["raw_stooq_prices"], raw["raw_yf_prices"])
-    golden = sv.golden_prices(sv.rank_sources(aligned, priority))
-    prices = merge.upsert(inputs.prices, golden, PRICE_KEY)
+    prices = sv.golden_upsert(sv.rank_sources(aligned, priority), inputs.prices)
     derived = instrument_dimension([raw["raw_yf_prices"], raw["raw_stooq_prices"], raw["raw_av_adjusted"]],
                                    priority)
     dim = merge.upsert_columns(inputs.dim, derived, DIM_KEY, ("source_primary",))

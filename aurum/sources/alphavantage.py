@@ -37,10 +37,24 @@ FIELDS = (
 SERIES_COLUMNS = ("trade_date",) + tuple(out for out, _, _ in FIELDS)
 
 
-def triage(responses: DataFrame) -> DataFrame:
-    """Add ``triage`` and ``has_series`` (a non-empty daily or digital-currency series)."""
-    keys = F.json_object_keys(F.col("body"))
+def _with_raw(df: DataFrame, where=None) -> DataFrame:
+    """Add ``_av_raw``, the body parsed once with raw day objects (kept if present)."""
+    if "_av_raw" in df.columns:
+        return df
     raw = F.from_json(F.col("body"), RAW_SERIES_SCHEMA)
+    return df.withColumn("_av_raw", raw if where is None else F.when(where, raw))
+
+
+def triage(responses: DataFrame, where=None) -> DataFrame:
+    """Add ``triage`` and ``has_series`` (a non-empty daily or digital-currency series).
+
+    With ``where``, rows not meeting it get NULL for both.
+    """
+    keys = F.json_object_keys(F.col("body"))
+    if where is not None:
+        keys = F.when(where, keys)
+    responses = _with_raw(responses, where)
+    raw = F.col("_av_raw")
     daily_n = F.coalesce(F.size(raw[DAILY]), F.lit(0))
     digital_n = F.coalesce(F.size(raw[DIGITAL]), F.lit(0))
     df = (responses.withColumn("_keys", keys)
@@ -54,7 +68,12 @@ def triage(responses: DataFrame) -> DataFrame:
          .when(has("Note") | has("Information"), F.lit("throttled"))
          .when(F.col("has_series"), F.lit("series"))
          .otherwise(F.lit("no_series")))
-    return df.withColumn("triage", t).drop("_keys")
+    if where is not None:
+        t = F.when(where, t)
+    df = df.withColumn("triage", t).drop("_keys")
+    if where is not None:
+        df = df.withColumn("has_series", F.when(where, F.col("has_series")))
+    return df
 
 
 def retry_selection(triaged: DataFrame) -> DataFrame:
@@ -103,9 +122,13 @@ def _day_typed(t):
                     F.coalesce(bad, F.lit(True)).alias("_bad_value"), trade_date.isNull().alias("_bad_date"))
 
 
-def series_rows(responses: DataFrame) -> DataFrame:
-    """Add ``items`` (one typed row per date key) and ``reject_reason``."""
-    raw = F.from_json(F.col("body"), RAW_SERIES_SCHEMA)
+def series_rows(responses: DataFrame, where=None) -> DataFrame:
+    """Add ``items`` (one typed row per date key) and ``reject_reason``.
+
+    With ``where``, only rows meeting it are parsed.
+    """
+    responses = _with_raw(responses, where)
+    raw = F.col("_av_raw")
     daily = raw[DAILY]
     series = F.when(F.coalesce(F.size(daily), F.lit(0)) > 0, daily).otherwise(raw[DIGITAL])
     df = responses.withColumn("_series", series)
@@ -118,7 +141,9 @@ def series_rows(responses: DataFrame) -> DataFrame:
                     lambda e, i: (i == 0) | (F.col("_sorted")[F.greatest(i - 1, F.lit(0))]["k"] != e["k"]))
     df = df.withColumn("_texts", F.transform(kept, _day_entry))
     df = df.withColumn("items", F.transform(F.col("_texts"), _day_typed))
-    reason = (F.when(F.col("_series").isNull(), F.lit("no readable series"))
+    applies = F.lit(True) if where is None else where
+    reason = (F.when(~applies, F.lit(None).cast("string"))
+              .when(F.col("_series").isNull(), F.lit("no readable series"))
               .when(F.exists(F.col("items"), lambda r: r["_bad_date"]), F.lit("invalid date key"))
               .when(F.exists(F.col("items"), lambda r: r["_bad_value"]), F.lit("null or non-numeric value")))
-    return df.withColumn("reject_reason", reason).drop("_series", "_sorted", "_texts")
+    return df.withColumn("reject_reason", reason).drop("_series", "_sorted", "_texts", "_av_raw")

@@ -58,7 +58,13 @@ def bodies_for(landed: DataFrame, decided: DataFrame, how: str = "inner") -> Dat
 
 def with_csv_lines(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_header`` (first line split on commas) and ``_data`` (the non-empty lines
-    after it, in order) for a CSV body with LF or CRLF line ends."""
+    after it, in order) for a CSV body with LF or CRLF line ends.
+
+    A frame that already carries them is returned as is, so several parsers
+    applied in turn split each body once.
+    """
+    if "_header" in df.columns and "_data" in df.columns:
+        return df
     lines = F.split(F.coalesce(F.col(body), F.lit("")), r"\r?\n")
     return (df.withColumn("_lines", lines)
             .withColumn("_header", F.split(F.element_at(F.col("_lines"), 1), ","))

@@ -59,4 +59,4 @@ def parse(gated: DataFrame) -> DataFrame:
     df = df.withColumn("items", F.when(F.col("outcome") == "pass", F.transform(F.col("_texts"), _typed)))
     reason = (F.when(F.exists(F.col("items"), lambda r: r["_bad_date"]), F.lit("invalid date"))
               .when(F.exists(F.col("items"), lambda r: r["_bad_value"]), F.lit("unparsable number")))
-    return df.withColumn("reject_reason", reason).drop("_texts", "_header", "_data")
+    return df.withColumn("reject_reason", reason).drop("_texts")

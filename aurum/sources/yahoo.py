@@ -54,11 +54,12 @@ def _typed_price(t, i):
         (bad | trade_date.isNull()).alias("_bad"))
 
 
-def conform(responses: DataFrame) -> DataFrame:
+def conform(responses: DataFrame, where=None) -> DataFrame:
     """Add ``items`` (conformed OHLCV rows with line numbers) and ``reject_reason``.
 
     A response with an unparsable value or date, or two header names mapping
-    to one target, is rejected whole.
+    to one target, is rejected whole.  With ``where``, only rows meeting it
+    are parsed; the others get no items and no reason.
     """
     df = with_csv_lines(responses)
     # Position of the date column: first present of DATE_NAMES, else column 1.
@@ -80,11 +81,13 @@ def conform(responses: DataFrame) -> DataFrame:
     positions = [("trade_date", F.col("_date_pos"))] + [
         (t, F.array_position(F.col("_targets"), F.lit(t)).cast("int")) for t in TARGETS]
     df = pick_fields(df, positions)
-    df = df.withColumn("items", F.transform(F.col("_texts"), _typed_price))
-    reason = (F.when(F.col("_dup"), F.lit("two columns map to one target"))
+    items = F.transform(F.col("_texts"), _typed_price)
+    df = df.withColumn("items", items if where is None else F.when(where, items))
+    reason = (F.when(F.col("items").isNull(), F.lit(None).cast("string"))
+              .when(F.col("_dup"), F.lit("two columns map to one target"))
               .when(F.exists(F.col("items"), lambda r: r["_bad"]), F.lit("unparsable value or date")))
     return (df.withColumn("reject_reason", reason)
-            .drop("_texts", "_header", "_data", "_targets", "_date_pos", "_dup"))
+            .drop("_texts", "_targets", "_date_pos", "_dup"))
 
 
 def action_lines(responses: DataFrame) -> DataFrame:
@@ -108,15 +111,19 @@ def _typed_action(t, i):
                     bad.alias("_bad"))
 
 
-def parse_actions(responses: DataFrame) -> DataFrame:
-    """Add ``has_columns`` (both value columns named), ``items`` and ``reject_reason``."""
+def parse_actions(responses: DataFrame, where=None) -> DataFrame:
+    """Add ``has_columns`` (both value columns named), ``items`` and ``reject_reason``.
+
+    With ``where``, only rows meeting it are parsed.
+    """
     df = with_csv_lines(responses)
     div_pos, split_pos = header_index("Dividends"), header_index("Stock Splits")
     df = df.withColumn("has_columns", (div_pos > 0) & (split_pos > 0))
     df = pick_fields(df, [("date_text", F.lit(1)), ("dividend", div_pos), ("split_coeff", split_pos)])
-    df = df.withColumn("items", F.when(F.col("has_columns"), F.transform(F.col("_texts"), _typed_action)))
+    applies = F.col("has_columns") if where is None else F.col("has_columns") & where
+    df = df.withColumn("items", F.when(applies, F.transform(F.col("_texts"), _typed_action)))
     reason = F.when(F.exists(F.col("items"), lambda r: r["_bad"]), F.lit("unparsable value or date"))
-    return df.withColumn("reject_reason", reason).drop("_texts", "_header", "_data")
+    return df.withColumn("reject_reason", reason).drop("_texts")
 
 
 # A two-level header cell as pandas writes it, e.g. "('Adj Close', 'AAPL')", quoted

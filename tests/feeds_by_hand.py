@@ -342,3 +342,42 @@ def local_dates_rows(landed):
                 text = line.split(",")[0]
                 out.append((r["response_id"], n, text, head_date(text)))
     return out
+
+
+def payload_outcomes(landed, master):
+    smap = symbol_map(master)
+    reps = {}
+    for src_feed in {(r["source"], r["feed"]) for r in landed}:
+        reps.update(representatives([r for r in landed if (r["source"], r["feed"]) == src_feed]))
+    standing = {r["response_id"] for r in reps.values()}
+    groups = av_selection(landed)
+    rejected = rejected_ids(landed)
+    out = []
+    for r in landed:
+        src, rid = r["source"], r["response_id"]
+        group = groups.get((r["load_id"], r["vendor_symbol"])) if src == "alphavantage" else None
+        _, data = lines_of(r["body"])
+        header = lines_of(r["body"])[0]
+        if rid not in standing:
+            o = "duplicate"
+        elif not ids_for(smap, src, r["vendor_symbol"]):
+            o = "unresolved"
+        elif group and group[1] is not None and group[1] != rid:
+            o = "superseded"
+        elif group and group[0] == "retry" and r["attempt"] == 1:
+            o = "retry"
+        elif src not in ("yahoo", "stooq", "alphavantage"):
+            o = "skipped"
+        elif src == "stooq" and stooq_gate(r)[0] != "pass":
+            o = "skipped"
+        elif src == "yahoo" and (r["status_code"] != 200 or not data or (
+                r["feed"] == "actions" and not ("Dividends" in header and "Stock Splits" in header))):
+            o = "skipped"
+        elif group and group[0] == "skip":
+            o = "skipped"
+        elif rid in rejected:
+            o = "rejected"
+        else:
+            o = "accepted"
+        out.append((rid, src, r["feed"], r["load_id"], o))
+    return out

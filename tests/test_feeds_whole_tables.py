@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_bag, data_dir, spark_rows
 from feeds_by_hand import (
-    av_rows, av_selection, conform, ingest, load, local_dates_rows, rejected_ids, representatives,
-    stooq_gate, symbol_map, triage,
+    av_rows, av_selection, conform, ingest, load, local_dates_rows, payload_outcomes, rejected_ids,
+    representatives, stooq_gate, symbol_map, triage,
 )
 
 from aurum.plans import ingest as ing
@@ -105,3 +105,8 @@ def test_payload_outcomes_cover_every_response(spark, tables):
         assert (outcome == "duplicate") == (rid not in standing)
     for rid in rejected_ids(landed) & standing:
         assert out[rid] in ("rejected", "unresolved", "superseded"), (rid, out[rid])
+
+
+def test_payload_outcomes_by_rule(spark, tables):
+    root, landed, master, _ = tables
+    assert_same_bag(spark_rows(ing.payload_outcomes(spark, root)), payload_outcomes(landed, master), "outcomes")
