@@ -30,12 +30,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return empty(spark, name)
         raise
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` can be listed as a Parquet dataset."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
