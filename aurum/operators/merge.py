@@ -17,9 +17,16 @@ from aurum.functions.columns import null_safe_equal
 from aurum.operators.survivorship import keep_best
 
 
-def _anti(target: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``target`` whose key does not occur in ``new`` (NULL equal to NULL)."""
-    new_keys = new.select(*keys).alias("_n")
+def _anti(target: DataFrame, new: DataFrame, keys: Sequence[str], distinct: bool = False) -> DataFrame:
+    """Rows of ``target`` whose key does not occur in ``new`` (NULL equal to NULL).
+
+    With ``distinct``, repeated keys of ``new`` are collapsed first (partially,
+    on each map partition), so a key stored many times does not swamp one task.
+    """
+    new_keys = new.select(*keys)
+    if distinct:
+        new_keys = new_keys.distinct()
+    new_keys = new_keys.alias("_n")
     t = target.alias("_t")
     return t.join(new_keys, null_safe_equal("_t", "_n", keys), "left_anti").select(
         *[F.col(f"_t.{c}").alias(c) for c in target.columns])
@@ -69,7 +76,7 @@ def insert_ignore(target: DataFrame, new: DataFrame, keys: Sequence[str] | None,
     if keys is None:
         return target.unionByName(new.select(*target.columns))
     one_per_key = keep_best(new, keys, list(order) or [F.lit(1)])
-    return target.unionByName(_anti(one_per_key, target, keys).select(*target.columns))
+    return target.unionByName(_anti(one_per_key, target, keys, distinct=True).select(*target.columns))
 
 
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -112,11 +112,12 @@ def action_vendor_reconciliation(av_raw: DataFrame, yf_actions: DataFrame) -> Da
 def vendor_close_spread(aligned: DataFrame) -> DataFrame:
     """Per instrument and day quoted by two or more vendors, their closes and spread.
 
-    The rows are hash-partitioned once on (instrument_id, trade_date); both the
-    per-vendor representative window and the per-day fold reuse that layout.
+    The per-vendor representative is a top-1 window, reduced on each map
+    partition before its shuffle, so even a key holding a large share of the
+    rows sends few of them; the per-day fold then shuffles at most three rows
+    per key.
     """
     keyed = aligned.where(F.col("instrument_id").isNotNull() & F.col("trade_date").isNotNull())
-    keyed = keyed.repartition(*PRICE_KEY)
     best = keep_best(keyed, PRICE_KEY + ("src",), [F.col(c).desc_nulls_last() for c in RECENCY_ORDER])
 
     def close_of(vendor):
