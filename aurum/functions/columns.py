@@ -54,6 +54,15 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def exchange_date(instant: Column, zone: str | Column) -> Column:
+    """Calendar date of an instant on the exchange's clock (e.g. ``Asia/Tokyo``).
+
+    A Tokyo close stamped ``2024-03-28 00:00:00+09:00`` is 27 March in UTC; read
+    on the exchange's clock it is 28 March, the trading day it belongs to.
+    """
+    return F.to_date(F.from_utc_timestamp(instant, zone))
+
+
 def is_null_token(field: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     return field.isNull() | F.trim(field).isin(*tokens)
 
@@ -71,11 +80,6 @@ def bad_number(field: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
                                               | (F.abs(parsed) == F.lit(float("inf"))))
 
 
-def nan_to_null(c: Column) -> Column:
-    """NaN is a missing value, stored as NULL (NaN would pass IS NULL checks)."""
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-
-
 def round_half_even_long(c: Column) -> Column:
     """Round a DOUBLE to the nearest integer, halves to even, as BIGINT."""
     return F.bround(c, 0).try_cast("long")

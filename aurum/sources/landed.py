@@ -113,3 +113,21 @@ def rejected_reasons(df: DataFrame, accept_gate=None) -> DataFrame:
         cond = cond & accept_gate
     return (df.select("response_id", F.explode_outer(F.when(cond, F.array("reject_reason"))).alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def read_landed_files(spark, path: str, source: str, feed: str, load_id: int,
+                      status_code: int = 200) -> DataFrame:
+    """Vendor responses landed as one file each (e.g. ``aapl.us.csv``) as landed rows.
+
+    Every file becomes one response: the whole text is the body, the file name
+    without its extension is the vendor symbol, the file's modification time is
+    when it was received, and its path hashes to a stable ``response_id``.
+    """
+    files = spark.read.text(path, wholetext=True)
+    name = F.col("_metadata.file_name")
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+        F.lit(load_id).cast("long").alias("load_id"), F.lit(source).alias("source"), F.lit(feed).alias("feed"),
+        F.regexp_extract(name, r"^(.*?)(\.[^.]*)?$", 1).alias("vendor_symbol"),
+        F.lit(1).alias("attempt"), F.lit(status_code).alias("status_code"),
+        F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("body"))

@@ -300,3 +300,25 @@ def test_refresh_merges_like_a_full_rerank(spark):
     assert out == {D1: ("yahoo", 11.0), D2: ("alphavantage", 5.0)}
     report = {r["change"] for r in change_report(previous, refresh_golden(previous, new)).collect()}
     assert report == {"update", "same"}
+
+
+def test_landed_files_parse_like_landed_rows(spark, tmp_path):
+    from aurum.sources.landed import read_landed_files
+
+    folder = tmp_path / "stooq"
+    folder.mkdir()
+    # Made-up vendor files, one per symbol.
+    (folder / "aaa.us.csv").write_text("Date,Open,High,Low,Close,Volume\r\n2024-01-02,10,12,9,11,500\r\n")
+    (folder / "bbb.us.csv").write_text("No data")
+    landed = read_landed_files(spark, str(folder), "stooq", "daily_csv", 202401050000000)
+    master = spark.createDataFrame([("AAA", None, "aaa.us", None), ("BBB", None, "bbb.us", None)],
+                                   INSTRUMENT_MASTER)
+    rows = stooq_rows(landed, master).collect()
+    assert [(r["instrument_id"], r["trade_date"], r["close"], r["volume"]) for r in rows] == [("AAA", D1, 11.0, 500)]
+
+
+def test_exchange_date_reads_the_local_day(spark):
+    from aurum.functions.columns import exchange_date
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 27, 15, 0),)], "ts TIMESTAMP")
+    assert df.select(exchange_date(F.col("ts"), "Asia/Tokyo")).collect()[0][0] == dt.date(2024, 3, 28)
