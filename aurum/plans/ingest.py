@@ -18,6 +18,7 @@ from aurum.operators import instruments as inst
 from aurum.sources import alphavantage as av
 from aurum.sources import stooq, yahoo
 from aurum.sources.landed import FETCH_KEY, accepted_items, bodies_for, metadata, with_representative
+from aurum.session import checkpoint_dir
 from aurum.sources.tables import read_table
 
 YAHOO_WINDOW_DAYS = 365 * 2 + 10
@@ -177,6 +178,7 @@ def response_facts(landed: DataFrame) -> DataFrame:
                       F.when(is_stooq, F.col("outcome")).alias("stooq_gate"), "has_data",
                       F.when(is_actions, F.col("has_columns")).alias("has_columns"),
                       "triage", "has_series", reject.alias("reject_reason"))
+    checkpoint_dir(facts.sparkSession)
     return facts.checkpoint(eager=True)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum import schemas
+from aurum.session import checkpoint_dir
 from aurum.sources.tables import read_table
 
 MARKER = "committed"
@@ -63,6 +64,7 @@ class RawStore:
         An empty batch writes nothing at all.
         """
         cols = [f.name for f in schemas.TABLES[name].fields]
+        checkpoint_dir(self.spark)
         batch = batch.select(*cols).checkpoint(eager=True)
         n = batch.count()
         if n == 0:
