@@ -19,8 +19,9 @@ META_COLUMNS = ("response_id", "load_id", "source", "feed", "vendor_symbol", "at
                 "status_code", "received_at")
 FETCH_KEY = ("load_id", "source", "feed", "vendor_symbol", "attempt")
 
-# Largest decision table (rows of ids and small columns) that is broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest decision table that is broadcast: rows of an id and a few small
+# columns, so this bound keeps the broadcast to some tens of megabytes.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def metadata(landed: DataFrame) -> DataFrame:

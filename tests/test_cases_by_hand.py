@@ -126,7 +126,7 @@ def test_insert_ignore_once_per_key_and_append_literal(spark):
     assert second.count() == 3
 
 
-def test_quality_report_fixture(spark):
+def test_quality_report_example(spark):
     rows = [("AAA", D1, 10.0, 12.0, 9.0, 11.0)] * 3 + [
         ("AAA", D2, 0.0, 12.0, -1.0, 11.0), ("BBB", D1, None, 8.0, 9.0, 11.0),
         ("BBB", D2, -1.0, 12.0, 9.0, None), (None, dt.date(2024, 1, 4), 10.0, 12.0, 9.0, None)]
