@@ -80,17 +80,20 @@ def header_index(name: str):
     return F.array_position(F.col("_header"), F.lit(name)).cast("int")
 
 
-def pick_fields(df: DataFrame, columns) -> DataFrame:
+def pick_fields(df: DataFrame, columns, where=None) -> DataFrame:
     """Add ``_texts``: per data line, a struct of the raw text fields at the given
     1-based header positions (NULL when a position is 0 or past the line's end).
 
     The positions are materialised once per response before the per-line work.
+    With ``where``, lines are only split for rows meeting it.
     """
     for name, pos in columns:
         df = df.withColumn(f"_pos_{name}", pos)
     split_lines = F.transform(F.col("_data"), lambda line: F.split(line, ","))
     texts = F.transform(split_lines, lambda fields: F.struct(
         *[F.get(fields, F.col(f"_pos_{name}") - 1).alias(name) for name, _ in columns]))
+    if where is not None:
+        texts = F.when(where, texts)
     return df.withColumn("_texts", texts).drop(*[f"_pos_{name}" for name, _ in columns])
 
 

@@ -55,7 +55,8 @@ def parse(gated: DataFrame) -> DataFrame:
 
     Expects the columns added by :func:`gate`; skipped responses get no items.
     """
-    df = pick_fields(gated, [(out, header_index(name)) for out, name in COLUMNS])
+    df = pick_fields(gated, [(out, header_index(name)) for out, name in COLUMNS],
+                     where=F.col("outcome") == "pass")
     df = df.withColumn("items", F.when(F.col("outcome") == "pass", F.transform(F.col("_texts"), _typed)))
     reason = (F.when(F.exists(F.col("items"), lambda r: r["_bad_date"]), F.lit("invalid date"))
               .when(F.exists(F.col("items"), lambda r: r["_bad_value"]), F.lit("unparsable number")))

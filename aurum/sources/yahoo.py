@@ -80,7 +80,7 @@ def conform(responses: DataFrame, where=None) -> DataFrame:
     df = df.withColumn("_dup", dup)
     positions = [("trade_date", F.col("_date_pos"))] + [
         (t, F.array_position(F.col("_targets"), F.lit(t)).cast("int")) for t in TARGETS]
-    df = pick_fields(df, positions)
+    df = pick_fields(df, positions, where=where)
     items = F.transform(F.col("_texts"), _typed_price)
     df = df.withColumn("items", items if where is None else F.when(where, items))
     reason = (F.when(F.col("items").isNull(), F.lit(None).cast("string"))
@@ -119,8 +119,9 @@ def parse_actions(responses: DataFrame, where=None) -> DataFrame:
     df = with_csv_lines(responses)
     div_pos, split_pos = header_index("Dividends"), header_index("Stock Splits")
     df = df.withColumn("has_columns", (div_pos > 0) & (split_pos > 0))
-    df = pick_fields(df, [("date_text", F.lit(1)), ("dividend", div_pos), ("split_coeff", split_pos)])
     applies = F.col("has_columns") if where is None else F.col("has_columns") & where
+    df = pick_fields(df, [("date_text", F.lit(1)), ("dividend", div_pos), ("split_coeff", split_pos)],
+                     where=applies)
     df = df.withColumn("items", F.when(applies, F.transform(F.col("_texts"), _typed_action)))
     reason = F.when(F.exists(F.col("items"), lambda r: r["_bad"]), F.lit("unparsable value or date"))
     return df.withColumn("reject_reason", reason).drop("_texts")
