@@ -166,3 +166,48 @@ def feed_coverage(symbols: DataFrame, vendor_tables: dict[str, DataFrame]) -> Da
     return joined.select("instrument_id", "source", "vendor_symbol",
                          F.coalesce(F.col("raw_rows"), F.lit(0)).cast("long").alias("raw_rows"),
                          "first_date", "last_date")
+
+
+def golden_gaps(golden: DataFrame) -> DataFrame:
+    """Business days (Monday to Friday) with no golden row inside each instrument's span.
+
+    Each instrument's calendar is generated inside its own row from its first
+    to its last golden day, exploded, and anti-joined with the golden keys;
+    nothing is collected to the driver and no pair of rows is enumerated.
+    """
+    keyed = golden.where(F.col("instrument_id").isNotNull() & F.col("trade_date").isNotNull())
+    spans = keyed.groupBy("instrument_id").agg(
+        F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
+        F.count(F.lit(1)).alias("golden_days"))
+    calendar = (spans.select("instrument_id", F.explode(F.sequence("first_date", "last_date")).alias("trade_date"))
+                .where(F.dayofweek("trade_date").between(2, 6)))
+    missing = (calendar.join(keyed.select("instrument_id", "trade_date"), ["instrument_id", "trade_date"],
+                             "left_anti")
+               .groupBy("instrument_id").agg(F.count(F.lit(1)).alias("missing_days"),
+                                             F.min("trade_date").alias("first_missing"),
+                                             F.max("trade_date").alias("last_missing")))
+    return (spans.join(missing, "instrument_id", "left")
+            .select("instrument_id", "first_date", "last_date", F.col("golden_days").cast("long"),
+                    F.coalesce(F.col("missing_days"), F.lit(0)).cast("long").alias("missing_days"),
+                    "first_missing", "last_missing"))
+
+
+def vendor_latency(landed: DataFrame) -> DataFrame:
+    """Delivery delay per vendor and load: hours from the load's stamp to each response's arrival.
+
+    The stamp is the load_id's first twelve digits (yyyyMMddHHmm, UTC).
+    """
+    digits = F.col("load_id").cast("string")
+
+    def part(start, length):
+        return F.substring(digits, start, length).try_cast("int")
+
+    # Read in UTC explicitly, whatever the session time zone.
+    stamp = F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), F.lit(0),
+                                 F.lit("UTC"))
+    hours = (F.unix_timestamp("received_at") - F.unix_timestamp(stamp)) / 3600.0
+    return (landed.select("source", "load_id", hours.alias("hours"))
+            .groupBy("source", "load_id").agg(
+                F.count(F.lit(1)).alias("responses"), F.min("hours").alias("min_hours"),
+                F.max("hours").alias("max_hours"), F.avg("hours").alias("avg_hours"),
+                F.count_if(F.col("hours") > 1).alias("over_one_hour")))

@@ -15,7 +15,7 @@ from aurum.operators import actions as act
 from aurum.operators import approx
 from aurum.operators import instruments as inst
 from aurum.operators import monitoring as mon
-from aurum.plans.core import ALIGNED_PRICES_SQL
+from aurum.plans.core import ALIGNED_PRICES_SQL, GOLDEN_PRICES_SQL
 from aurum.plans.inputs import aligned_prices
 from aurum.schemas import RAW_TABLES
 from aurum.sources.tables import read_table
@@ -323,3 +323,42 @@ def approx_close_spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_heavy_instruments(spark: SparkSession, root: str) -> DataFrame:
     """Instruments that dominate the raw price history."""
     return approx.heavy_instruments(aligned_prices(spark, root))
+
+
+GOLDEN_GAPS_SQL = """
+WITH g AS (SELECT * FROM ({golden}) x WHERE instrument_id IS NOT NULL AND trade_date IS NOT NULL),
+spans AS (SELECT instrument_id, min(trade_date) AS first_date, max(trade_date) AS last_date,
+                 count(*) AS golden_days FROM g GROUP BY instrument_id),
+cal AS (SELECT instrument_id, CAST(d AS DATE) AS trade_date
+        FROM spans, generate_series(CAST(first_date AS TIMESTAMP), CAST(last_date AS TIMESTAMP), INTERVAL 1 DAY) t(d)
+        WHERE isodow(d) BETWEEN 1 AND 5),
+miss AS (SELECT c.instrument_id, count(*) AS missing_days, min(c.trade_date) AS first_missing,
+                max(c.trade_date) AS last_missing
+         FROM cal c ANTI JOIN g ON g.instrument_id = c.instrument_id AND g.trade_date = c.trade_date
+         GROUP BY c.instrument_id)
+SELECT s.instrument_id, s.first_date, s.last_date, s.golden_days, coalesce(m.missing_days, 0) AS missing_days,
+       m.first_missing, m.last_missing
+FROM spans s LEFT JOIN miss m USING (instrument_id)
+""".replace("{golden}", GOLDEN_PRICES_SQL)
+
+VENDOR_LATENCY_SQL = """
+SELECT source, load_id, count(*) AS responses, min(h) AS min_hours, max(h) AS max_hours, avg(h) AS avg_hours,
+       count(*) FILTER (WHERE h > 1) AS over_one_hour
+FROM (SELECT source, load_id,
+             (epoch(received_at) - epoch(strptime(substr(CAST(load_id AS VARCHAR), 1, 12), '%Y%m%d%H%M')
+                                         AT TIME ZONE 'UTC')) / 3600.0 AS h
+      FROM landed_responses) t
+GROUP BY source, load_id
+"""
+
+
+def golden_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Business days missing from each instrument's golden history."""
+    from aurum.plans.inputs import golden
+
+    return mon.golden_gaps(golden(spark, root))
+
+
+def vendor_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from each load's stamp to its vendor responses' arrival, per vendor and load."""
+    return mon.vendor_latency(read_table(spark, root, "landed_responses"))

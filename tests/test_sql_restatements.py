@@ -45,6 +45,8 @@ PAIRS = [
     (monitoring.vendor_close_spread, monitoring.VENDOR_CLOSE_SPREAD_SQL),
     (monitoring.raw_reload_bloat, monitoring.RAW_RELOAD_BLOAT_SQL),
     (monitoring.feed_coverage, monitoring.FEED_COVERAGE_SQL),
+    (monitoring.golden_gaps, monitoring.GOLDEN_GAPS_SQL),
+    (monitoring.vendor_latency, monitoring.VENDOR_LATENCY_SQL),
 ]
 
 
