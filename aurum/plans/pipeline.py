@@ -94,12 +94,12 @@ def ingest_restart(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, root, "ingest-restart")
     landed, master = read_table(spark, root, "landed_responses"), read_table(spark, root, "instrument_master")
     # The stopped run: the first feed complete, and the second feed for only
-    # some of its loads, before the process went away.
+    # its earliest load, before the process went away.
     first_feed, _, _ = INGEST_FEEDS[0]
     ingest_landed(store, landed, master, feeds=[first_feed])
     _, table, rows_of = INGEST_FEEDS[1]
-    some_loads = landed.select("load_id").distinct().orderBy("load_id").limit(1)
-    store.append(table, rows_of(landed.join(some_loads, "load_id", "left_semi"), master))
+    earliest = landed.agg(F.min("load_id").alias("load_id"))
+    store.append(table, rows_of(landed.join(earliest, "load_id", "left_semi"), master))
     # The rerun over the same landed responses.
     ingest_landed(store, landed, master)
     return load_rows(store, landed)
