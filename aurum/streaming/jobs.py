@@ -41,27 +41,72 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int
 
 
 class KeyedLog:
-    """A table maintained by upserts: each batch's changed rows under ``batch_id=N``.
-
-    The current table keeps, per key, the row of the latest batch.
+    """A table maintained by upserts: each batch's changed rows under ``delta/batch_id=N``.
+
+    The current table keeps, per key, the row of the latest batch.  Every
+    ``compact_every`` batches the current table is written as a new base and
+    a marker records up to which batch it reaches, so reading the table costs
+    one base plus at most that many deltas (older deltas are pruned by
+    partition), however long the stream runs.  Replaying a batch after a
+    restart rewrites the same delta and, if due, the same base.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    MARKER_SCHEMA = "base STRING, upto BIGINT"
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 20):
         self.spark, self.root, self.keys = spark, root.rstrip("/"), tuple(keys)
+        self.compact_every = compact_every
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.root))
+         .partitionBy("batch_id").parquet(f"{self.root}/delta"))
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            self.compact(batch_id)
 
-    def current(self, schema) -> DataFrame:
+    def _latest_base(self, before: int | None = None):
+        from pyspark.errors import AnalysisException
+        try:
+            markers = self.spark.read.schema(self.MARKER_SCHEMA).json(f"{self.root}/markers")
+        except AnalysisException:
+            return None
+        if before is not None:
+            markers = markers.where(F.col("upto") < before)
+        latest = markers.orderBy(F.col("upto").desc()).limit(1).collect()
+        return (latest[0]["base"], latest[0]["upto"]) if latest else None
+
+    def compact(self, batch_id: int) -> None:
+        base = f"{self.root}/base-{batch_id}"
+        # Built only from bases and deltas up to this batch, never from the
+        # base being written, so a replay can rewrite it safely.
+        current = self._current_with_batch(upto=batch_id)
+        if current is None:
+            return
+        current.write.mode("overwrite").parquet(base)
+        (self.spark.createDataFrame([(base, batch_id)], self.MARKER_SCHEMA)
+         .coalesce(1).write.mode("overwrite").json(f"{self.root}/markers/upto={batch_id}"))
+
+    def _current_with_batch(self, upto: int | None = None):
         from pyspark.errors import AnalysisException
         try:
-            log = self.spark.read.parquet(self.root)
+            deltas = self.spark.read.parquet(f"{self.root}/delta")
         except AnalysisException:
+            return None
+        if upto is not None:
+            deltas = deltas.where(F.col("batch_id") <= upto)
+        latest = self._latest_base(before=upto)
+        if latest is not None:
+            base, upto = latest
+            rows = self.spark.read.parquet(base).unionByName(deltas.where(F.col("batch_id") > upto))
+        else:
+            rows = deltas
+        return sv.keep_best(rows, self.keys, [F.col("batch_id").desc()])
+
+    def current(self, schema) -> DataFrame:
+        rows = self._current_with_batch()
+        if rows is None:
             return self.spark.createDataFrame([], schema)
-        latest = sv.keep_best(log, self.keys, [F.col("batch_id").desc()])
-        return latest.drop("batch_id")
+        return rows.drop("batch_id")
 
 
 def run_to_end(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],

@@ -88,3 +88,21 @@ def test_stream_ingest_equals_batch_ingest(spark):
     for _, table, rows_of in INGEST_FEEDS:
         assert_same_bag(spark_rows(store.appended(table).select(*rows_of(landed, master).columns)),
                         spark_rows(rows_of(landed, master)), table)
+
+
+def test_keyed_log_compaction_keeps_the_latest_rows(spark):
+    # Made-up keyed updates: key k gets value 10 * batch + k in every batch that touches it.
+    work = tempfile.mkdtemp(prefix="aurum-log-")
+    log = jobs.KeyedLog(spark, f"{work}/log", ("k",), compact_every=3)
+    expected = {}
+    for batch_id in range(8):
+        keys = [k for k in range(6) if (k + batch_id) % 2 == 0]
+        rows = [(k, 10 * batch_id + k) for k in keys]
+        expected.update(dict(rows))
+        log.write(spark.createDataFrame(rows, "k INT, v INT"), batch_id)
+    # Replaying batches after a restart changes nothing, compaction batches included.
+    for batch_id in (5, 7):
+        rows = [(k, 10 * batch_id + k) for k in range(6) if (k + batch_id) % 2 == 0]
+        log.write(spark.createDataFrame(rows, "k INT, v INT"), batch_id)
+    got = {r["k"]: r["v"] for r in log.current("k INT, v INT").collect()}
+    assert got == expected
