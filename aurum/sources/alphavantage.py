@@ -45,6 +45,16 @@ def _with_raw(df: DataFrame, where=None) -> DataFrame:
     return df.withColumn("_av_raw", raw if where is None else F.when(where, raw))
 
 
+def _object_size(body, key: str):
+    """Number of keys of the top-level object ``key`` (0 when absent or not an object).
+
+    Only that object's text is extracted and its keys listed; no map of its
+    entries is built, which keeps triage far cheaper than a full parse.
+    """
+    part = F.get_json_object(body, f"$['{key}']")
+    return F.coalesce(F.size(F.json_object_keys(part)), F.lit(0))
+
+
 def triage(responses: DataFrame, where=None) -> DataFrame:
     """Add ``triage`` and ``has_series`` (a non-empty daily or digital-currency series).
 
@@ -53,12 +63,9 @@ def triage(responses: DataFrame, where=None) -> DataFrame:
     keys = F.json_object_keys(F.col("body"))
     if where is not None:
         keys = F.when(where, keys)
-    responses = _with_raw(responses, where)
-    raw = F.col("_av_raw")
-    daily_n = F.coalesce(F.size(raw[DAILY]), F.lit(0))
-    digital_n = F.coalesce(F.size(raw[DIGITAL]), F.lit(0))
+    non_empty = (_object_size(F.col("body"), DAILY) > 0) | (_object_size(F.col("body"), DIGITAL) > 0)
     df = (responses.withColumn("_keys", keys)
-          .withColumn("has_series", F.col("_keys").isNotNull() & ((daily_n > 0) | (digital_n > 0))))
+          .withColumn("has_series", F.col("_keys").isNotNull() & non_empty))
 
     def has(k):
         return F.array_contains(F.col("_keys"), F.lit(k))
