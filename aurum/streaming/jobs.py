@@ -259,9 +259,11 @@ def ingest_landed_stream(spark: SparkSession, landed_path: str, master: DataFram
     rejected_root = f"{work}/rejected"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # The log is partitioned by load, so re-reading the loads this batch
+        # touches prunes every other load's files (dynamic partition pruning).
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(landed_log))
+         .partitionBy("load_id", "batch_id").parquet(landed_log))
         loads = batch.select("load_id").distinct()
         logged = spark.read.schema(_with_long(schemas.LANDED_RESPONSES, "batch_id")).parquet(landed_log)
         touched = logged.join(loads, "load_id", "left_semi").drop("batch_id")
