@@ -42,10 +42,15 @@ def with_representative(meta: DataFrame, key: Sequence[str] = FETCH_KEY) -> Data
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most
-    ``limit`` rows.  The count runs on the small, body-free side only."""
-    if small.count() <= limit:
+    ``limit`` rows.
+
+    ``bound`` is a frame known to have at least as many rows as ``small``; its
+    count is tried first because it can be far cheaper (a column-less Parquet
+    count reads only file footers).  Otherwise ``small`` itself is counted.
+    """
+    if (bound is not None and bound.count() <= limit) or small.count() <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)
 
@@ -54,7 +59,9 @@ def bodies_for(landed: DataFrame, decided: DataFrame, how: str = "inner") -> Dat
     """Bodies of the responses listed in ``decided`` (keyed by response_id), with its columns."""
     extra = [c for c in decided.columns if c != "response_id"]
     keep = [c for c in landed.columns if c not in extra]
-    return join_small(landed.select(*keep), decided, "response_id", how)
+    # Decisions hold at most one row per landed response, so the landed row
+    # count bounds their size.
+    return join_small(landed.select(*keep), decided, "response_id", how, bound=landed)
 
 
 def with_csv_lines(df: DataFrame, body: str = "body") -> DataFrame:
