@@ -106,3 +106,21 @@ def test_keyed_log_compaction_keeps_the_latest_rows(spark):
         log.write(spark.createDataFrame(rows, "k INT, v INT"), batch_id)
     got = {r["k"]: r["v"] for r in log.current("k INT, v INT").collect()}
     assert got == expected
+
+
+def test_stream_ingest_restarts_without_loss_or_repeats(spark):
+    root = data_dir(ROOT)
+    src = tempfile.mkdtemp(prefix="aurum-stream-src-")
+    work = tempfile.mkdtemp(prefix="aurum-stream-work-")
+    landed = read_table(spark, root, "landed_responses").withColumn("_first", F.rand(9) < 0.5)
+    master = read_table(spark, root, "instrument_master")
+    landed.where("_first").drop("_first").repartition(2).write.parquet(f"{src}/landed_responses")
+    jobs.ingest_landed_stream(spark, f"{src}/landed_responses", master, work, files_per_batch=1)
+    # The stream stops; the other responses land later and it restarts from its checkpoint.
+    landed.where("NOT _first").drop("_first").repartition(2).write.mode("append").parquet(
+        f"{src}/landed_responses")
+    store = jobs.ingest_landed_stream(spark, f"{src}/landed_responses", master, work, files_per_batch=1)
+    everything = landed.drop("_first")
+    for _, table, rows_of in INGEST_FEEDS:
+        assert_same_bag(spark_rows(store.appended(table).select(*rows_of(everything, master).columns)),
+                        spark_rows(rows_of(everything, master)), table)
