@@ -31,13 +31,19 @@ def metadata(landed: DataFrame) -> DataFrame:
 def with_representative(meta: DataFrame, key: Sequence[str] = FETCH_KEY) -> DataFrame:
     """Mark the copy that stands for each fetch: latest received_at, then greatest response_id.
 
-    Adds ``rep_id`` (the standing copy's response_id) and ``is_rep``.
+    Adds ``rep_id`` (the standing copy's response_id) and ``is_rep``.  The
+    choice is an aggregate reduced on every map partition, so a fetch with a
+    huge number of copies sends one record per partition; the join back
+    carries one row per fetch on its build side.
     """
-    w = Window.partitionBy(*key).orderBy(F.col("received_at").desc_nulls_last(),
-                                         F.col("response_id").desc_nulls_last())
-    rep = F.first("response_id").over(w.rowsBetween(Window.unboundedPreceding,
-                                                    Window.unboundedFollowing))
-    return (meta.withColumn("rep_id", rep)
+    best = F.max(F.struct(F.col("received_at"), F.col("response_id"))).alias("_best")
+    reps = (meta.groupBy(*key).agg(best)
+            .select(*[F.col(k).alias(f"_k_{k}") for k in key], F.col("_best.response_id").alias("rep_id")))
+    cond = None
+    for k in key:
+        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        cond = c if cond is None else cond & c
+    return (meta.join(reps, cond, "left").drop(*[f"_k_{k}" for k in key])
             .withColumn("is_rep", F.col("rep_id") == F.col("response_id")))
 
 
