@@ -322,3 +322,13 @@ def test_exchange_date_reads_the_local_day(spark):
 
     df = spark.createDataFrame([(dt.datetime(2024, 3, 27, 15, 0),)], "ts TIMESTAMP")
     assert df.select(exchange_date(F.col("ts"), "Asia/Tokyo")).collect()[0][0] == dt.date(2024, 3, 28)
+
+
+def test_command_line_prints_a_report(spark, capsys):
+    import os
+
+    from aurum.__main__ import main
+
+    main(["report", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "dq_report"])
+    out = capsys.readouterr().out
+    assert "check_name" in out and "null_fields" in out
