@@ -64,6 +64,11 @@ class KeyedLog:
         if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
             self.compact(batch_id)
 
+    def batch_rows(self, batch_id: int) -> DataFrame:
+        """The rows one batch wrote, read back from its own partition."""
+        return (self.spark.read.parquet(f"{self.root}/delta")
+                .where(F.col("batch_id") == batch_id).drop("batch_id"))
+
     def _latest_base(self, before: int | None = None):
         from pyspark.errors import AnalysisException
         try:
@@ -86,7 +91,7 @@ class KeyedLog:
         (self.spark.createDataFrame([(base, batch_id)], self.MARKER_SCHEMA)
          .coalesce(1).write.mode("overwrite").json(f"{self.root}/markers/upto={batch_id}"))
 
-    def _current_with_batch(self, upto: int | None = None):
+    def _current_with_batch(self, upto: int | None = None, only: DataFrame | None = None):
         from pyspark.errors import AnalysisException
         try:
             deltas = self.spark.read.parquet(f"{self.root}/delta")
@@ -100,6 +105,10 @@ class KeyedLog:
             rows = self.spark.read.parquet(base).unionByName(deltas.where(F.col("batch_id") > upto))
         else:
             rows = deltas
+        if only is not None:
+            # Narrow to the given keys before the top-1 window, so only their
+            # versions are shuffled.
+            rows = rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
         return sv.keep_best(rows, self.keys, [F.col("batch_id").desc()])
 
     def current(self, schema) -> DataFrame:
@@ -149,13 +158,20 @@ def golden_from_log(log: KeyedLog) -> DataFrame:
 
 
 def maintain_golden(spark: SparkSession, paths: dict[str, str], work: str, files_per_batch: int | None = None,
-                    on_batch: Callable[[KeyedLog, int], None] | None = None) -> KeyedLog:
+                    on_batch: Callable[[KeyedLog, DataFrame, int], None] | None = None) -> KeyedLog:
     log = KeyedLog(spark, f"{work}/golden", PRICE_KEY)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        from pyspark.errors import AnalysisException
+
         log.write(batch, batch_id)
         if on_batch is not None:
-            on_batch(log, batch_id)
+            # Read back what was written rather than recomputing the stateful batch.
+            try:
+                written = log.batch_rows(batch_id)
+            except AnalysisException:
+                written = batch.limit(0)
+            on_batch(log, written, batch_id)
 
     run_to_end(golden_stream(spark, paths, files_per_batch), f"{work}/checkpoint-golden", sink)
     return log
@@ -178,23 +194,66 @@ def stream_golden_prices(spark: SparkSession, root: str) -> DataFrame:
     return golden_from_log(log)
 
 
+TOTALS_SCHEMA = "null_fields BIGINT, non_positive BIGINT, batch_id BIGINT"
+
+
+def _flag_sums(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.count_if(q.null_field_flag()).cast("long").alias("null_fields"),
+                    F.count_if(q.non_positive_flag()).cast("long").alias("non_positive"))
+
+
+def quality_totals_step(log: KeyedLog, changed: DataFrame, batch_id: int, totals_root: str) -> None:
+    """Running check totals after one batch: previous totals plus (new - old) flags of changed keys.
+
+    Old rows are the changed keys' versions before this batch, read with only
+    the key and checked columns and matched to the batch's keys, so a batch
+    costs a narrow scan of the log instead of a full re-check of the table.
+    Replaying a batch reads the same earlier state and rewrites the same totals.
+    """
+    spark = log.spark
+    checked = ["instrument_id", "trade_date", "open", "high", "low", "close"]
+    before = log._current_with_batch(upto=batch_id - 1, only=changed)
+    if before is None:
+        old = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in (
+            ("instrument_id", "STRING"), ("trade_date", "DATE"), ("open", "DOUBLE"), ("high", "DOUBLE"),
+            ("low", "DOUBLE"), ("close", "DOUBLE"))))
+    else:
+        old = before.select(*checked)
+    new_sums = _flag_sums(changed.select(*checked)).collect()[0]
+    old_sums = _flag_sums(old).collect()[0]
+    try:
+        earlier = (spark.read.schema(TOTALS_SCHEMA).parquet(totals_root)
+                   .where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect())
+    except Exception:
+        earlier = []
+    base = (earlier[0]["null_fields"], earlier[0]["non_positive"]) if earlier else (0, 0)
+    row = (base[0] + new_sums["null_fields"] - old_sums["null_fields"],
+           base[1] + new_sums["non_positive"] - old_sums["non_positive"])
+    (spark.createDataFrame([row], "null_fields BIGINT, non_positive BIGINT")
+     .write.mode("overwrite").parquet(f"{totals_root}/batch_id={batch_id}"))
+
+
 def stream_dq_report(spark: SparkSession, root: str) -> DataFrame:
-    """The quality report recomputed over the maintained golden table after every batch."""
+    """The quality report kept current over the maintained golden table, batch by batch."""
     work = new_run_dir(spark, "stream-dq")
-    report_root = f"{work}/report"
+    totals_root = f"{work}/totals"
+
+    def step(log: KeyedLog, batch: DataFrame, batch_id: int) -> None:
+        quality_totals_step(log, batch, batch_id, totals_root)
+
+    log = maintain_golden(spark, table_paths(root, RAW_TABLES), work, on_batch=step)
+    return quality_report_from_totals(spark, totals_root, golden_from_log(log))
 
-    def recompute(log: KeyedLog, batch_id: int) -> None:
-        report = q.report(q.check_counts(golden_from_log(log)))
-        report.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{report_root}/batch_id={batch_id}")
 
-    log = maintain_golden(spark, table_paths(root, RAW_TABLES), work, on_batch=recompute)
+def quality_report_from_totals(spark: SparkSession, totals_root: str, golden: DataFrame) -> DataFrame:
+    """The report rows from the latest running totals (keys are unique, so check 1 is 0)."""
     try:
-        reports = spark.read.parquet(report_root)
+        latest = (spark.read.schema(TOTALS_SCHEMA).parquet(totals_root)
+                  .orderBy(F.col("batch_id").desc()).limit(1))
     except Exception:
-        return q.report(q.check_counts(golden_from_log(log)))
-    last = reports.agg(F.max("batch_id")).collect()[0][0]
-    return reports.where(F.col("batch_id") == last).drop("batch_id")
+        return q.report(q.check_counts(golden))
+    counts = latest.select(F.lit(0).cast("long").alias("duplicate_keys"), "null_fields", "non_positive")
+    return q.report(counts)
 
 
 # ---------------------------------------------------------------- load counts

@@ -124,3 +124,20 @@ def test_stream_ingest_restarts_without_loss_or_repeats(spark):
     for _, table, rows_of in INGEST_FEEDS:
         assert_same_bag(spark_rows(store.appended(table).select(*rows_of(everything, master).columns)),
                         spark_rows(rows_of(everything, master)), table)
+
+
+def test_incremental_quality_totals_over_many_batches(spark):
+    root = data_dir(ROOT)
+    src = _split(spark, root, RAW_TABLES, 4, seed=13)
+    work = tempfile.mkdtemp(prefix="aurum-stream-work-")
+    totals = f"{work}/totals"
+
+    def step(log, batch, batch_id):
+        jobs.quality_totals_step(log, batch, batch_id, totals)
+
+    log = jobs.maintain_golden(spark, {n: f"{src}/{n}" for n in RAW_TABLES}, work, files_per_batch=1,
+                               on_batch=step)
+    assert spark.read.parquet(totals).select("batch_id").distinct().count() > 3
+    got = jobs.quality_report_from_totals(spark, totals, jobs.golden_from_log(log))
+    expected = q.report(q.check_counts(core.golden_prices(spark, root)))
+    assert_same_bag(spark_rows(got), spark_rows(expected), "incremental dq")
