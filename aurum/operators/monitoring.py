@@ -168,14 +168,16 @@ def feed_coverage(symbols: DataFrame, vendor_tables: dict[str, DataFrame]) -> Da
                          "first_date", "last_date")
 
 
-def golden_gaps(golden: DataFrame) -> DataFrame:
+def golden_gaps(golden_keys: DataFrame) -> DataFrame:
     """Business days (Monday to Friday) with no golden row inside each instrument's span.
 
-    Each instrument's calendar is generated inside its own row from its first
-    to its last golden day, exploded, and anti-joined with the golden keys;
-    nothing is collected to the driver and no pair of rows is enumerated.
+    ``golden_keys`` holds the (instrument_id, trade_date) keys of the golden
+    table, once each.  Each instrument's calendar is generated inside its own
+    row from its first to its last golden day, exploded, and anti-joined with
+    the keys; nothing is collected to the driver and no pair of rows is
+    enumerated.
     """
-    keyed = golden.where(F.col("instrument_id").isNotNull() & F.col("trade_date").isNotNull())
+    keyed = golden_keys.where(F.col("instrument_id").isNotNull() & F.col("trade_date").isNotNull())
     spans = keyed.groupBy("instrument_id").agg(
         F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
         F.count(F.lit(1)).alias("golden_days"))

@@ -353,10 +353,14 @@ GROUP BY source, load_id
 
 
 def golden_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Business days missing from each instrument's golden history."""
-    from aurum.plans.inputs import golden
-
-    return mon.golden_gaps(golden(spark, root))
+    """Business days missing from each instrument's golden history.
+
+    The golden keys are exactly the distinct raw keys, so they come from a
+    partially aggregated distinct over the raw rows; no survivorship window
+    is needed for this report.
+    """
+    keys = aligned_prices(spark, root).select("instrument_id", "trade_date").distinct()
+    return mon.golden_gaps(keys)
 
 
 def vendor_latency(spark: SparkSession, root: str) -> DataFrame:
