@@ -134,23 +134,27 @@ def vendor_close_spread(aligned: DataFrame) -> DataFrame:
 
 
 def raw_reload_bloat(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per raw table and instrument: rows, distinct dates, distinct rows, repeats and loads."""
-    out = None
+    """Per raw table and instrument: rows, distinct dates, distinct rows, repeats and loads.
+
+    Each table is first reduced to its distinct whole rows with their copy
+    counts (partially aggregated on the map side); the reduced rows of all
+    tables are then unioned and folded per (table, instrument) in one
+    aggregation.
+    """
+    parts = None
     for name, df in tables.items():
         date_col = "action_date" if "action_date" in df.columns else "trade_date"
         distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        per_inst = distinct_rows.groupBy("instrument_id").agg(
-            F.sum("_copies").cast("long").alias("n_rows"),
-            (F.count_distinct(date_col) + F.max(F.col(date_col).isNull().cast("int")))
-            .cast("long").alias("n_keys"),
-            F.count(F.lit(1)).cast("long").alias("n_distinct_rows"),
-            F.count_distinct("load_id").cast("long").alias("n_loads"))
-        part = per_inst.select(F.lit(name).alias("table_name"), "instrument_id", "n_rows", "n_keys",
-                               "n_distinct_rows",
-                               (F.col("n_rows") - F.col("n_distinct_rows")).alias("exact_repeats"),
-                               "n_loads")
-        out = part if out is None else out.unionByName(part)
-    return out
+        part = distinct_rows.select(F.lit(name).alias("table_name"), "instrument_id",
+                                    F.col(date_col).alias("d"), "load_id", "_copies")
+        parts = part if parts is None else parts.unionByName(part)
+    per_inst = parts.groupBy("table_name", "instrument_id").agg(
+        F.sum("_copies").cast("long").alias("n_rows"),
+        (F.count_distinct("d") + F.max(F.col("d").isNull().cast("int"))).cast("long").alias("n_keys"),
+        F.count(F.lit(1)).cast("long").alias("n_distinct_rows"),
+        F.count_distinct("load_id").cast("long").alias("n_loads"))
+    return per_inst.select("table_name", "instrument_id", "n_rows", "n_keys", "n_distinct_rows",
+                           (F.col("n_rows") - F.col("n_distinct_rows")).alias("exact_repeats"), "n_loads")
 
 
 def feed_coverage(symbols: DataFrame, vendor_tables: dict[str, DataFrame]) -> DataFrame:
