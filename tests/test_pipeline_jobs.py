@@ -98,7 +98,7 @@ def test_null_key_fails_build_and_publishes_nothing(spark):
     assert catalog.read("core_fact_prices_eod").count() == read_table(spark, root, "core_fact_prices_eod").count()
 
 
-def test_checks_report_on_published_fact(spark):
+def test_quality_report_on_published_fact(spark):
     root = data_dir(ROOT)
     report = spark_rows(pipeline.build_and_check(spark, root))
     from aurum.operators import quality as q
