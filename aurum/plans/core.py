@@ -302,9 +302,35 @@ def change_report(old: DataFrame, new: DataFrame) -> DataFrame:
         F.col("o.close").alias("old_close"), F.col("n.close").alias("new_close"))
 
 
+def rebuild_changes(ranked: DataFrame, old: DataFrame) -> DataFrame:
+    """What rebuilding from ``ranked`` raw rows changes in the price fact ``old``, in one shuffle.
+
+    Raw rows and old rows are unioned and folded per key: the greatest of the
+    raw rows' survivorship structs is the new golden row (the same order as
+    the top-1 window), and the old row rides along.  This replaces a window
+    shuffle plus a full outer join with a single aggregation on the key.
+    """
+    values = ("open", "high", "low", "close", "adj_close", "volume")
+    cand = F.struct((-F.col("pri")).alias("neg_pri"), "load_id", *values, F.col("src").alias("source_primary"))
+    prev = old.select(*PRICE_KEY, F.struct(*values, "source_primary").alias("prev"))
+    raw = ranked.select(*PRICE_KEY, cand.alias("cand"))
+    raw = raw.withColumn("prev", F.lit(None).cast(prev.schema["prev"].dataType))
+    prev = prev.select(*PRICE_KEY, F.lit(None).cast(raw.schema["cand"].dataType).alias("cand"), "prev")
+    folded = raw.unionByName(prev).groupBy(*PRICE_KEY).agg(F.max("cand").alias("n"), F.max("prev").alias("o"))
+    same = None
+    for c in values + ("source_primary",):
+        eq = F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
+        same = eq if same is None else same & eq
+    change = (F.when(F.col("o").isNull(), F.lit("insert")).when(F.col("n").isNull(), F.lit("keep"))
+              .when(same, F.lit("same")).otherwise(F.lit("update")))
+    return folded.select(*PRICE_KEY, change.alias("change"),
+                         F.col("o.source_primary").alias("old_source"), F.col("n.source_primary").alias("new_source"),
+                         F.col("o.close").alias("old_close"), F.col("n.close").alias("new_close"))
+
+
 def golden_change_report(spark: SparkSession, root: str) -> DataFrame:
     """What a rebuild changes in the price fact, key by key."""
-    return change_report(read_table(spark, root, "core_fact_prices_eod"), golden(spark, root))
+    return rebuild_changes(ranked_prices(spark, root), read_table(spark, root, "core_fact_prices_eod"))
 
 
 def golden_as_of(ranked: DataFrame, cutoff: dt.date) -> DataFrame:
