@@ -14,8 +14,8 @@ from aurum.session import new_run_dir
 #: which is also how ``bytes.split()`` divides a text.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Tables of at most so many rows may be broadcast; each caller counts first and joins by shuffle beyond it.
-BROADCAST_ROWS = 200_000
+#: Tables of at most so many narrow rows may be broadcast; each caller counts first and joins by shuffle beyond it.
+BROADCAST_ROWS = 1_000_000
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -7,8 +7,13 @@ source in which the budget ends has to be sorted.
 
 from __future__ import annotations
 
+import re
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from aurum.llm.common import WORD, read_corpus, small, stored, word_count
 
@@ -60,6 +65,17 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     return rows.drop("range"), stored(cuts, "mix-cuts")
 
 
+@F.arrow_udf(StringType())
+def first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
+    """Each text up to the end of its word of that number."""
+    found = []
+    for text, n in zip(texts.cast(pa.binary()).to_pylist(), counts.to_pylist()):
+        ends = (m.end() for m in re.finditer(WORD.encode(), text or b""))
+        end = next(islice(ends, n - 1, None), None) if text is not None else None
+        found.append(text if end is None else text[:end])
+    return pa.array(found, pa.binary()).cast(pa.string())
+
+
 def with_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     """``rows`` (source, key) plus the plan of their source and ``extra``: words taken beyond the whole passes, null for all."""
     extra = F.when(F.col("key") < F.col("cut_key"), F.lit(None)).when(F.col("key") == F.col("cut_key"), F.col("cut_words")).otherwise(0)
@@ -84,11 +100,13 @@ def mix_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
     The one text per source in which the budget ends is cut after its last word that fits.
     """
     _, cuts = mix_plan(docs, seed)
-    rows = docs.select("source", F.xxhash64(F.lit(seed), "doc_id").alias("key"), F.struct(*docs.columns).alias("row"))
-    front = F.regexp_extract(F.col("row.text"), F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*[^\x20\x09-\x0D]+){1,"), F.col("extra").cast("string"), F.lit("}")), 0)
-    again = F.when(F.col("extra").isNull(), F.array("row")).when(F.col("extra") > 0, F.array(F.col("row").withField("text", front))).otherwise(F.array().cast(docs.select(F.array(F.struct(*docs.columns))).schema[0].dataType))
-    every = F.concat(F.array_repeat("row", F.col("passes").cast("int")), again)
-    return with_cuts(rows, cuts).select(F.explode(every).alias("row")).select("row.*")
+    row = F.struct(*docs.columns)
+    rows = with_cuts(docs.select("source", F.xxhash64(F.lit(seed), "doc_id").alias("key"), row.alias("row")), cuts)
+    cut = first_words(F.when(F.col("extra") > 0, F.col("row.text").cast("string")), "extra")
+    copies = F.col("passes").cast("int") + F.when(F.col("extra").isNull(), 1).otherwise(0)
+    last = F.when(F.col("extra") > 0, F.array(F.col("row").withField("text", cut)))
+    every = F.concat(F.array_repeat("row", copies), F.coalesce(last, F.slice(F.array("row"), 1, 0)))
+    return rows.select(F.explode(every).alias("row")).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
