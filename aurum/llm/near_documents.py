@@ -103,7 +103,7 @@ def near_documents(docs: DataFrame) -> DataFrame:
     """
     signed = stored(signatures(docs), "document-signatures")
     usable = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = usable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    classes = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "shingle-sets")  # stored, so that the joins can split a frequent set
     heads = stored(usable.join(classes, ["digest", "doc_id"]).select("doc_id", "keys"), "document-classes")
     star = stars(heads)
 

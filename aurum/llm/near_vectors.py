@@ -6,6 +6,8 @@ filters that it exceeds a threshold on, and to its few best ones. Vectors that s
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -16,8 +18,8 @@ from aurum.llm.common import map_batches, read_corpus, small, stored
 from aurum.llm.components import connected, forest
 
 MIN_COSINE = 0.93
-#: The space is cut into so many parts; a filter exceeds its threshold for about so many vectors in a thousand.
-PARTS, LEAST_FILTERS, DEVIATIONS = 4, 8, 2.7
+#: The space is cut into so many parts. A vector exceeds the threshold of about so many filters, and gets so many at least.
+PARTS, USUAL_FILTERS, LEAST_FILTERS = 4, 24, 12
 #: Vectors of one label that share a filter are compared in blocks of so many.
 BLOCK = 512
 
@@ -39,7 +41,9 @@ def decode(units: np.ndarray, books: list[np.ndarray]) -> list[np.ndarray]:
         total = (total[:, :, None] + part[:, None, :]).reshape(len(units), -1)
         at += book.shape[1]
     enough = np.partition(total, -min(LEAST_FILTERS, total.shape[1]), axis=1)[:, -min(LEAST_FILTERS, total.shape[1])]
-    bar = np.minimum(DEVIATIONS / np.sqrt(units.shape[1]), enough)
+    # Products of a unit vector with random directions are nearly normal, so the threshold follows from the number of filters.
+    usual = NormalDist().inv_cdf(1 - min(0.5, USUAL_FILTERS / total.shape[1])) / np.sqrt(units.shape[1])
+    bar = np.minimum(usual, enough)
     return [np.flatnonzero(row >= low).astype(np.int32) for row, low in zip(total, bar)]
 
 

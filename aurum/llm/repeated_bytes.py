@@ -1,6 +1,6 @@
 """Removal of byte strings that occur earlier in the corpus, for strings of ``LENGTH`` bytes.
 
-Each string has an anchor: its 32 bytes with the smallest hash, so equal strings have equal anchors. Neighbouring
+Each string has an anchor: its 48 bytes with the smallest hash, so equal strings have equal anchors. Neighbouring
 strings with one anchor form a segment. Only segments whose anchor occurs again can hold a repeated string. Of these,
 a segment that equals an earlier one goes whole; where segments around one anchor differ, their strings are compared
 one by one. What is sent between machines follows the number of anchors and of differences, not of bytes.
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 from aurum.llm.common import map_batches, read_corpus, small, stored, utf8
 from aurum.llm.shingles import scrambled
 
-LENGTH, ANCHOR = 100, 32
+LENGTH, ANCHOR = 100, 48
 #: Texts are looked at in pieces of about so many bytes.
 CHUNK = 1 << 19
 #: So many repeated anchors, of 8 bytes each, may be sent to every worker; beyond that they are joined to their texts.
 SENT_ANCHORS = 8_000_000
+#: Strings compared in one task, and different segments around an anchor from which they are spread over many tasks.
+TASK_STRINGS, COMMON = 2_000_000, 1000
 
 ODD = np.random.default_rng(77).integers(1, 1 << 62, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -44,7 +47,7 @@ def eights(data: bytes) -> np.ndarray:
 
 def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
     """Segments of the texts, in pieces: row of the text, first string's start, number of strings, and anchor hash."""
-    pieces = [(row, at) for row, text in enumerate(texts) for at in range(0, len(text) - LENGTH + 1, CHUNK)]
+    pieces = [(row, at) for row, text in enumerate(texts) for at in range(0, len(text) - LENGTH + 1, CHUNK)][::-1]
     while pieces:
         group, total = [], 0
         while pieces and total < CHUNK:
@@ -52,7 +55,7 @@ def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
             group.append((row, at, texts[row][at:at + CHUNK + LENGTH - 1]))
             total += len(group[-1][2])
         data = b"".join(g[2] for g in group)
-        hashes = hashed(eights(data), slice(0, len(data)), [0, 8, 16, 24])
+        hashes = hashed(eights(data), slice(0, len(data)), [*range(0, ANCHOR, 8)])
         # The place in the low bits makes the leftmost of equal hashes the smallest.
         low = (hashes & ~np.uint64((1 << 21) - 1)) | np.arange(len(data), dtype=np.uint64)
         span = 1
@@ -84,80 +87,113 @@ def repeated_anchors(texts: DataFrame) -> DataFrame:
     return stored(found.agg((F.max("again") | (F.count(F.lit(1)) > 1)).alias("again")).where("again").select("anchor"), "repeated-anchors")
 
 
-SEGMENT = "anchor long, digest long, doc_id long, start int, text_key long, strings int, bytes binary"
+SPAN = "doc long, text_key long, start int, stop int"
 
 
 def repeated_segments(texts: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The segments whose anchor is among ``anchors``, with their place and bytes."""
+    """The segments whose anchor is among ``anchors``: anchor, digest, place, number of strings, and whether the same text had it before."""
     few = anchors.count() <= SENT_ANCHORS
     if few:
-        sent = texts.sparkSession.sparkContext.broadcast(np.sort(anchors.toPandas()["anchor"].to_numpy(dtype=np.int64)))
-        rows = texts.select("doc_id", "text_key", "text")
+        sent = texts.sparkSession.sparkContext.broadcast(np.sort(anchors.toArrow()["anchor"].to_numpy()))
+        rows = texts
     else:
-        def run_all(batch: pa.RecordBatch) -> pa.RecordBatch:
-            parts = list(segments(utf8(batch.column(2))))
-            at = pa.array(np.concatenate([p[0] for p in parts]) if parts else np.empty(0, np.int64))
-            return pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(np.concatenate([p[3] for p in parts]) if parts else np.empty(0, np.int64))], ["id", "key", "anchor"])
+        def list_anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
+            parts = [(np.empty(0, np.int64),) * 4, *segments(utf8(batch.column(2)))]
+            at = pa.array(np.concatenate([p[0] for p in parts]))
+            return pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(np.concatenate([p[3] for p in parts]))], ["doc", "text_key", "anchor"])
 
-        every = map_batches(texts.select("doc_id", "text_key", "text"), run_all, "id long, key long, anchor long")
-        own = every.join(anchors, "anchor").groupBy("id", "key").agg(F.sort_array(F.collect_set("anchor")).alias("own"))
-        rows = texts.join(own, F.expr("doc_id <=> id and text_key = key")).select("doc_id", "text_key", "text", "own")
+        own = map_batches(texts, list_anchors, "doc long, text_key long, anchor long").join(anchors, "anchor").groupBy("doc", "text_key").agg(F.collect_set("anchor").alias("own"))
+        rows = texts.join(own, ["doc", "text_key"]).select("doc", "text_key", "text", "own")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, out = utf8(batch.column(2)), [[] for _ in range(6)]
-        known = sent.value if few else np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in batch.column(3).to_pylist()]))
+        data, seen, out = utf8(batch.column(2)), set(), [(np.empty(0, np.int64),) * 6]
+        known = sent.value if few else np.unique(batch.column(3).flatten().to_numpy())
         for row, start, count, anchor in segments(data) if len(known) else ():
             hit = known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor
             row, start, count, anchor = row[hit], start[hit], count[hit], anchor[hit]
-            parts = [data[r][s:s + n + LENGTH - 1] for r, s, n in zip(row.tolist(), start.tolist(), count.tolist())]
-            digests = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), dtype=np.uint64, count=len(parts)).view(np.int64)
-            for column, values in zip(out, (anchor, digests, start, count, row)):
-                column.append(values)
-            out[5] += parts
-        anchor, digest, start, count, row = (np.concatenate(c) if c else np.empty(0, np.int64) for c in out[:5])
-        row = pa.array(row, pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(digest), batch.column(0).take(row), pa.array(start.astype(np.int32)), batch.column(1).take(row),
-                                           pa.array(count.astype(np.int32)), pa.array(out[5], pa.binary())], [f.split()[0] for f in SEGMENT.split(", ")])
+            keys = [(r, xxhash.xxh3_64_intdigest(data[r][s:s + n + LENGTH - 1])) for r, s, n in zip(row.tolist(), start.tolist(), count.tolist())]
+            again = np.zeros(len(keys), dtype=np.int64)
+            for i, key in enumerate(keys):
+                again[i] = key in seen
+                seen.add(key)
+            out.append((anchor, np.array([k[1] for k in keys], dtype=np.uint64).view(np.int64), row, start, count, again))
+        anchor, digest, row, start, count, again = map(np.concatenate, zip(*out))
+        row = pa.array(row)
+        return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(digest), batch.column(0).take(row), batch.column(1).take(row), pa.array(start.astype(np.int32)),
+                                           pa.array(count.astype(np.int32)), pa.array(again.astype(bool))], ["anchor", "digest", "doc", "text_key", "start", "strings", "again"])
 
-    return stored(map_batches(rows, run, SEGMENT), "repeated-segments")
+    return stored(map_batches(rows, run, "anchor long, digest long, doc long, text_key long, start int, strings int, again boolean"), "repeated-segments")
 
 
-def segment_strings(found: DataFrame) -> DataFrame:
-    """A row per string of each segment: anchor, digest and place."""
+def later_strings(heads: DataFrame, texts: DataFrame) -> DataFrame:
+    """Spans of the strings in ``heads`` (different segments around one anchor) that occur earlier in another of them.
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, count = batch.column(4).to_pylist(), batch.column(5).to_numpy()
-        begins = np.cumsum([0, *map(len, data)])[:-1]
+    The segments around an anchor are compared within one task. Where there are very many, their strings are spread
+    one by one instead.
+    """
+    total = heads.agg(F.count(F.lit(1)), F.sum("strings")).first()
+    lists = heads.groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_list(F.struct("anchor", "start", "strings", "common")).alias("own"))
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, own = utf8(batch.column(2)), batch.column(3)
+        owner = pc.list_parent_indices(own)
+        anchor, start, count, common = own.flatten().flatten()
+        parts = [data[r][s:s + n + LENGTH - 1] for r, s, n in zip(owner.to_pylist(), start.to_pylist(), count.to_pylist())]
+        return pa.RecordBatch.from_arrays([anchor, batch.column(0).take(owner), batch.column(1).take(owner), start, count, common, pa.array(parts, pa.binary())],
+                                          ["anchor", "doc", "text_key", "start", "strings", "common", "bytes"])
+
+    chosen = texts.join(small(lists, total[0]), F.expr("doc = _doc and text_key = _key")).select("doc", "text_key", "text", "own")
+    parts = stored(map_batches(chosen, cut, "anchor long, doc long, text_key long, start int, strings int, common boolean, bytes binary"), "segment-bytes")
+
+    def strings(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Digest, document, text and start of every string of the segments."""
+        count, data = batch.column(4).to_numpy(), batch.column(6).to_pylist()
         within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        digests = hashed(eights(b"".join(data)), np.repeat(begins, count) + within, [*range(0, LENGTH - 8, 8), LENGTH - 8]).view(np.int64)
-        at = pa.array(np.repeat(np.arange(len(count)), count))
-        starts = np.repeat(batch.column(2).to_numpy(), count) + within
-        return pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(digests), batch.column(1).take(at), pa.array(starts.astype(np.int32)), batch.column(3).take(at)], ["anchor", "digest", "doc_id", "start", "text_key"])
-
-    return map_batches(found.select("anchor", "doc_id", "start", "text_key", "bytes", "strings"), run, "anchor long, digest long, doc_id long, start int, text_key long")
-
-
-def later_ones(rows: DataFrame) -> DataFrame:
-    """Of the rows with one anchor and digest, all but the earliest."""
-    place = F.struct("doc_id", "start", "text_key")
-    first = rows.groupBy("anchor", "digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
-    return rows.join(first, ["anchor", "digest"]).where(place != F.col("first")).drop("first")
+        places = np.repeat(np.cumsum([0, *map(len, data)])[:-1], count) + within
+        digests = hashed(eights(b"".join(data)), places, [*range(0, LENGTH - 8, 8), LENGTH - 8]).view(np.int64)
+        return digests, *(np.repeat(batch.column(i).to_numpy(), count) for i in (1, 2)), np.repeat(batch.column(3).to_numpy(), count) + within
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [strings(batch) for batch in batches if batch.num_rows]
+        if found:
+            digest, doc, key, start = map(np.concatenate, zip(*found))
+            order = np.lexsort((start, doc, digest))
+            later = np.sort(order[1:][digest[order][1:] == digest[order][:-1]])
+            doc, key, start = doc[later], key[later], start[later]
+            new = np.flatnonzero(np.concatenate([[True], (start[1:] != start[:-1] + 1) | (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])])) if len(later) else later
+            last = np.append(new[1:], len(later)) - 1 if len(later) else later
+            yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(key[new]), pa.array(start[new].astype(np.int32)), pa.array((start[last] + LENGTH).astype(np.int32))], ["doc", "text_key", "start", "stop"])
+
+    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), (total[1] or 0) // TASK_STRINGS + 1)
+    usual = parts.where("not common").repartition(tasks, "anchor").mapInArrow(compare, SPAN)
+
+    def spread(batch: pa.RecordBatch) -> pa.RecordBatch:
+        digest, doc, key, start = strings(batch)
+        return pa.RecordBatch.from_arrays([pa.array(digest), pa.array(doc), pa.array(key), pa.array(start.astype(np.int32))], ["digest", "doc", "text_key", "start"])
+
+    single = map_batches(parts.where("common"), spread, "digest long, doc long, text_key long, start int")
+    first = stored(single.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "common-strings")
+    late = single.join(small(first), "digest").where(F.struct("doc", "start") > F.col("first"))
+    return usual.unionByName(late.select("doc", "text_key", "start", (F.col("start") + LENGTH).alias("stop")))
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Runs of repeated bytes of each text that has any: doc_id, text_key and spans, an array of (start, stop)."""
-    found = repeated_segments(texts, repeated_anchors(texts))
-    whole = later_ones(found.drop("bytes")).select("doc_id", "text_key", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("stop"))
-    place = F.struct("doc_id", "start", "text_key")
-    kinds = stored(found.groupBy("anchor", "digest").agg(F.min(place).alias("first")), "segment-kinds")
-    mixed = kinds.groupBy("anchor").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low != high").select("anchor")
-    heads = kinds.join(small(stored(mixed, "mixed-anchors")), "anchor").select("anchor", "digest", "first")
-    open_ = found.join(heads, ["anchor", "digest"]).where(place == F.col("first"))
-    strings = stored(segment_strings(open_), "segment-strings")
-    single = later_ones(strings).select("doc_id", "text_key", "start", (F.col("start") + LENGTH).alias("stop"))
-    spans = whole.unionByName(single).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    """Runs of repeated bytes of each text that has any: doc, text_key and spans, an array of (start, stop)."""
+    size = F.octet_length("text")
+    copies = texts.select("doc", "text_key", size.alias("stop"), F.xxhash64(F.lit(1), "text").alias("more")).where(f"stop >= {LENGTH}")
+    first = copies.groupBy("text_key", "more", "stop").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
+    copies = stored(copies.join(small(stored(first, "equal-texts")), ["text_key", "more", "stop"]).where("doc > first").select("doc", "text_key", F.lit(0).alias("start"), "stop").distinct(), "text-copies")
+    texts = texts.join(small(copies.select("doc", "text_key")), ["doc", "text_key"], "left_anti").select("doc", "text_key", "text")
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+    found = repeated_segments(texts, repeated_anchors(texts))
+    first = stored(found.groupBy("digest").agg(F.min("doc").alias("first")), "segment-digests")
+    judged = stored(found.join(first, "digest").select("anchor", "doc", "text_key", "start", "strings", (F.col("again") | (F.col("doc") > F.col("first"))).alias("later")), "judged-segments")
+    whole = judged.where("later").select("doc", "text_key", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("stop"))
+    kinds = stored(judged.where("not later").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", (F.col("n") > COMMON).alias("common")), "mixed-anchors")
+    heads = stored(judged.where("not later").join(small(kinds), "anchor").drop("later"), "segment-heads")
+    spans = whole.unionByName(later_strings(heads, texts)).unionByName(copies).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+
+    def merge(batch: pa.RecordBatch) -> pa.RecordBatch:
         merged = []
         for spans in batch.column(2).to_pylist():
             runs: list[dict] = []
@@ -167,9 +203,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                 else:
                     runs.append(s)
             merged.append(runs)
-        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(merged, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))], ["doc_id", "text_key", "spans"])
+        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(merged, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))], ["doc", "text_key", "spans"])
 
-    return stored(map_batches(spans, run, "doc_id long, text_key long, spans array<struct<start:int, stop:int>>"), "repeated-spans")
+    return stored(map_batches(spans, merge, "doc long, text_key long, spans array<struct<start:int, stop:int>>"), "repeated-spans")
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -177,12 +213,13 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256, spans and kept (the remaining bytes). Earlier means a
     smaller doc_id, null first, or an earlier start in the same text. Null texts count as empty. Rows repeated whole
-    count as one document and get equal results. An empty table gives an empty result.
+    count as one document and get equal results; different texts with one doc_id both keep what they share. An empty
+    table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
-    spans = repeated_spans(texts)
+    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
+    spans = repeated_spans(texts.select("doc", "text_key", "text"))
     total = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
-    rows = texts.join(small(spans.toDF("_id", "_key", "spans"), total), F.expr("doc_id <=> _id and text_key = _key"), "left")
+    rows = texts.join(small(spans, total), ["doc", "text_key"], "left")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
@@ -196,7 +233,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
         types = [pa.int64()] * 3 + [pa.string(), pa.binary()]
         return pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(zip(*out), types)), batch.column(2)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "spans"])
 
-    return map_batches(rows.select("doc_id", "text", "spans"), run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, spans array<struct<start:int, stop:int>>")
+    return map_batches(rows.select(F.col("doc_id").cast("long"), "text", "spans"), run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, spans array<struct<start:int, stop:int>>")
 
 
 def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
