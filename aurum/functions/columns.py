@@ -67,15 +67,20 @@ def is_null_token(field: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     return field.isNull() | F.trim(field).isin(*tokens)
 
 
+def plain_number(field: Column) -> Column:
+    """A decimal number as DOUBLE, NULL for any other text: a plain cast also reads hex and suffixes such as ``10d``."""
+    text = F.trim(field)
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+
+
 def number_or_null(field: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """A numeric text field as DOUBLE, with missing-value tokens as NULL."""
-    return F.when(is_null_token(field, tokens), F.lit(None).cast("double")).otherwise(
-        F.trim(field).try_cast("double"))
+    return F.when(is_null_token(field, tokens), F.lit(None).cast("double")).otherwise(plain_number(field))
 
 
 def bad_number(field: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """True when a present field is neither a missing token nor a finite number."""
-    parsed = F.trim(field).try_cast("double")
+    parsed = plain_number(field)
     return (~is_null_token(field, tokens)) & (parsed.isNull() | F.isnan(parsed)
                                               | (F.abs(parsed) == F.lit(float("inf"))))
 

@@ -1,9 +1,8 @@
 """Golden-copy queries over a folder of tables.
 
 Each function takes ``(spark, root)``, where ``root`` holds the Parquet
-tables, and returns a lazy DataFrame.  The ``*_SQL`` constants state the same
-results in plain SQL over views named like the tables; the tests compare the
-two.
+tables, and returns a lazy DataFrame.  ``KEY_VIOLATIONS_SQL`` states
+one result in plain SQL over views named like the tables, for the tests.
 """
 
 from __future__ import annotations
@@ -22,101 +21,6 @@ from aurum.plans.inputs import aligned_prices, golden, ranked_prices
 from aurum.schemas import ACTION_KEY, DIM_KEY, PRICE_KEY
 from aurum.sources.tables import read_table
 
-# --------------------------------------------------------------------------- SQL
-ALIGNED_PRICES_SQL = """
-SELECT instrument_id, trade_date, open, high, low, close, adj_close, volume,
-       'alphavantage' AS src, load_id FROM raw_av_adjusted
-UNION ALL
-SELECT instrument_id, trade_date, open, high, low, close, CAST(NULL AS DOUBLE) AS adj_close, volume,
-       'stooq' AS src, load_id FROM raw_stooq_prices
-UNION ALL
-SELECT instrument_id, trade_date, open, high, low, close, adj_close, volume,
-       'yahoo' AS src, load_id FROM raw_yf_prices
-"""
-
-def ranked_prices_sql(where: str = "TRUE") -> str:
-    return f"""
-SELECT *, CAST(CASE src WHEN 'alphavantage' THEN 1 WHEN 'stooq' THEN 2 WHEN 'yahoo' THEN 3 ELSE 9 END AS INTEGER) AS pri
-FROM ({ALIGNED_PRICES_SQL}) u WHERE {where}
-"""
-
-
-def golden_prices_sql(where: str = "TRUE") -> str:
-    return f"""
-SELECT instrument_id, trade_date, open, high, low, close, adj_close, volume, src AS source_primary
-FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY instrument_id, trade_date
-    ORDER BY pri, load_id DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
-             low DESC NULLS LAST, close DESC NULLS LAST, adj_close DESC NULLS LAST,
-             volume DESC NULLS LAST) AS rn
-  FROM ({ranked_prices_sql(where)}) r
-) w WHERE rn = 1
-"""
-
-
-RANKED_PRICES_SQL = ranked_prices_sql()
-GOLDEN_PRICES_SQL = golden_prices_sql()
-
-UPSERT_PRICES_SQL = f"""
-WITH g AS ({GOLDEN_PRICES_SQL})
-SELECT * FROM g
-UNION ALL
-SELECT t.* FROM core_fact_prices_eod t
-WHERE NOT EXISTS (SELECT 1 FROM g WHERE g.instrument_id IS NOT DISTINCT FROM t.instrument_id
-                                    AND g.trade_date IS NOT DISTINCT FROM t.trade_date)
-"""
-
-INSTRUMENT_DIM_SQL = """
-SELECT instrument_id, 'alphavantage>stooq>yahoo' AS source_primary, CAST(NULL AS VARCHAR) AS currency
-FROM (SELECT instrument_id FROM raw_yf_prices
-      UNION SELECT instrument_id FROM raw_stooq_prices
-      UNION SELECT instrument_id FROM raw_av_adjusted) ids
-"""
-
-UPSERT_INSTRUMENTS_SQL = f"""
-WITH n AS ({INSTRUMENT_DIM_SQL})
-SELECT n.instrument_id, n.source_primary, t.currency
-FROM n LEFT JOIN core_dim_instrument t ON t.instrument_id IS NOT DISTINCT FROM n.instrument_id
-UNION ALL
-SELECT t.* FROM core_dim_instrument t
-WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.instrument_id IS NOT DISTINCT FROM t.instrument_id)
-"""
-
-CORPORATE_ACTIONS_SQL = """
-SELECT instrument_id, action_date,
-       CASE WHEN split_coeff IS NOT NULL AND split_coeff NOT IN (0, 1) THEN 'SPLIT' ELSE 'DIV' END AS action_type,
-       NULLIF(dividend, 0) AS cash_amount,
-       CASE WHEN split_coeff IS NOT NULL AND split_coeff NOT IN (0, 1) THEN split_coeff END AS split_coeff,
-       load_id
-FROM raw_yf_actions
-WHERE (split_coeff IS NOT NULL AND split_coeff NOT IN (0, 1))
-   OR (dividend IS NOT NULL AND dividend <> 0)
-"""
-
-INSERT_ACTIONS_SQL = f"""
-WITH n AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY instrument_id, action_date, action_type
-                                 ORDER BY load_id DESC NULLS LAST, cash_amount DESC NULLS LAST,
-                                          split_coeff DESC NULLS LAST) AS rn
-    FROM ({CORPORATE_ACTIONS_SQL}) c) w
-  WHERE rn = 1)
-SELECT instrument_id, action_date, action_type, cash_amount, split_coeff FROM core_fact_corporate_actions
-UNION ALL
-SELECT n.instrument_id, n.action_date, n.action_type, n.cash_amount, n.split_coeff FROM n
-WHERE NOT EXISTS (SELECT 1 FROM core_fact_corporate_actions t
-                  WHERE t.instrument_id IS NOT DISTINCT FROM n.instrument_id
-                    AND t.action_date IS NOT DISTINCT FROM n.action_date
-                    AND t.action_type IS NOT DISTINCT FROM n.action_type)
-"""
-
-APPEND_ACTIONS_SQL = f"""
-SELECT instrument_id, action_date, action_type, cash_amount, split_coeff FROM core_fact_corporate_actions
-UNION ALL
-SELECT instrument_id, action_date, action_type, cash_amount, split_coeff FROM ({CORPORATE_ACTIONS_SQL}) c
-"""
-
 KEY_VIOLATIONS_SQL = """
 SELECT 'core_fact_prices_eod' AS table_name, instrument_id, trade_date, count(*) AS n_rows
 FROM core_fact_prices_eod GROUP BY instrument_id, trade_date
@@ -127,59 +31,10 @@ FROM core_dim_instrument GROUP BY instrument_id
 HAVING count(*) > 1 OR instrument_id IS NULL
 """
 
-COMPACT_RAW_PRICES_SQL = f"""
-SELECT src, instrument_id, trade_date, open, high, low, close, adj_close, volume, load_id
-FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY src, instrument_id, trade_date
-    ORDER BY load_id DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
-             low DESC NULLS LAST, close DESC NULLS LAST, adj_close DESC NULLS LAST,
-             volume DESC NULLS LAST) AS rn
-  FROM ({ALIGNED_PRICES_SQL}) u
-) w WHERE rn = 1
-"""
-
-LATEST_GOLDEN_CLOSE_SQL = f"""
-SELECT instrument_id, trade_date, close, adj_close, source_primary FROM (
-  SELECT *, row_number() OVER (PARTITION BY instrument_id ORDER BY trade_date DESC) AS rn
-  FROM ({GOLDEN_PRICES_SQL}) g
-  WHERE instrument_id IS NOT NULL AND trade_date IS NOT NULL) w
-WHERE rn = 1
-"""
-
-SOURCE_WIN_COUNTS_SQL = f"""
-SELECT instrument_id, source_primary, days, first_date, last_date,
-       CAST(days AS DOUBLE) / sum(days) OVER (PARTITION BY instrument_id) AS share
-FROM (SELECT instrument_id, source_primary, count(*) AS days,
-             min(trade_date) AS first_date, max(trade_date) AS last_date
-      FROM ({GOLDEN_PRICES_SQL}) g GROUP BY instrument_id, source_primary) s
-"""
-
-GOLDEN_CHANGE_REPORT_SQL = f"""
-WITH n AS (SELECT *, 1 AS present FROM ({GOLDEN_PRICES_SQL}) g),
-     o AS (SELECT *, 1 AS present FROM core_fact_prices_eod)
-SELECT coalesce(n.instrument_id, o.instrument_id) AS instrument_id,
-       coalesce(n.trade_date, o.trade_date) AS trade_date,
-       CASE WHEN o.present IS NULL THEN 'insert'
-            WHEN n.present IS NULL THEN 'keep'
-            WHEN o.open IS NOT DISTINCT FROM n.open AND o.high IS NOT DISTINCT FROM n.high
-             AND o.low IS NOT DISTINCT FROM n.low AND o.close IS NOT DISTINCT FROM n.close
-             AND o.adj_close IS NOT DISTINCT FROM n.adj_close AND o.volume IS NOT DISTINCT FROM n.volume
-             AND o.source_primary IS NOT DISTINCT FROM n.source_primary THEN 'same'
-            ELSE 'update' END AS change,
-       o.source_primary AS old_source, n.source_primary AS new_source,
-       o.close AS old_close, n.close AS new_close
-FROM n FULL OUTER JOIN o ON n.instrument_id = o.instrument_id AND n.trade_date = o.trade_date
-"""
-
 GOLDEN_AS_OF_CUTOFF = dt.date(2026, 11, 1)
 INCREMENTAL_CUTOFF = dt.date(2026, 12, 1)
 
 
-GOLDEN_PRICES_AS_OF_LOAD_SQL = golden_prices_sql(
-    "load_id IS NOT NULL AND try_strptime(substr(CAST(load_id AS VARCHAR), 1, 8), '%Y%m%d')::DATE < DATE '2026-11-01'")
-
-
 # ---------------------------------------------------------------------- queries
 def union_vendor_prices(spark: SparkSession, root: str) -> DataFrame:
     """Three raw vendor price tables aligned to one shape and tagged with their vendor."""

@@ -15,11 +15,14 @@ from aurum.operators import actions as act
 from aurum.operators import approx
 from aurum.operators import instruments as inst
 from aurum.operators import monitoring as mon
-from aurum.plans.core import ALIGNED_PRICES_SQL, GOLDEN_PRICES_SQL
 from aurum.plans.inputs import aligned_prices
 from aurum.schemas import RAW_TABLES
 from aurum.sources.tables import read_table
 
+#: Every raw price row, with its vendor as src.
+ALL_PRICES_SQL = " UNION ALL BY NAME ".join(
+    f"SELECT *, source AS src FROM {table}" for table in ("raw_yf_prices", "raw_stooq_prices", "raw_av_adjusted"))
+
 REQUEST_AS_OF = dt.date(2027, 1, 1)
 LOOKBACK_AS_OF = dt.date(2026, 12, 31)
 LOOKBACK_YEARS = 2
@@ -91,7 +94,7 @@ GROUP BY a.instrument_id
 """
 
 LATE_ARRIVALS_SQL = f"""
-WITH r AS (SELECT * FROM ({ALIGNED_PRICES_SQL}) u
+WITH r AS (SELECT * FROM ({ALL_PRICES_SQL}) u
            WHERE instrument_id IS NOT NULL AND trade_date IS NOT NULL AND load_id IS NOT NULL),
 first_seen AS (SELECT src, instrument_id, trade_date, min(load_id) AS first_load FROM r GROUP BY ALL),
 per_load AS (SELECT src, instrument_id, load_id, max(trade_date) AS load_max FROM r GROUP BY ALL),
@@ -156,7 +159,7 @@ WITH c AS (
     SELECT *, row_number() OVER (PARTITION BY src, instrument_id, trade_date
       ORDER BY load_id DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
                close DESC NULLS LAST, adj_close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
-    FROM ({ALIGNED_PRICES_SQL}) u WHERE instrument_id IS NOT NULL AND trade_date IS NOT NULL) w
+    FROM ({ALL_PRICES_SQL}) u WHERE instrument_id IS NOT NULL AND trade_date IS NOT NULL) w
   WHERE rn = 1),
 d AS (
   SELECT instrument_id, trade_date,
@@ -339,7 +342,7 @@ miss AS (SELECT c.instrument_id, count(*) AS missing_days, min(c.trade_date) AS
 SELECT s.instrument_id, s.first_date, s.last_date, s.golden_days, coalesce(m.missing_days, 0) AS missing_days,
        m.first_missing, m.last_missing
 FROM spans s LEFT JOIN miss m USING (instrument_id)
-""".replace("{golden}", GOLDEN_PRICES_SQL)
+""".replace("{golden}", f"SELECT DISTINCT instrument_id, trade_date FROM ({ALL_PRICES_SQL}) u")
 
 VENDOR_LATENCY_SQL = """
 SELECT source, load_id, count(*) AS responses, min(h) AS min_hours, max(h) AS max_hours, avg(h) AS avg_hours,

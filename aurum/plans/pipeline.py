@@ -171,15 +171,16 @@ def build_core(spark: SparkSession, root: str) -> DataFrame:
 def build_and_check(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish, then report the quality checks on the published price fact.
 
-    The checks are advisory: their findings, or their failure, never undo the build.
+    The checks are advisory: their findings never undo the build. If they cannot run, the build stays published too,
+    and a row numbered 0 says why.
     """
     catalog, inputs = _catalog_and_inputs(spark, root, "core-checked")
     build_snapshot(catalog, new_core_tables(inputs))
     published = catalog.read("core_fact_prices_eod")
     try:
         rows = q.report(q.check_counts(published)).collect()
-    except Exception:
-        rows = []
+    except Exception as failure:
+        rows = [(0, "checks_failed", None, f"The checks could not run: {failure}"[:1000])]
     return spark.createDataFrame(rows, "check_no INT, check_name STRING, violations BIGINT, message STRING")
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aurum.functions.columns import strict_date
+from aurum.functions.columns import plain_number, strict_date
 
 DAILY = "Time Series (Daily)"
 DIGITAL = "Time Series (Digital Currency Daily)"
@@ -119,8 +119,10 @@ def _day_typed(t):
     for out, key, default in FIELDS:
         present = F.coalesce(F.map_contains_key(day, F.lit(key)), F.lit(False))
         text = day[key]
-        number = F.trim(text).try_cast("double")
+        number = plain_number(text)
         not_number = text.isNull() | number.isNull() | F.isnan(number) | (F.abs(number) == float("inf"))
+        if out == "volume":
+            not_number = not_number | number.try_cast("long").isNull()
         bad = bad | (present & not_number)
         value = F.when(present, number).otherwise(F.lit(default).cast("double"))
         cols.append((value.try_cast("long") if out == "volume" else value).alias(out))

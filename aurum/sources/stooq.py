@@ -42,7 +42,7 @@ def _typed(t):
     bad = F.lit(False)
     for c in ("open", "high", "low", "close", "volume"):
         bad = bad | bad_number(t[c])
-    trade_date = strict_date(F.trim(t["trade_date"]))
+    trade_date = strict_date(t["trade_date"])
     return F.struct(
         trade_date.alias("trade_date"),
         *[number_or_null(t[c]).alias(c) for c in ("open", "high", "low", "close")],

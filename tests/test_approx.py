@@ -7,7 +7,10 @@ import math
 import pytest
 from compare import data_dir, duck, spark_rows
 
-from aurum.plans import core, monitoring
+from aurum.plans import monitoring
+
+KEYS_BY_VENDOR = " UNION ALL ".join(f"SELECT '{src}' AS src, instrument_id, trade_date FROM {table}" for src, table in (
+    ("yahoo", "raw_yf_prices"), ("stooq", "raw_stooq_prices"), ("alphavantage", "raw_av_adjusted")))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -17,7 +20,7 @@ def test_distinct_keys_within_bounds(spark, scale):
         SELECT src, count(DISTINCT (instrument_id, trade_date)) FILTER (WHERE instrument_id IS NOT NULL
                                                                          AND trade_date IS NOT NULL),
                count(DISTINCT instrument_id)
-        FROM ({core.ALIGNED_PRICES_SQL}) u GROUP BY src""").fetchall())
+        FROM ({KEYS_BY_VENDOR}) u GROUP BY src""").fetchall())
     got = {r[0]: (r[1], r[2]) for r in spark_rows(monitoring.approx_distinct_keys_by_vendor(spark, root))}
     assert set(got) == set(exact)
     for src, (keys, ids) in exact.items():
@@ -43,7 +46,7 @@ def test_spread_quantiles_by_rank(spark, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_heavy_instruments(spark, scale):
     root = data_dir(scale)
-    counts = duck(root).execute(f"SELECT instrument_id, count(*) FROM ({core.ALIGNED_PRICES_SQL}) u GROUP BY 1").fetchall()
+    counts = duck(root).execute(f"SELECT instrument_id, count(*) FROM ({KEYS_BY_VENDOR}) u GROUP BY 1").fetchall()
     total = sum(c for _, c in counts)
     got = {r[0]: r[1] for r in spark_rows(monitoring.approx_heavy_instruments(spark, root))}
     for iid, c in counts:

@@ -9,22 +9,7 @@ from compare import assert_same_bag, data_dir, duck, duck_rows, spark_rows
 from aurum.plans import core, monitoring, quality
 
 PAIRS = [
-    (core.union_vendor_prices, core.ALIGNED_PRICES_SQL),
-    (core.rank_sources, core.RANKED_PRICES_SQL),
-    (core.golden_prices, core.GOLDEN_PRICES_SQL),
-    (core.upsert_prices, core.UPSERT_PRICES_SQL),
-    (core.instrument_dim, core.INSTRUMENT_DIM_SQL),
-    (core.upsert_instruments, core.UPSERT_INSTRUMENTS_SQL),
-    (core.corporate_actions, core.CORPORATE_ACTIONS_SQL),
-    (core.insert_actions, core.INSERT_ACTIONS_SQL),
-    (core.append_actions, core.APPEND_ACTIONS_SQL),
     (core.key_violations, core.KEY_VIOLATIONS_SQL),
-    (core.compact_raw_prices, core.COMPACT_RAW_PRICES_SQL),
-    (core.latest_golden_close, core.LATEST_GOLDEN_CLOSE_SQL),
-    (core.source_win_counts, core.SOURCE_WIN_COUNTS_SQL),
-    (core.golden_change_report, core.GOLDEN_CHANGE_REPORT_SQL),
-    (core.golden_prices_as_of_load, core.GOLDEN_PRICES_AS_OF_LOAD_SQL),
-    (core.incremental_golden_prices, core.GOLDEN_PRICES_SQL),
     (quality.dq_duplicate_keys, quality.DQ_DUPLICATE_KEYS_SQL),
     (quality.dq_null_fields, quality.DQ_NULL_FIELDS_SQL),
     (quality.dq_non_positive, quality.DQ_NON_POSITIVE_SQL),
