@@ -131,7 +131,7 @@ def later_strings(heads: DataFrame, texts: DataFrame) -> DataFrame:
     The segments around an anchor are compared within one task. Where there are very many, their strings are spread
     one by one instead.
     """
-    total = heads.agg(F.count(F.lit(1)), F.sum("strings")).first()
+    total = heads.agg(F.sum("strings")).first()[0] or 0
     lists = heads.groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_list(F.struct("anchor", "start", "strings", "common")).alias("own"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -142,7 +142,7 @@ def later_strings(heads: DataFrame, texts: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([anchor, batch.column(0).take(owner), batch.column(1).take(owner), start, count, common, pa.array(parts, pa.binary())],
                                           ["anchor", "doc", "text_key", "start", "strings", "common", "bytes"])
 
-    chosen = texts.join(small(lists, total[0]), F.expr("doc = _doc and text_key = _key")).select("doc", "text_key", "text", "own")
+    chosen = texts.join(lists, F.expr("doc = _doc and text_key = _key")).select("doc", "text_key", "text", "own")
     parts = stored(map_batches(chosen, cut, "anchor long, doc long, text_key long, start int, strings int, common boolean, bytes binary"), "segment-bytes")
 
     def strings(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -164,7 +164,7 @@ def later_strings(heads: DataFrame, texts: DataFrame) -> DataFrame:
             last = np.append(new[1:], len(later)) - 1 if len(later) else later
             yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(key[new]), pa.array(start[new].astype(np.int32)), pa.array((start[last] + LENGTH).astype(np.int32))], ["doc", "text_key", "start", "stop"])
 
-    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), (total[1] or 0) // TASK_STRINGS + 1)
+    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_STRINGS + 1)
     usual = parts.where("not common").repartition(tasks, "anchor").mapInArrow(compare, SPAN)
 
     def spread(batch: pa.RecordBatch) -> pa.RecordBatch:
