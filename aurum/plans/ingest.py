@@ -199,6 +199,12 @@ def rejections(landed: DataFrame) -> DataFrame:
     return rejections_from(with_representative(metadata(landed)), response_facts(landed))
 
 
+def rejected_responses(landed: DataFrame) -> DataFrame:
+    """Every rejected response with its feed, symbol, load and the reason."""
+    return (metadata(landed).join(rejections(landed), "response_id")
+            .select("response_id", "source", "feed", "vendor_symbol", "load_id", "reason"))
+
+
 # ------------------------------------------------------------------- queries
 def _inputs(spark: SparkSession, root: str):
     return read_table(spark, root, "landed_responses"), read_table(spark, root, "instrument_master")
@@ -263,8 +269,7 @@ def local_dates(spark: SparkSession, root: str) -> DataFrame:
 def rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Landed responses kept out whole because of an unparsable number or date."""
     landed, _ = _inputs(spark, root)
-    return (metadata(landed).join(rejections(landed), "response_id")
-            .select("response_id", "source", "feed", "vendor_symbol", "load_id", "reason"))
+    return rejected_responses(landed)
 
 
 def ingest_yahoo_prices(spark: SparkSession, root: str) -> DataFrame:

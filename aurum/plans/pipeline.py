@@ -9,6 +9,7 @@ plans, the driver only sees counts.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,12 +22,14 @@ from aurum.operators import merge
 from aurum.operators import quality as q
 from aurum.operators import survivorship as sv
 from aurum.plans.core import instrument_dimension, key_violations_of
-from aurum.plans.ingest import INGEST_FEEDS
+from aurum.plans.ingest import INGEST_FEEDS, rejected_responses
 from aurum.schemas import ACTION_KEY, DIM_KEY, RAW_TABLES
 from aurum.session import new_run_dir
 from aurum.sources.tables import read_table
 from aurum.sources.warehouse import RawStore, SnapshotCatalog
 
+LOG = logging.getLogger(__name__)
+
 CORE_BUILD_ORDER = ("core_fact_prices_eod", "core_dim_instrument", "core_fact_corporate_actions")
 
 
@@ -37,19 +40,24 @@ class KeyViolationError(RuntimeError):
 # ------------------------------------------------------------------- ingest
 def ingest_landed(store: RawStore, landed: DataFrame, master: DataFrame,
                   feeds: Sequence[str] | None = None) -> list[tuple[str, str, int]]:
-    """Append every feed's rows to its raw table; a failing feed does not stop the others.
+    """Append every feed's rows to its raw table; a failing feed is logged and does not stop the others.
 
-    Returns ``(feed, status, rows)`` per feed: 'inserted', 'no data' or 'failed'.
+    Returns ``(feed, status, rows)`` per feed: 'inserted', 'no data' or 'failed'.  When all feeds run, the rejected
+    responses are written to ``store.rejected``.
     """
     report = []
+    loads = landed.select("load_id")
     for feed, table, rows_of in INGEST_FEEDS:
         if feeds is not None and feed not in feeds:
             continue
         try:
-            n = store.append(table, rows_of(landed, master))
+            n = store.append(table, rows_of(landed, master), loads)
             report.append((feed, "inserted" if n > 0 else "no data", n))
         except Exception:
+            LOG.exception("feed %s failed", feed)
             report.append((feed, "failed", 0))
+    if feeds is None:
+        store.rejected.replace(rejected_responses(landed), loads)
     return report
 
 
@@ -72,7 +80,7 @@ def raw_append(spark: SparkSession, root: str) -> DataFrame:
     before = {t: read_table(spark, root, t).count() for t in RAW_TABLES}
     appended = {t: 0 for t in RAW_TABLES}
     for feed, table, rows_of in INGEST_FEEDS:
-        appended[table] = store.append(table, rows_of(landed, master))
+        appended[table] = store.append(table, rows_of(landed, master), landed.select("load_id"))
     rows = [(t, before[t], appended[t], before[t] + appended[t]) for t in RAW_TABLES]
     return spark.createDataFrame(rows, "table_name STRING, rows_before BIGINT, rows_appended BIGINT, "
                                        "rows_after BIGINT")
@@ -99,7 +107,7 @@ def ingest_restart(spark: SparkSession, root: str) -> DataFrame:
     ingest_landed(store, landed, master, feeds=[first_feed])
     _, table, rows_of = INGEST_FEEDS[1]
     earliest = landed.agg(F.min("load_id").alias("load_id"))
-    store.append(table, rows_of(landed.join(earliest, "load_id", "left_semi"), master))
+    store.append(table, rows_of(landed.join(earliest, "load_id", "left_semi"), master), earliest)
     # The rerun over the same landed responses.
     ingest_landed(store, landed, master)
     return load_rows(store, landed)

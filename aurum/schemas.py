@@ -34,6 +34,10 @@ LANDED_RESPONSES = _ddl(
     "attempt INT, status_code INT, received_at TIMESTAMP, body STRING"
 )
 
+REJECTED_RESPONSES = _ddl(
+    "response_id BIGINT, source STRING, feed STRING, vendor_symbol STRING, load_id BIGINT, reason STRING"
+)
+
 RAW_YF_PRICES = _ddl(
     "source STRING, instrument_id STRING, vendor_symbol STRING, trade_date DATE, open DOUBLE, "
     "high DOUBLE, low DOUBLE, close DOUBLE, adj_close DOUBLE, volume BIGINT, currency STRING, "

@@ -3,9 +3,9 @@ snapshot-published core tables, all Parquet in a shared folder.
 
 Raw tables.  A raw table is its base rows (a folder the job only reads, such
 as an earlier export) plus the loads this store has appended.  Appended rows
-are partitioned by ``load_id`` and written with dynamic partition overwrite,
-so writing a load again replaces that load instead of doubling it: a rerun
-after a stop is exactly-once per load.  Other loads are never touched.
+are kept by ``load_id``, and writing a load again replaces that load instead
+of doubling it, also when nothing is left of it: a rerun after a stop is
+exactly-once per load.  Other loads are never touched.
 
 Core snapshots.  Every build writes its three tables into a fresh snapshot
 folder and, only after all three are written and checked, a completion
@@ -21,57 +21,94 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from aurum import schemas
-from aurum.session import checkpoint_dir
 from aurum.sources.tables import read_table
 
 MARKER = "committed"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, without rows when nothing was written there yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+class LoadTable:
+    """Rows kept by ``load_id``, where writing a load again replaces all it had.
+
+    Each write puts its rows into a new version folder, then lists that version as the current one of every load it
+    replaces.  A load whose new version is empty is listed too, so its earlier rows are gone.  Readers follow the list
+    and never see the rows of a write that stopped before listing them.  One writer at a time.
+    """
+
+    LISTED = "load_id BIGINT, seq BIGINT, version STRING"
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def listed(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.path}/loads", self.LISTED)
+
+    def read(self) -> DataFrame:
+        stored = StructType([*self.schema.fields, StructField("version", StringType())])
+        current = self.listed().groupBy(F.col("load_id").alias("_load")).agg(F.max_by("version", "seq").alias("_version"))
+        rows = read_or_empty(self.spark, f"{self.path}/rows", stored)
+        mine = (F.col("version") == F.col("_version")) & F.col("load_id").eqNullSafe(F.col("_load"))
+        return rows.join(current, mine).select(self.schema.names)
+
+    def replace(self, rows: DataFrame, loads: DataFrame | None = None) -> int:
+        """Write ``rows`` as the whole content of the loads in ``loads`` (by default those in ``rows``); return their number.
+
+        Without ``loads``, an empty batch writes nothing at all.
+        """
+        if loads is None and rows.isEmpty():
+            return 0
+        version = uuid.uuid4().hex
+        path = f"{self.path}/rows/version={version}"
+        rows.select(self.schema.names).write.partitionBy("load_id").parquet(path)
+        written = self.spark.read.schema(self.schema).parquet(path)
+        replaced = written.select("load_id")
+        if loads is not None:
+            replaced = replaced.unionByName(loads.select("load_id"))
+        seq = (self.listed().agg(F.max("seq")).first()[0] or 0) + 1
+        (replaced.distinct().select("load_id", F.lit(seq).cast("long").alias("seq"), F.lit(version).alias("version"))
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/loads"))
+        return written.count()
+
+
 class RawStore:
-    """Append-only raw tables: base rows from ``base_root`` plus appended loads under ``root``."""
+    """Append-only raw tables: base rows from ``base_root`` plus appended loads under ``root``.
+
+    ``rejected`` lists the responses of the appended loads that were kept out, with the reason.
+    """
 
     def __init__(self, spark: SparkSession, root: str, base_root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_root = base_root
+        self.rejected = LoadTable(spark, f"{self.root}/rejected_responses", schemas.REJECTED_RESPONSES)
 
-    def appended_path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def table(self, name: str) -> LoadTable:
+        return LoadTable(self.spark, f"{self.root}/{name}", schemas.TABLES[name])
 
     def appended(self, name: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schemas.TABLES[name]).parquet(self.appended_path(name))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame([], schemas.TABLES[name])
-            raise
+        return self.table(name).read()
 
     def read(self, name: str) -> DataFrame:
-        cols = [f.name for f in schemas.TABLES[name].fields]
-        rows = self.appended(name).select(*cols)
+        rows = self.appended(name)
         if self.base_root is not None:
-            rows = read_table(self.spark, self.base_root, name).select(*cols).unionByName(rows)
+            rows = read_table(self.spark, self.base_root, name).select(rows.columns).unionByName(rows)
         return rows
 
-    def append(self, name: str, batch: DataFrame) -> int:
-        """Write ``batch`` as whole loads; return its row count.
-
-        The batch is checkpointed to the shared checkpoint folder first, so the
-        parse behind it runs once, a lost executor recomputes from the
-        checkpoint rather than from the landed bodies, and counting is cheap.
-        An empty batch writes nothing at all.
-        """
-        cols = [f.name for f in schemas.TABLES[name].fields]
-        checkpoint_dir(self.spark)
-        batch = batch.select(*cols).checkpoint(eager=True)
-        n = batch.count()
-        if n == 0:
-            return 0
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(self.appended_path(name)))
-        return n
+    def append(self, name: str, batch: DataFrame, loads: DataFrame | None = None) -> int:
+        """Write ``batch`` as whole loads and return its row count; see :meth:`LoadTable.replace`."""
+        return self.table(name).replace(batch, loads)
 
 
 class SnapshotCatalog:

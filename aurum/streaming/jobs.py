@@ -25,11 +25,11 @@ from aurum.functions.columns import priority_rank
 from aurum.operators import actions as act
 from aurum.operators import quality as q
 from aurum.operators import survivorship as sv
-from aurum.plans.ingest import INGEST_FEEDS, rejections
+from aurum.plans.ingest import INGEST_FEEDS, rejected_responses
 from aurum.schemas import ACTION_KEY, PRICE_KEY, RAW_TABLES
 from aurum.session import new_run_dir
 from aurum.sources.tables import read_table, table_path
-from aurum.sources.warehouse import RawStore
+from aurum.sources.warehouse import RawStore, read_or_empty
 
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -221,11 +221,8 @@ def quality_totals_step(log: KeyedLog, changed: DataFrame, batch_id: int, totals
         old = before.select(*checked)
     new_sums = _flag_sums(changed.select(*checked)).collect()[0]
     old_sums = _flag_sums(old).collect()[0]
-    try:
-        earlier = (spark.read.schema(TOTALS_SCHEMA).parquet(totals_root)
-                   .where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect())
-    except Exception:
-        earlier = []
+    earlier = (read_or_empty(spark, totals_root, TOTALS_SCHEMA)
+               .where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect())
     base = (earlier[0]["null_fields"], earlier[0]["non_positive"]) if earlier else (0, 0)
     row = (base[0] + new_sums["null_fields"] - old_sums["null_fields"],
            base[1] + new_sums["non_positive"] - old_sums["non_positive"])
@@ -247,10 +244,8 @@ def stream_dq_report(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report_from_totals(spark: SparkSession, totals_root: str, golden: DataFrame) -> DataFrame:
     """The report rows from the latest running totals (keys are unique, so check 1 is 0)."""
-    try:
-        latest = (spark.read.schema(TOTALS_SCHEMA).parquet(totals_root)
-                  .orderBy(F.col("batch_id").desc()).limit(1))
-    except Exception:
+    latest = read_or_empty(spark, totals_root, TOTALS_SCHEMA).orderBy(F.col("batch_id").desc()).limit(1)
+    if latest.isEmpty():
         return q.report(q.check_counts(golden))
     counts = latest.select(F.lit(0).cast("long").alias("duplicate_keys"), "null_fields", "non_positive")
     return q.report(counts)
@@ -309,13 +304,12 @@ def ingest_landed_stream(spark: SparkSession, landed_path: str, master: DataFram
 
     Copies of a fetch and an Alpha Vantage retry can arrive in different
     batches, so each batch is first logged, then every load it touches is
-    re-ingested from all logged responses of that load and written with
-    dynamic partition overwrite on ``load_id``: the raw tables always hold
-    exactly one ingest of each load seen so far.
+    re-ingested from all logged responses of that load and replaced whole:
+    the raw tables and the list of rejected responses always hold exactly one
+    ingest of each load seen so far.
     """
     store = RawStore(spark, f"{work}/raw")
     landed_log = f"{work}/landed"
-    rejected_root = f"{work}/rejected"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # The log is partitioned by load, so re-reading the loads this batch
@@ -327,10 +321,8 @@ def ingest_landed_stream(spark: SparkSession, landed_path: str, master: DataFram
         logged = spark.read.schema(_with_long(schemas.LANDED_RESPONSES, "batch_id")).parquet(landed_log)
         touched = logged.join(loads, "load_id", "left_semi").drop("batch_id")
         for _, table, rows_of in INGEST_FEEDS:
-            store.append(table, rows_of(touched, master))
-        (rejections(touched).join(touched.select("response_id", "load_id"), "response_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(rejected_root))
+            store.append(table, rows_of(touched, master), loads)
+        store.rejected.replace(rejected_responses(touched), loads)
 
     run_to_end(read_stream(spark, landed_path, "landed_responses", files_per_batch),
                f"{work}/checkpoint", sink, mode="append")

@@ -3,16 +3,19 @@ division, arrival order, or a restart from the checkpoint in between."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from compare import assert_same_bag, data_dir, spark_rows
 from pyspark.sql import functions as F
 
 from aurum.operators import quality as q
-from aurum.plans import core, monitoring
+from aurum.operators.instruments import symbol_map
+from aurum.plans import core, monitoring, pipeline
 from aurum.plans.ingest import INGEST_FEEDS
-from aurum.schemas import RAW_TABLES
+from aurum.schemas import LANDED_RESPONSES, RAW_TABLES
 from aurum.sources.tables import read_table
+from aurum.sources.warehouse import RawStore
 from aurum.streaming import jobs
 
 ROOT = "sf0.01"
@@ -90,6 +93,27 @@ def test_stream_ingest_equals_batch_ingest(spark):
                         spark_rows(rows_of(landed, master)), table)
 
 
+def test_later_copies_replace_rows_and_rejections(spark):
+    # Made-up responses: in load 1 a later copy of a good fetch is bad, in load 2 a later copy mends a bad one.
+    master = read_table(spark, data_dir(ROOT), "instrument_master")
+    symbol = symbol_map(master).where("source = 'yahoo'").first()["vendor_symbol"]
+    bodies = {good: f"Date,Dividends,Stock Splits\n2024-01-02 00:00:00-05:00,{good},0.0\n" for good in ("0.5", "5d")}
+    src, work = tempfile.mkdtemp(prefix="aurum-copies-src-"), tempfile.mkdtemp(prefix="aurum-copies-")
+    arrivals = [[(1, 202401031200000, "0.5"), (2, 202401041200000, "5d")], [(3, 202401031200000, "5d"), (4, 202401041200000, "0.5")]]
+    for minute, arrived in enumerate(arrivals):
+        rows = [(i, load, "yahoo", "actions", symbol, 1, 200, dt.datetime(2024, 1, 5, 12, minute), bodies[b]) for i, load, b in arrived]
+        spark.createDataFrame(rows, LANDED_RESPONSES).coalesce(1).write.mode("append").parquet(f"{src}/landed_responses")
+        store = jobs.ingest_landed_stream(spark, f"{src}/landed_responses", master, work)
+        bad, good = (2, 1) if minute == 0 else (1, 2)
+        loads = {1: 202401031200000, 2: 202401041200000}
+        assert {r["load_id"] for r in store.appended("raw_yf_actions").collect()} == {loads[good]}
+        assert {r["load_id"] for r in store.rejected.read().collect()} == {loads[bad]}
+    batch = RawStore(spark, tempfile.mkdtemp(prefix="aurum-copies-batch-"))
+    pipeline.ingest_landed(batch, spark.read.parquet(f"{src}/landed_responses"), master)
+    assert_same_bag(spark_rows(store.appended("raw_yf_actions")), spark_rows(batch.appended("raw_yf_actions")))
+    assert_same_bag(spark_rows(store.rejected.read()), spark_rows(batch.rejected.read()))
+
+
 def test_keyed_log_compaction_keeps_the_latest_rows(spark):
     # Made-up keyed updates: key k gets value 10 * batch + k in every batch that touches it.
     work = tempfile.mkdtemp(prefix="aurum-log-")
