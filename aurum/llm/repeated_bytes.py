@@ -23,11 +23,13 @@ from aurum.llm.shingles import scrambled
 
 LENGTH, ANCHOR = 100, 48
 #: Texts are looked at in pieces of about so many bytes.
-CHUNK = 1 << 19
+CHUNK = 1 << 17
+#: So many texts are worked on at once, which keeps a worker's memory low.
+TEXTS = 1000
 #: So many repeated anchors, of 8 bytes each, may be sent to every worker; beyond that they are joined to their texts.
 SENT_ANCHORS = 8_000_000
 #: Strings compared in one task, and different segments around an anchor from which they are spread over many tasks.
-TASK_STRINGS, COMMON = 2_000_000, 1000
+TASK_STRINGS, COMMON = 500_000, 1000
 
 ODD = np.random.default_rng(77).integers(1, 1 << 62, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -83,7 +85,7 @@ def repeated_anchors(texts: DataFrame) -> DataFrame:
         anchors, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.int64),) * 2
         return pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(counts > 1)], ["anchor", "again"])
 
-    found = map_batches(texts.select("text"), run, "anchor long, again boolean").groupBy("anchor")
+    found = map_batches(texts.select("text"), run, "anchor long, again boolean", TEXTS).groupBy("anchor")
     return stored(found.agg((F.max("again") | (F.count(F.lit(1)) > 1)).alias("again")).where("again").select("anchor"), "repeated-anchors")
 
 
@@ -102,7 +104,7 @@ def repeated_segments(texts: DataFrame, anchors: DataFrame) -> DataFrame:
             at = pa.array(np.concatenate([p[0] for p in parts]))
             return pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(np.concatenate([p[3] for p in parts]))], ["doc", "text_key", "anchor"])
 
-        own = map_batches(texts, list_anchors, "doc long, text_key long, anchor long").join(anchors, "anchor").groupBy("doc", "text_key").agg(F.collect_set("anchor").alias("own"))
+        own = map_batches(texts, list_anchors, "doc long, text_key long, anchor long", TEXTS).join(anchors, "anchor").groupBy("doc", "text_key").agg(F.collect_set("anchor").alias("own"))
         rows = texts.join(own, ["doc", "text_key"]).select("doc", "text_key", "text", "own")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -122,7 +124,7 @@ def repeated_segments(texts: DataFrame, anchors: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(digest), batch.column(0).take(row), batch.column(1).take(row), pa.array(start.astype(np.int32)),
                                            pa.array(count.astype(np.int32)), pa.array(again.astype(bool))], ["anchor", "digest", "doc", "text_key", "start", "strings", "again"])
 
-    return stored(map_batches(rows, run, "anchor long, digest long, doc long, text_key long, start int, strings int, again boolean"), "repeated-segments")
+    return stored(map_batches(rows, run, "anchor long, digest long, doc long, text_key long, start int, strings int, again boolean", TEXTS), "repeated-segments")
 
 
 def later_strings(heads: DataFrame, texts: DataFrame) -> DataFrame:
@@ -143,7 +145,7 @@ def later_strings(heads: DataFrame, texts: DataFrame) -> DataFrame:
                                           ["anchor", "doc", "text_key", "start", "strings", "common", "bytes"])
 
     chosen = texts.join(lists, F.expr("doc = _doc and text_key = _key")).select("doc", "text_key", "text", "own")
-    parts = stored(map_batches(chosen, cut, "anchor long, doc long, text_key long, start int, strings int, common boolean, bytes binary"), "segment-bytes")
+    parts = stored(map_batches(chosen, cut, "anchor long, doc long, text_key long, start int, strings int, common boolean, bytes binary", TEXTS), "segment-bytes")
 
     def strings(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """Digest, document, text and start of every string of the segments."""
@@ -233,7 +235,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
         types = [pa.int64()] * 3 + [pa.string(), pa.binary()]
         return pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(zip(*out), types)), batch.column(2)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "spans"])
 
-    return map_batches(rows.select(F.col("doc_id").cast("long"), "text", "spans"), run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, spans array<struct<start:int, stop:int>>")
+    return map_batches(rows.select(F.col("doc_id").cast("long"), "text", "spans"), run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, spans array<struct<start:int, stop:int>>", TEXTS)
 
 
 def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
