@@ -43,6 +43,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="aurum-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

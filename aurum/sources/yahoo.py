@@ -146,7 +146,11 @@ def read_frame_files(spark, path: str):
     The vendor symbol comes from a ``vendor_symbol=`` folder when the files are
     laid out that way, else from the file name without its extension.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    files = spark.read.text(path, wholetext=True)
+    if "vendor_symbol" in files.columns:
+        # Declared as text, since a symbol such as 0005 would be read as a number.
+        files = spark.read.schema("value STRING, vendor_symbol STRING").text(path, wholetext=True)
+    files = files.select(
         "*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"))
     symbol = (F.col("vendor_symbol") if "vendor_symbol" in files.columns
               else F.regexp_extract(F.col("file_name"), r"^(.*?)(\.[^.]*)?$", 1))

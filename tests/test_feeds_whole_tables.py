@@ -10,6 +10,7 @@ from feeds_by_hand import (
     representatives, stooq_gate, symbol_map, triage,
 )
 
+from aurum.sources import yahoo
 from aurum.plans import ingest as ing
 
 SCALES = ["sf0.01", "odd", "sf0.1"]
@@ -110,3 +111,13 @@ def test_payload_outcomes_cover_every_response(spark, tables):
 def test_payload_outcomes_by_rule(spark, tables):
     root, landed, master, _ = tables
     assert_same_bag(spark_rows(ing.payload_outcomes(spark, root)), payload_outcomes(landed, master), "outcomes")
+
+
+def test_frame_folders_keep_symbols_as_text(spark, tmp_path):
+    # Made-up price frames of two symbols that consist of digits.
+    for symbol in ("0005", "7203"):
+        folder = tmp_path / f"vendor_symbol={symbol}"
+        folder.mkdir()
+        (folder / "frame.csv").write_text("Date,Close\n2024-01-02,5.0\n")
+    rows = yahoo.conform_frame_files(spark, str(tmp_path)).collect()
+    assert sorted((r["vendor_symbol"], r["close"]) for r in rows) == [("0005", 5.0), ("7203", 5.0)]
