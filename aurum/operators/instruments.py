@@ -72,3 +72,19 @@ def mapping_conflicts(symbols: DataFrame) -> DataFrame:
                     (F.col("_n_named") + F.col("_has_null")).cast("long").alias("n_ids"),
                     "instrument_ids")
             .where(F.col("n_ids") > 1))
+
+
+def issuer_listings(master: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Link instruments to issuers by their Yahoo symbol; an instrument without an issuer keeps one row of NULLs.
+
+    An issuer number shorter than ten characters lacks its leading zeros.
+    """
+    cik = F.when(F.length("cik") < 10, F.lpad("cik", 10, "0")).otherwise(F.col("cik"))
+    known = tickers.where("cik <> ''").select("symbol", cik.alias("cik"), "title")
+    linked = (master.where("yahoo <> ''").select("instrument_id", F.col("yahoo").alias("symbol"))
+              .join(known.select("symbol", "cik"), "symbol").select("instrument_id", "cik").distinct())
+    issuers = (linked.groupBy("cik").agg(F.count("instrument_id").alias("n_instruments"))
+               .join(known.groupBy("cik").agg(F.max("title").alias("title")), "cik"))
+    return (master.where("instrument_id is not null").select("instrument_id").distinct()
+            .join(linked, "instrument_id", "left").join(issuers, "cik", "left")
+            .select("instrument_id", "cik", "title", "n_instruments"))

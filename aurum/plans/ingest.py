@@ -139,7 +139,7 @@ def yahoo_actions_rows(landed: DataFrame, master: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------- per-response facts
 FACT_COLUMNS = ("response_id", "load_id", "source", "feed", "vendor_symbol", "attempt", "status_code",
-                "stooq_gate", "has_data", "has_columns", "triage", "has_series", "reject_reason")
+                "stooq_gate", "has_data", "has_columns", "triage", "has_series", "reject_reason", "note")
 
 
 def response_facts(landed: DataFrame) -> DataFrame:
@@ -162,6 +162,7 @@ def response_facts(landed: DataFrame) -> DataFrame:
     is_av = src == "alphavantage"
 
     df = stooq.gate(df)
+    df = df.withColumn("note", F.when(is_stooq, F.col("reason")).when(is_av, av.message(F.col("body"))))
     df = (df.withColumn("outcome", F.when(is_stooq, F.col("outcome")).otherwise(F.lit("skip")))
           .withColumn("has_data", F.size(F.col("_data")) > 0))
     df = stooq.parse(df).withColumnRenamed("reject_reason", "_stooq_reject").drop("items", "reason")
@@ -177,7 +178,7 @@ def response_facts(landed: DataFrame) -> DataFrame:
     facts = df.select("response_id", "load_id", "source", "feed", "vendor_symbol", "attempt", "status_code",
                       F.when(is_stooq, F.col("outcome")).alias("stooq_gate"), "has_data",
                       F.when(is_actions, F.col("has_columns")).alias("has_columns"),
-                      "triage", "has_series", reject.alias("reject_reason"))
+                      "triage", "has_series", reject.alias("reject_reason"), "note")
     checkpoint_dir(facts.sparkSession)
     return facts.checkpoint(eager=True)
 
@@ -199,9 +200,10 @@ def rejections(landed: DataFrame) -> DataFrame:
     return rejections_from(with_representative(metadata(landed)), response_facts(landed))
 
 
-def rejected_responses(landed: DataFrame) -> DataFrame:
+def rejected_responses(landed: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Every rejected response with its feed, symbol, load and the reason."""
-    return (metadata(landed).join(rejections(landed), "response_id")
+    found = rejections(landed) if facts is None else rejections_from(with_representative(metadata(landed)), facts)
+    return (metadata(landed).join(found, "response_id")
             .select("response_id", "source", "feed", "vendor_symbol", "load_id", "reason"))
 
 
@@ -295,13 +297,17 @@ def ingest_yahoo_actions(spark: SparkSession, root: str) -> DataFrame:
 def payload_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """The fate of every landed response, first matching rule wins."""
     landed, master = _inputs(spark, root)
+    return outcomes(landed, master, response_facts(landed)).select("response_id", "source", "feed", "load_id", "outcome")
+
+
+def outcomes(landed: DataFrame, master: DataFrame, facts: DataFrame) -> DataFrame:
+    """``outcome`` of every landed response, with what its body says went wrong in ``detail``."""
     meta = with_representative(metadata(landed), FETCH_KEY)
-    facts = response_facts(landed)
     resolved = resolve_pairs(landed, master).select("response_id").distinct().withColumn("_resolved", F.lit(True))
     groups = av.retry_selection(facts.where(F.col("source") == "alphavantage")).select(
         "load_id", "vendor_symbol", F.col("outcome").alias("_group"), F.col("response_id").alias("_effective"))
-    flags = facts.select("response_id", "stooq_gate", "has_data", "has_columns")
-    rejected = rejections_from(meta, facts).select("response_id").distinct().withColumn("_rejected", F.lit(True))
+    flags = facts.select("response_id", "stooq_gate", "has_data", "has_columns", "note")
+    rejected = rejections_from(meta, facts).select("response_id", F.col("reason").alias("_rejected"))
 
     is_av = F.col("source") == "alphavantage"
     groups = groups.withColumn("source", F.lit("alphavantage"))
@@ -315,9 +321,9 @@ def payload_outcomes(spark: SparkSession, root: str) -> DataFrame:
                      | ((F.col("feed") == "actions") & ~F.coalesce(F.col("has_columns"), F.lit(False)))))
     outcome = (F.when(~F.col("is_rep"), F.lit("duplicate"))
                .when(F.col("_resolved").isNull(), F.lit("unresolved"))
-               .when(is_av & F.col("_effective").isNotNull()
-                     & (F.col("_effective") != F.col("response_id")), F.lit("superseded"))
-               .when(is_av & (F.col("_group") == "retry") & (F.col("attempt") == 1), F.lit("retry"))
+               .when(is_av & ((F.col("_effective") != F.col("response_id"))
+                              | ((F.col("_group") == "retry") & ~F.col("attempt").eqNullSafe(1))), F.lit("superseded"))
+               .when(is_av & (F.col("_group") == "retry"), F.lit("retry"))
                .when(~F.col("source").isin("yahoo", "stooq", "alphavantage"), F.lit("skipped"))
                .when((F.col("source") == "stooq")
                      & (F.coalesce(F.col("stooq_gate"), F.lit("skip")) != "pass"), F.lit("skipped"))
@@ -325,7 +331,24 @@ def payload_outcomes(spark: SparkSession, root: str) -> DataFrame:
                .when(is_av & (F.col("_group") == "skip"), F.lit("skipped"))
                .when(F.col("_rejected").isNotNull(), F.lit("rejected"))
                .otherwise(F.lit("accepted")))
-    return df.select("response_id", "source", "feed", "load_id", outcome.alias("outcome"))
+    return df.select("response_id", "source", "feed", "vendor_symbol", "load_id", "status_code", outcome.alias("outcome"),
+                     F.concat_ws("; ", "_rejected", "note").alias("detail"))
+
+
+def failed_fetches(landed: DataFrame, master: DataFrame, facts: DataFrame) -> DataFrame:
+    """Instruments for which a vendor fetch brought no data, with the cause; works on metadata and ``facts`` only."""
+    found = outcomes(landed, master, facts).join(resolve_pairs(landed, master).select("response_id", "instrument_id"), "response_id")
+
+    def any_is(outcome):
+        return F.max(F.col("outcome") == outcome)
+
+    said = F.array_join(F.array_sort(F.collect_set(F.when(F.col("detail") != "", F.col("detail")))), "; ")
+    status = F.concat(F.lit("no usable data, status "), F.coalesce(F.max("status_code").cast("string"), F.lit("unknown")))
+    return (found.groupBy("load_id", "source", "feed", "vendor_symbol", "instrument_id")
+            .agg(any_is("accepted").alias("_accepted"),
+                 F.when(any_is("rejected"), "rejected").when(any_is("retry"), "retry").otherwise("skipped").alias("cause"),
+                 F.when(said != "", said).otherwise(status).alias("detail"))
+            .where("not _accepted").drop("_accepted"))
 
 
 INGEST_FEEDS = (

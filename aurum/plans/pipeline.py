@@ -22,7 +22,7 @@ from aurum.operators import merge
 from aurum.operators import quality as q
 from aurum.operators import survivorship as sv
 from aurum.plans.core import instrument_dimension, key_violations_of
-from aurum.plans.ingest import INGEST_FEEDS, rejected_responses
+from aurum.plans.ingest import INGEST_FEEDS, failed_fetches, rejected_responses, response_facts
 from aurum.schemas import ACTION_KEY, DIM_KEY, RAW_TABLES
 from aurum.session import new_run_dir
 from aurum.sources.tables import read_table
@@ -43,9 +43,10 @@ def ingest_landed(store: RawStore, landed: DataFrame, master: DataFrame,
     """Append every feed's rows to its raw table; a failing feed is logged and does not stop the others.
 
     Returns ``(feed, status, rows)`` per feed: 'inserted', 'no data' or 'failed'.  When all feeds run, the rejected
-    responses are written to ``store.rejected``.
+    responses are written to ``store.rejected`` and the instruments left without data to ``store.failures``; a feed that
+    failed as a whole is listed there once per load, with its error.
     """
-    report = []
+    report, errors = [], []
     loads = landed.select("load_id")
     for feed, table, rows_of in INGEST_FEEDS:
         if feeds is not None and feed not in feeds:
@@ -53,11 +54,19 @@ def ingest_landed(store: RawStore, landed: DataFrame, master: DataFrame,
         try:
             n = store.append(table, rows_of(landed, master), loads)
             report.append((feed, "inserted" if n > 0 else "no data", n))
-        except Exception:
+        except Exception as failure:
             LOG.exception("feed %s failed", feed)
             report.append((feed, "failed", 0))
+            errors.append((feed, str(failure)[:1000]))
     if feeds is None:
-        store.rejected.replace(rejected_responses(landed), loads)
+        facts = response_facts(landed)
+        store.rejected.replace(rejected_responses(landed, facts), loads)
+        failures = failed_fetches(landed, master, facts)
+        for feed, error in errors:
+            failures = failures.unionByName(loads.distinct().select(
+                "load_id", F.lit(feed).alias("feed"), F.lit("failed").alias("cause"), F.lit(error).alias("detail")),
+                allowMissingColumns=True)
+        store.failures.replace(failures, loads)
     return report
 
 
@@ -73,6 +82,13 @@ def ingest_all_feeds(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(report, "feed STRING, status STRING, rows BIGINT")
 
 
+def ingest_failures(spark: SparkSession, root: str) -> DataFrame:
+    """The instruments for which an ingest got no data from a vendor, and why, to mend or request them again."""
+    store = _store(spark, root, "ingest-failures")
+    ingest_landed(store, read_table(spark, root, "landed_responses"), read_table(spark, root, "instrument_master"))
+    return store.failures.read()
+
+
 def raw_append(spark: SparkSession, root: str) -> DataFrame:
     """Append one ingest batch to the raw tables; rows before, appended and after per table."""
     store = _store(spark, root, "append")
@@ -184,12 +200,36 @@ def build_and_check(spark: SparkSession, root: str) -> DataFrame:
     """
     catalog, inputs = _catalog_and_inputs(spark, root, "core-checked")
     build_snapshot(catalog, new_core_tables(inputs))
-    published = catalog.read("core_fact_prices_eod")
+    return quality_findings(catalog.read("core_fact_prices_eod"))
+
+
+def quality_findings(prices: DataFrame) -> DataFrame:
+    """The quality report on ``prices``; a row numbered 0 tells why when the checks cannot run."""
     try:
-        rows = q.report(q.check_counts(published)).collect()
+        rows = q.report(q.check_counts(prices)).collect()
     except Exception as failure:
         rows = [(0, "checks_failed", None, f"The checks could not run: {failure}"[:1000])]
-    return spark.createDataFrame(rows, "check_no INT, check_name STRING, violations BIGINT, message STRING")
+    return prices.sparkSession.createDataFrame(rows, "check_no INT, check_name STRING, violations BIGINT, message STRING")
+
+
+def refresh(spark: SparkSession, root: str, warehouse: str) -> SnapshotCatalog:
+    """The daily run: ingest the landed responses under ``root``, then build, publish and check the core tables.
+
+    Raw loads and core snapshots are kept in the shared folder ``warehouse``, on top of the tables under ``root``; the
+    next run starts from what this one left.  The quality report is written beside the snapshot.
+    """
+    store = RawStore(spark, f"{warehouse}/raw", base_root=root)
+    catalog = SnapshotCatalog(spark, f"{warehouse}/core", base_root=root)
+    ingest_landed(store, read_table(spark, root, "landed_responses"), read_table(spark, root, "instrument_master"))
+    inputs = CoreInputs({t: store.read(t) for t in RAW_TABLES}, *(catalog.read(t) for t in CORE_BUILD_ORDER))
+    build_snapshot(catalog, new_core_tables(inputs))
+    quality_findings(catalog.read("core_fact_prices_eod")).write.parquet(f"{catalog.current()}/quality_report")
+    return catalog
+
+
+def refresh_golden_copy(spark: SparkSession, root: str) -> DataFrame:
+    """The price fact that one daily run publishes."""
+    return refresh(spark, root, new_run_dir(spark, "refresh")).read("core_fact_prices_eod")
 
 
 def build_core_restart(spark: SparkSession, root: str) -> DataFrame:

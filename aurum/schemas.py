@@ -38,6 +38,10 @@ REJECTED_RESPONSES = _ddl(
     "response_id BIGINT, source STRING, feed STRING, vendor_symbol STRING, load_id BIGINT, reason STRING"
 )
 
+INGEST_FAILURES = _ddl(
+    "load_id BIGINT, source STRING, feed STRING, vendor_symbol STRING, instrument_id STRING, cause STRING, detail STRING"
+)
+
 RAW_YF_PRICES = _ddl(
     "source STRING, instrument_id STRING, vendor_symbol STRING, trade_date DATE, open DOUBLE, "
     "high DOUBLE, low DOUBLE, close DOUBLE, adj_close DOUBLE, volume BIGINT, currency STRING, "
@@ -62,6 +66,8 @@ RAW_YF_ACTIONS = _ddl(
 
 RAW_SEC_TICKER_CIK = _ddl("symbol STRING, cik STRING, title STRING")
 
+EXCHANGE_CALENDAR = _ddl("exchange STRING, trade_date DATE")
+
 CORE_DIM_INSTRUMENT = _ddl("instrument_id STRING, source_primary STRING, currency STRING")
 
 CORE_FACT_PRICES_EOD = _ddl(
@@ -82,6 +88,7 @@ TABLES: dict[str, StructType] = {
     "raw_av_adjusted": RAW_AV_ADJUSTED,
     "raw_yf_actions": RAW_YF_ACTIONS,
     "raw_sec_ticker_cik": RAW_SEC_TICKER_CIK,
+    "exchange_calendar": EXCHANGE_CALENDAR,
     "core_dim_instrument": CORE_DIM_INSTRUMENT,
     "core_fact_prices_eod": CORE_FACT_PRICES_EOD,
     "core_fact_corporate_actions": CORE_FACT_CORPORATE_ACTIONS,

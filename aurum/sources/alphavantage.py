@@ -11,7 +11,7 @@ date key rejects the whole response.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aurum.functions.columns import plain_number, strict_date
@@ -55,6 +55,11 @@ def _object_size(body, key: str):
     return F.coalesce(F.size(F.json_object_keys(part)), F.lit(0))
 
 
+def message(body: Column) -> Column:
+    """The text sent in place of a series, NULL if there is none."""
+    return F.coalesce(*[F.get_json_object(body, f"$['{key}']") for key in ("Error Message", "Note", "Information")])
+
+
 def triage(responses: DataFrame, where=None) -> DataFrame:
     """Add ``triage`` and ``has_series`` (a non-empty daily or digital-currency series).
 

@@ -85,7 +85,8 @@ class LoadTable:
 class RawStore:
     """Append-only raw tables: base rows from ``base_root`` plus appended loads under ``root``.
 
-    ``rejected`` lists the responses of the appended loads that were kept out, with the reason.
+    ``rejected`` lists the responses of the appended loads that were kept out, with the reason; ``failures`` lists the
+    instruments for which a fetch brought no data.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_root: str | None = None):
@@ -93,6 +94,7 @@ class RawStore:
         self.root = root.rstrip("/")
         self.base_root = base_root
         self.rejected = LoadTable(spark, f"{self.root}/rejected_responses", schemas.REJECTED_RESPONSES)
+        self.failures = LoadTable(spark, f"{self.root}/ingest_failures", schemas.INGEST_FAILURES)
 
     def table(self, name: str) -> LoadTable:
         return LoadTable(self.spark, f"{self.root}/{name}", schemas.TABLES[name])
