@@ -364,8 +364,8 @@ def payload_outcomes(landed, master):
             o = "unresolved"
         elif group and group[1] is not None and group[1] != rid:
             o = "superseded"
-        elif group and group[0] == "retry" and r["attempt"] == 1:
-            o = "retry"
+        elif group and group[0] == "retry":
+            o = "retry" if r["attempt"] == 1 else "superseded"
         elif src not in ("yahoo", "stooq", "alphavantage"):
             o = "skipped"
         elif src == "stooq" and stooq_gate(r)[0] != "pass":
