@@ -18,8 +18,11 @@ from aurum.llm.common import map_batches, read_corpus, small, stored
 from aurum.llm.components import connected, forest
 
 MIN_COSINE = 0.93
-#: The space is cut into so many parts. A vector exceeds the threshold of about so many filters, and gets so many at least.
-PARTS, USUAL_FILTERS, LEAST_FILTERS = 4, 24, 12
+#: The space is cut into so many parts. A vector exceeds the threshold of about so many filters.
+PARTS, USUAL_FILTERS = 4, 24
+#: A vector gets at least so many filters for each codeword of a part. The more filters there are, the fewer of its best
+#: ones a vector shares with a near one, so a fixed number would lose more links the larger the table is.
+FILTERS_PER_CODEWORD = 4
 #: Vectors of one label that share a filter are compared in blocks of so many.
 BLOCK = 512
 
@@ -34,13 +37,14 @@ def codebook(dim: int, codewords: int) -> list[np.ndarray]:
 
 
 def decode(units: np.ndarray, books: list[np.ndarray]) -> list[np.ndarray]:
-    """The filters of each unit vector, sorted: those above the threshold, and at least ``LEAST_FILTERS``."""
+    """The filters of each unit vector, sorted: those above the threshold, and at least ``FILTERS_PER_CODEWORD`` for each codeword."""
     total, at = np.zeros((len(units), 1)), 0
     for book in books:
         part = units[:, at:at + book.shape[1]] @ book.T
         total = (total[:, :, None] + part[:, None, :]).reshape(len(units), -1)
         at += book.shape[1]
-    enough = np.partition(total, -min(LEAST_FILTERS, total.shape[1]), axis=1)[:, -min(LEAST_FILTERS, total.shape[1])]
+    least = min(FILTERS_PER_CODEWORD * len(books[0]), total.shape[1])
+    enough = np.partition(total, -least, axis=1)[:, -least]
     # Products of a unit vector with random directions are nearly normal, so the threshold follows from the number of filters.
     usual = NormalDist().inv_cdf(1 - min(0.5, USUAL_FILTERS / total.shape[1])) / np.sqrt(units.shape[1])
     bar = np.minimum(usual, enough)

@@ -83,6 +83,17 @@ def test_near_vectors(spark):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (sum(i in p for p in links), want[i], want[i] == i)
 
 
+@pytest.mark.parametrize("codewords", [6, 11, 19, 32])
+def test_near_vectors_share_a_filter_at_every_codebook_size(codewords):
+    r, n = np.random.default_rng(codewords), 200
+    one, two = np.linalg.qr(r.normal(size=(n, 64, 2)))[0].transpose(2, 0, 1)
+    near = near_vectors.MIN_COSINE * one + np.sqrt(1 - near_vectors.MIN_COSINE ** 2) * two
+    books = near_vectors.codebook(64, codewords)
+    met = [not set(a.tolist()).isdisjoint(b.tolist()) for i in range(0, n, 10)
+           for a, b in zip(near_vectors.decode(one[i:i + 10], books), near_vectors.decode(near[i:i + 10], books))]
+    assert np.mean(met) >= 0.995
+
+
 def test_near_documents(docs, rows):
     sets = {}
     for i, text, *_ in rows:
