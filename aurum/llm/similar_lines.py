@@ -1,4 +1,4 @@
-"""Removal of lines that nearly equal an earlier line, with DataFrame functions only.
+"""Removal of lines that equal or nearly equal an earlier line, with DataFrame functions only.
 
 Lines within ``EDITS`` edits of each other share at least one of ``EDITS + 1`` segments, shifted by no more than the
 edits before it. Each line is filed under its own segments and under those substrings that could be a segment of an
@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aurum.llm.common import read_corpus, small, stored
+from aurum.llm.common import WORD, read_corpus, small, stored
 
 EDITS = 2
-#: Shorter lines always stay: two edits can turn them into something else.
+#: Shorter lines go only if they equal an earlier one: two edits can turn them into something else.
 MIN_CHARS = 20
 #: Lines under one key are compared in blocks of so many.
 BLOCK = 128
@@ -35,15 +35,15 @@ def segment_keys(line: Column) -> Column:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """A row per line that is long enough: its place in the corpus, its hashes h1 and h2, and the line."""
+    """A row per line: its place in the corpus, its hashes h1 and h2, and the line. Short blank lines only divide a text and are left out."""
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.split(F.col("text").cast("string"), "\n").alias("lines"))
-    lines = texts.select("doc_id", "text_key", F.posexplode("lines").alias("n", "line")).where(F.length("line") >= MIN_CHARS)
+    lines = texts.select("doc_id", "text_key", F.posexplode("lines").alias("n", "line")).where((F.length("line") >= MIN_CHARS) | F.col("line").rlike(WORD))
     return lines.withColumn("h1", F.xxhash64("line")).withColumn("h2", F.xxhash64(F.lit(1), "line"))
 
 
 def lines_with_earlier_relatives(lines: DataFrame) -> DataFrame:
-    """(h1, h2) of the different lines that are within ``EDITS`` edits of another line with an earlier first place."""
-    filed = lines.withColumn("key", F.explode(segment_keys(F.col("line"))))
+    """(h1, h2) of the different lines from ``MIN_CHARS`` on that are within ``EDITS`` edits of another one with an earlier first place."""
+    filed = lines.where(F.length("line") >= MIN_CHARS).withColumn("key", F.explode(segment_keys(F.col("line"))))
     shared = stored(filed.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low != high").select("key"), "line-keys")
     candidates = filed.join(small(shared), "key").groupBy("h1", "h2").agg(F.min(F.struct(*PLACE)).alias("place"), F.first("line").alias("line"), F.collect_set("key").alias("keys"))
     candidates = stored(candidates, "line-candidates").withColumn("key", F.explode("keys")).drop("keys")
@@ -59,8 +59,8 @@ def lines_with_earlier_relatives(lines: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame) -> DataFrame:
     """The lines to remove of each document: doc_id, text_key and their numbers from 0.
 
-    A line goes if an equal line, or one within ``EDITS`` edits, occurs earlier: in a document with a smaller doc_id
-    (null first), or before it in the same one.
+    A line goes if an equal line occurs earlier, or one within ``EDITS`` edits where both have ``MIN_CHARS`` characters:
+    in a document with a smaller doc_id (null first), or before it in the same one. Short blank lines stay.
     """
     lines = text_lines(docs)
     occurrences = lines.select(*PLACE, "h1", "h2")

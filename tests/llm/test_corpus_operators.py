@@ -145,14 +145,19 @@ def test_similar_lines(spark):
     for i, text in enumerate(texts):
         kept = []
         for line in text.split("\n"):
-            if len(line) < similar_lines.MIN_CHARS or all(edits(line, other) > similar_lines.EDITS for other in before):
+            if line not in before and all(min(len(line), len(other)) < similar_lines.MIN_CHARS or edits(line, other) > similar_lines.EDITS for other in before):
                 kept.append(line)
-            if len(line) >= similar_lines.MIN_CHARS:
-                before.append(line)
+            before.append(line)
         assert found[i]["text"] == "\n".join(kept), i
     assert found[99]["text"] is None
 
 
+def test_short_lines_go_only_if_equal(spark):
+    rows = [(1, "Les.\n\nA line of more than twenty characters.\nYes"), (2, "Les.\n\nLes\nA line of more than twenty characters."), (3, "Yes\nLes.")]
+    found = by_id(similar_lines.without_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [(found[i]["text"], found[i]["_n_removed"]) for i in (1, 2, 3)] == [(rows[0][1], 0), ("\nLes", 2), ("", 2)]
+
+
 def test_passages_are_cut_where_they_recur(spark):
     shared = "One long sentence that both of these documents hold in full."
     rows = [(1, f"Start here. {shared} End."), (2, f"Other start. {shared.upper()} Other end."), (3, None), (4, "")]
