@@ -1,8 +1,9 @@
 """Removal of repeated passages by line and sentence digests.
 
-Each text is divided into lines and these into sentences. Units are compared without case and spacing. The first
-occurrence of a unit in the corpus, by doc_id and place, stays where it is; every later one is cut out, and its place
-in the original text is kept.
+Each text is divided into lines and these into sentences. Short sentences form units together with their neighbours,
+so they go with a passage that recurs, while a common short sentence alone stays. Units are compared without case and
+spacing. The first occurrence of a unit in the corpus, by doc_id and place, stays where it is; every later one is cut
+out, and its place in the original text is kept.
 """
 
 from __future__ import annotations
@@ -15,31 +16,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from aurum.llm.common import map_batches, read_corpus, stored
+from aurum.llm.common import map_batches, read_corpus, small, stored
 
 SENTENCE = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|$)")
-#: Shorter units repeat by chance and stay.
+#: Anything shorter repeats by chance and is no unit of its own.
 MIN_WORDS = 8
 
 
 def units(text: str) -> list[tuple[int, int, bytes]]:
-    """Start, end and digest of each unit that is long enough: whole lines, and sentences that are not whole lines."""
-    found, at = [], 0
+    """Start, end and digest of each unit: the shortest runs of sentences that are long enough.
+
+    A run starts or ends with every sentence, across lines too, so the runs within a line or a longer passage cover
+    all its sentences. A long sentence is a run by itself.
+    """
+    sentences, at = [], 0
     for line in text.split("\n"):
-        words = line.lower().split()
-        if len(words) >= MIN_WORDS:
-            found.append((at, at + len(line), xxhash.xxh128_digest(" ".join(words).encode("utf-8", "replace"))))
-            parts = [m.span() for m in SENTENCE.finditer(line) if m.end() > m.start()]
-            for a, b in parts if len(parts) > 1 else ():
-                words = line[a:b].lower().split()
-                if len(words) >= MIN_WORDS:
-                    found.append((at + a, at + b, xxhash.xxh128_digest(" ".join(words).encode("utf-8", "replace"))))
+        parts = [(at + m.start(), at + m.end(), words) for m in SENTENCE.finditer(line) if (words := m[0].lower().split())]
+        if parts:  # space at the end of a line belongs to its last sentence
+            parts[-1] = (parts[-1][0], at + len(line), parts[-1][2])
+        sentences += parts
         at += len(line) + 1
-    return found
+    runs = set()
+    for i in range(len(sentences)):
+        for step, stop in ((1, len(sentences)), (-1, -1)):
+            n = 0
+            for j in range(i, stop, step):
+                n += len(sentences[j][2])
+                if n >= MIN_WORDS:
+                    runs.add((min(i, j), max(i, j)))
+                    break
+    found = [(sentences[i][0], sentences[j][1], [w for s in sentences[i:j + 1] for w in s[2]]) for i, j in sorted(runs)]
+    return [(a, b, xxhash.xxh128_digest(" ".join(words).encode("utf-8", "replace"))) for a, b, words in found]
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """doc_id, text_key and text. The key tells different texts with one doc_id apart, and is 0 where there is only one."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    key = F.xxhash64("text")
+    several = texts.groupBy("doc_id").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low != high")
+    several = small(stored(several.select(F.col("doc_id").alias("_id"), F.lit(True).alias("several")), "shared-ids"))
+    return texts.join(several, F.expr("doc_id <=> _id"), "left").select("doc_id", F.when(F.col("several"), key).otherwise(0).alias("text_key"), "text")
 
 
-def text_units(docs: DataFrame) -> DataFrame:
-    """A row per unit: doc_id, text_key (tells different texts with one doc_id apart), start, stop and the digest."""
+def text_units(texts: DataFrame) -> DataFrame:
+    """A row per unit of ``texts`` (doc_id, text_key, text): doc_id, text_key, start, stop and the digest."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, starts, stops, one, two = [], [], [], [], []
@@ -54,8 +74,7 @@ def text_units(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(starts, pa.int32()), pa.array(stops, pa.int32()),
                                            pa.array(one, pa.int64()), pa.array(two, pa.int64())], ["doc_id", "text_key", "start", "stop", "d1", "d2"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), F.col("text").cast("string")), run,
-                       "doc_id long, text_key long, start int, stop int, d1 long, d2 long")
+    return map_batches(texts, run, "doc_id long, text_key long, start int, stop int, d1 long, d2 long")
 
 
 @F.arrow_udf(StringType())
@@ -79,17 +98,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     where they touch) and kept_text. Earlier means a smaller doc_id, null first, or an earlier place in the text. Rows
     repeated whole count as one document and get equal results. Null texts stay null. An empty table gives an empty result.
     """
-    found = stored(text_units(docs), "passage-units")
-    place = F.struct("doc_id", "start", "text_key")
-    first = found.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
-    later = found.join(first, ["d1", "d2"]).where(place != F.col("first")).select("doc_id", "text_key", F.struct("start", "stop").alias("span"))
+    texts = keyed_texts(docs)
+    found = stored(text_units(texts), "passage-units")
+    place = F.struct("doc_id", "start", "text_key", "stop")
+    first = found.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # Runs can overlap an equal one that starts before them; cutting those would damage the first occurrence.
+    overlaps = F.expr("doc_id <=> first.doc_id and text_key = first.text_key and start < first.stop")
+    later = found.join(first, ["d1", "d2"]).where(~overlaps).select("doc_id", "text_key", F.struct("start", "stop").alias("span"))
     joined = F.expr("""aggregate(array_sort(collect_set(span)), cast(array() as array<struct<start:int, stop:int>>), (a, s) ->
         case when size(a) > 0 and s.start <= element_at(a, -1).stop
              then concat(slice(a, 1, size(a) - 1), array(struct(element_at(a, -1).start as start, greatest(element_at(a, -1).stop, s.stop) as stop)))
              else concat(a, array(s)) end)""")
     cuts = later.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(joined.alias("removed"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    both = texts.join(cuts, F.expr("doc_id <=> _id and xxhash64(text) = _key"), "left")
+    both = texts.join(cuts, F.expr("doc_id <=> _id and text_key = _key"), "left")
     n_removed = F.expr("coalesce(aggregate(removed, 0L, (n, s) -> n + s.stop - s.start), 0L)")
     return both.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), n_removed.alias("n_removed"),
                        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_spans"), "removed",
@@ -97,5 +118,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines and sentences that occur earlier in the corpus."""
+    """Every document without the lines, sentences and runs of short sentences that occur earlier in the corpus."""
     return remove_repeated_passages(read_corpus(spark, root, "documents"))

@@ -167,6 +167,13 @@ def test_passages_are_cut_where_they_recur(spark):
     assert rows[1][1][cut["start"]:cut["stop"]].strip() == shared.upper()
 
 
+def test_short_sentences_go_with_their_passage(spark):
+    passage = "Not so. The first long sentence of this passage has more than eight words. He nodded.\nYes.\nThen the second long sentence of the passage follows here. The end."
+    rows = [(1, f"Some words come first. {passage} Last words."), (2, f"Others start. {passage} Others end."), (3, "Yes.\nHe nodded. Bye."), (4, "Go on now. " * 9)]
+    found = by_id(passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["kept_text"] for i in (1, 2, 3, 4)] == [rows[0][1], "Others start. Others end.", rows[2][1], "Go on now. Go on now. Go on now."]
+
+
 def test_mix_meets_every_target(docs, rows):
     found = mixing.mix_sizes(docs).collect()
     total = sum(r["size"] for r in found)
