@@ -50,8 +50,10 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     rows = rows.withColumn("range", F.shiftright("key", 64 - KEY_RANGE_BITS))
     ranges = stored(rows.groupBy("source", "range").agg(F.sum("size").alias("words")), "mix-ranges")
     targets = stored(source_targets(ranges.groupBy("source").agg(F.sum("words").alias("source_size"))), "mix-targets")
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
-    targets = targets.withColumn("passes", whole).withColumn("budget", F.round("target").cast("long") - F.col("passes") * F.col("source_size"))
+    # Whole passes follow from the rounded target: a budget rounded up to the full source is a pass, not a cut.
+    targets = targets.withColumn("budget", F.round("target").cast("long"))
+    whole = F.when(F.col("source_size") > 0, F.expr("budget div source_size")).otherwise(0).cast("long")
+    targets = targets.withColumn("passes", whole).withColumn("budget", F.col("budget") - F.col("passes") * F.col("source_size"))
     t, r = small(targets.withColumnRenamed("source", "_source")), F.expr("source <=> _source")
     ends = (ranges.withColumn("until", F.expr("sum(words) over (partition by source order by range)")).join(t, r)
             .where("until - words <= budget and budget < until").select("source", "range", (F.col("budget") - F.col("until") + F.col("words")).alias("left")))

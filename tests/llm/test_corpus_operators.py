@@ -200,6 +200,13 @@ def test_mix_meets_every_target(docs, rows):
     assert sum(len((r["text"] or "").encode().split()) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_mix_takes_a_source_whole_if_its_target_rounds_to_that(spark):
+    rows = [(i, "word " * n, source) for i, (source, n) in enumerate([("a", 12), ("a", 8), ("b", 15), ("b", 5), ("c", 26)])]
+    found = by_id(mixing.mix_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert found[2]["target"] == pytest.approx(59 / 3)
+    assert [found[i]["taken"] for i in (2, 3)] == [15, 5]
+
+
 def test_packing_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
