@@ -73,16 +73,17 @@ def plain_number(field: Column) -> Column:
     return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
-def number_or_null(field: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """A numeric text field as DOUBLE, with missing-value tokens as NULL."""
-    return F.when(is_null_token(field, tokens), F.lit(None).cast("double")).otherwise(plain_number(field))
+def number_or_nan(field: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """A text field as DOUBLE: NULL for missing-value tokens, NaN for any other text that is not a number.
+
+    Reading the field and judging it are two steps, so that the pattern of a number runs once.
+    """
+    return F.when(~is_null_token(field, tokens), F.coalesce(plain_number(field), F.lit(float("nan"))))
 
 
-def bad_number(field: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """True when a present field is neither a missing token nor a finite number."""
-    parsed = plain_number(field)
-    return (~is_null_token(field, tokens)) & (parsed.isNull() | F.isnan(parsed)
-                                              | (F.abs(parsed) == F.lit(float("inf"))))
+def not_finite(number: Column) -> Column:
+    """True for NaN and infinite numbers, false for NULL."""
+    return F.coalesce(F.isnan(number) | (F.abs(number) == F.lit(float("inf"))), F.lit(False))
 
 
 def round_half_even_long(c: Column) -> Column:

@@ -67,6 +67,20 @@ def golden_prices(ranked: DataFrame) -> DataFrame:
     return best.select(*PRICE_KEY, *PRICE_VALUES, F.col("src").alias("source_primary"))
 
 
+def winners(ranked: DataFrame) -> DataFrame:
+    """The key and ``won``: the best raw row with what it won by, so that winners of different loads can be compared.
+
+    The greatest ``won`` is the row that :func:`golden_order` puts first.
+    """
+    won = F.struct((-F.col("pri")).alias("neg_pri"), *RECENCY_ORDER, F.col("src").alias("source_primary"))
+    return ranked.groupBy(*PRICE_KEY).agg(F.max(won).alias("won"))
+
+
+def winning_prices(stored: DataFrame) -> DataFrame:
+    """The golden prices that :func:`winners` stand for."""
+    return stored.select(*PRICE_KEY, *[f"won.{c}" for c in (*PRICE_VALUES, "source_primary")])
+
+
 def compact_vendor_rows(aligned: DataFrame) -> DataFrame:
     """One row per (src, instrument_id, trade_date): the newest load, then greatest values.
 

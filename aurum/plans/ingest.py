@@ -2,46 +2,83 @@
 
 Every feed follows the same plan: reduce copies of a fetch to the one that
 stands for it (metadata only), resolve its vendor symbol to instrument ids
-(metadata only), attach the bodies of the surviving responses, parse each
-body inside its row, then explode accepted rows once per instrument id.
-Rejected responses never yield rows; they are listed by
-:func:`rejected_payloads`.
+(metadata only), attach the bodies of the standing responses and parse each
+body once, inside its row.  The parsed responses are stored; raw rows, retry
+choices and reports all come from them.  Rejected responses never yield rows;
+they are listed by :func:`rejected_payloads`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from aurum import schemas
 from aurum.functions.columns import load_date
 from aurum.operators import instruments as inst
 from aurum.sources import alphavantage as av
 from aurum.sources import stooq, yahoo
-from aurum.session import checkpoint_dir
-from aurum.sources.landed import FETCH_KEY, accepted_items, bodies_for, metadata, with_representative
-from aurum.sources.tables import read_table
+from aurum.sources.landed import FETCH_KEY, accepted_items, bodies_for, join_small, metadata, with_representative
+from aurum.sources.tables import read_table, stored
 
 YAHOO_WINDOW_DAYS = 365 * 2 + 10
 
-RAW_YF_PRICES_COLUMNS = ("source", "instrument_id", "vendor_symbol", "trade_date", "open", "high", "low",
-                         "close", "adj_close", "volume", "currency", "load_id")
-RAW_STOOQ_COLUMNS = ("source", "instrument_id", "vendor_symbol", "trade_date", "open", "high", "low",
-                     "close", "volume", "load_id")
-RAW_AV_COLUMNS = ("source", "instrument_id", "vendor_symbol", "trade_date", "open", "high", "low", "close",
-                  "adj_close", "volume", "dividend", "split_coeff", "load_id")
-RAW_ACTIONS_COLUMNS = ("source", "instrument_id", "vendor_symbol", "action_date", "dividend",
-                       "split_coeff", "load_id")
+# --------------------------------------------------------------- parsed responses
+# What a parsed response says besides its rows; each feed fills the columns that its parser knows.
+FACTS = {"stooq_gate": "string", "has_data": "boolean", "has_columns": "boolean", "triage": "string", "has_series": "boolean",
+         "reject_reason": "string", "note": "string"}
+FACT_COLUMNS = ("response_id", "load_id", "source", "feed", "vendor_symbol", "attempt", "status_code", *FACTS)
 
+#: The responses of each feed: the vendor and, where a vendor has several, its own name of the feed.
+FEED_OF = {"yahoo_prices": ("yahoo", "prices"), "stooq": ("stooq", "daily_csv"), "alphavantage": ("alphavantage", None),
+           "yahoo_actions": ("yahoo", "actions")}
 
-# ----------------------------------------------------------------- building blocks
-def feed_meta(landed: DataFrame, source: str, feed: str | None = None) -> DataFrame:
-    """Metadata of one feed's responses, each marked with its fetch's standing copy."""
-    cond = F.col("source") == source
-    if feed is not None:
-        cond = cond & (F.col("feed") == feed)
-    return with_representative(metadata(landed).where(cond))
+
+def is_feed(name: str) -> Column:
+    source, feed = FEED_OF[name]
+    return F.col("source") == source if feed is None else (F.col("source") == source) & (F.col("feed") == feed)
+
+
+def _parse(name: str, df: DataFrame) -> DataFrame:
+    """``df`` with items and the facts of feed ``name``."""
+    if name == "stooq":
+        df = stooq.gate(df).withColumnRenamed("reason", "note")
+        return stooq.parse(df).withColumn("has_data", F.size("_data") > 0).withColumnRenamed("outcome", "stooq_gate")
+    if name == "alphavantage":
+        return av.series_rows(av.triage(df)).withColumn("note", av.message())
+    parsed = yahoo.conform(df) if name == "yahoo_prices" else yahoo.parse_actions(df)
+    return parsed.withColumn("has_data", F.size("_data") > 0)
+
+
+def parsed_responses(landed: DataFrame, name: str) -> DataFrame:
+    """The standing responses of one feed with ``items`` and facts in place of their bodies.
+
+    Stored, so that each body is parsed once whatever is read from it.  Parsed responses are returned as they are.
+    """
+    if "items" in landed.columns:
+        return landed
+    mine = landed.where(is_feed(name))
+    standing = with_representative(metadata(mine)).where("is_rep").select("response_id")
+    parsed = _parse(name, bodies_for(mine, standing))
+    facts = [F.col(c) if c in parsed.columns else F.lit(None).cast(t).alias(c) for c, t in FACTS.items()]
+    return stored(parsed.select(*FACT_COLUMNS[:-len(FACTS)], *facts, "items"), f"parsed-{name}")
 
 
+def facts_of(parsed: Sequence[DataFrame]) -> DataFrame:
+    """One row per parsed response of the given feeds, without its items."""
+    return reduce(DataFrame.unionByName, [p.select(*FACT_COLUMNS) for p in parsed])
+
+
+def response_facts(landed: DataFrame) -> DataFrame:
+    """What every standing response of the four feeds is."""
+    return facts_of([parsed_responses(landed, name) for name in FEED_OF])
+
+
+# ----------------------------------------------------------------- building blocks
 def resolved_ids(meta: DataFrame, master: DataFrame) -> DataFrame:
     """(response_id, instrument_ids) for responses whose symbol the master maps."""
     pairs = inst.resolve(meta.select("response_id", "source", "vendor_symbol"), inst.symbol_map(master))
@@ -55,132 +92,55 @@ def resolve_pairs(landed: DataFrame, master: DataFrame) -> DataFrame:
     return pairs.select("response_id", "instrument_id").distinct()
 
 
-def _standing(meta: DataFrame, extra=None) -> DataFrame:
-    cond = F.col("is_rep")
-    if extra is not None:
-        cond = cond & extra
-    return meta.where(cond)
-
-
-def _emit(parsed: DataFrame, columns, row_cols, source: str, extra=None, accept=None) -> DataFrame:
-    """Explode accepted items once per resolved instrument id into raw-table rows."""
-    ok = F.col("reject_reason").isNull()
-    if accept is not None:
-        ok = ok & accept
-    per_id = parsed.withColumn("instrument_id", F.explode("instrument_ids"))
-    exploded = accepted_items(per_id, ["load_id", "vendor_symbol", "instrument_id"], ok)
-    out = exploded.select(F.lit(source).alias("source"), "instrument_id", "vendor_symbol",
-                          *[F.col(f"r.{c}").alias(c) for c in row_cols], "load_id")
-    if extra is not None:
-        out = out.where(extra)
-    cols = []
-    for c in columns:
-        cols.append(F.col(c) if c in out.columns else F.lit(None).cast("string").alias(c))
-    return out.select(*cols)
+def _emit(parsed: DataFrame, master: DataFrame, schema: StructType, accept: Column | None = None) -> DataFrame:
+    """The accepted rows of parsed responses in the shape of a raw table, once for each instrument id of their symbol."""
+    ok = F.col("reject_reason").isNull() if accept is None else F.col("reject_reason").isNull() & accept
+    decided = join_small(parsed, resolved_ids(parsed, master), "response_id", bound=parsed)
+    rows = accepted_items(decided, ["source", "load_id", "vendor_symbol", "instrument_ids"], ok)
+    rows = rows.select("source", "load_id", "vendor_symbol", F.explode("instrument_ids").alias("instrument_id"), "r.*")
+    return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
 # --------------------------------------------------------------------- per feed
+# Each takes landed responses, or those of its feed as :func:`parsed_responses` gives them.
 def yahoo_prices_rows(landed: DataFrame, master: DataFrame, window_days: int = YAHOO_WINDOW_DAYS) -> DataFrame:
     """raw_yf_prices rows from landed Yahoo price frames."""
-    meta = feed_meta(landed, "yahoo", "prices")
-    standing = _standing(meta, F.col("status_code") == 200).select("response_id")
-    decided = standing.join(resolved_ids(meta, master), "response_id")
-    parsed = yahoo.conform(bodies_for(landed, decided))
-    d = load_date(F.col("load_id"))
-    in_window = (F.col("trade_date") >= F.date_sub(d, window_days)) & (F.col("trade_date") < d)
-    return _emit(parsed, RAW_YF_PRICES_COLUMNS,
-                 ("trade_date", "open", "high", "low", "close", "adj_close", "volume"), "yahoo", in_window)
+    rows = _emit(parsed_responses(landed, "yahoo_prices"), master, schemas.RAW_YF_PRICES, F.col("status_code") == 200)
+    return in_window(rows, window_days)
 
 
-def stooq_rows(landed: DataFrame, master: DataFrame) -> DataFrame:
-    """raw_stooq_prices rows from landed Stooq CSV responses."""
-    meta = feed_meta(landed, "stooq", "daily_csv")
-    decided = _standing(meta).select("response_id").join(resolved_ids(meta, master), "response_id")
-    parsed = stooq.parse(stooq.gate(bodies_for(landed, decided)))
-    return _emit(parsed, RAW_STOOQ_COLUMNS, stooq.PRICE_OUT, "stooq", accept=F.col("outcome") == "pass")
-
-
-def av_triaged(landed: DataFrame) -> DataFrame:
-    """Triage of every standing Alpha Vantage fetch (metadata only in the output)."""
-    meta = feed_meta(landed, "alphavantage")
-    standing = _standing(meta).select("response_id", "load_id", "vendor_symbol", "attempt")
-    t = av.triage(bodies_for(landed, standing))
-    return t.select("response_id", "load_id", "vendor_symbol", "attempt", "triage", "has_series")
+def in_window(rows: DataFrame, window_days: int = YAHOO_WINDOW_DAYS) -> DataFrame:
+    """The rows that a price request made on the day of their load asks for."""
+    day = load_date(F.col("load_id"))
+    return rows.where((F.col("trade_date") >= F.date_sub(day, window_days)) & (F.col("trade_date") < day))
 
 
-def av_selection(landed: DataFrame) -> DataFrame:
-    return av.retry_selection(av_triaged(landed))
+def stooq_rows(landed: DataFrame, master: DataFrame) -> DataFrame:
+    """raw_stooq_prices rows from landed Stooq CSV responses."""
+    return _emit(parsed_responses(landed, "stooq"), master, schemas.RAW_STOOQ_PRICES, F.col("stooq_gate") == "pass")
 
 
-def av_used_series(landed: DataFrame) -> DataFrame:
-    """Parsed series of each effective ('used') Alpha Vantage response."""
-    used = av_selection(landed).where(F.col("outcome") == "used").select("response_id")
-    return av.series_rows(bodies_for(landed, used))
+def av_used(parsed: DataFrame) -> DataFrame:
+    """The effective ('used') ones among parsed Alpha Vantage responses."""
+    used = av.retry_selection(parsed).where("outcome = 'used'").select("response_id")
+    return join_small(parsed, used, "response_id", "left_semi", bound=parsed)
 
 
 def av_rows(landed: DataFrame, master: DataFrame) -> DataFrame:
     """raw_av_adjusted rows from the effective Alpha Vantage responses."""
-    meta = feed_meta(landed, "alphavantage")
-    used = (av_selection(landed).where(F.col("outcome") == "used").select("response_id")
-            .join(resolved_ids(meta, master), "response_id"))
-    parsed = av.series_rows(bodies_for(landed, used))
-    return _emit(parsed, RAW_AV_COLUMNS, av.SERIES_COLUMNS, "alphavantage")
+    return _emit(av_used(parsed_responses(landed, "alphavantage")), master, schemas.RAW_AV_ADJUSTED)
 
 
 def yahoo_actions_rows(landed: DataFrame, master: DataFrame) -> DataFrame:
     """raw_yf_actions rows from landed Yahoo action frames."""
-    meta = feed_meta(landed, "yahoo", "actions")
-    standing = _standing(meta, F.col("status_code") == 200).select("response_id")
-    decided = standing.join(resolved_ids(meta, master), "response_id")
-    parsed = yahoo.parse_actions(bodies_for(landed, decided))
-    return _emit(parsed, RAW_ACTIONS_COLUMNS, ("action_date", "dividend", "split_coeff"), "yahoo",
-                 accept=F.col("has_columns"))
+    return _emit(parsed_responses(landed, "yahoo_actions"), master, schemas.RAW_YF_ACTIONS, (F.col("status_code") == 200) & F.col("has_columns"))
 
 
-# --------------------------------------------------------- per-response facts
-FACT_COLUMNS = ("response_id", "load_id", "source", "feed", "vendor_symbol", "attempt", "status_code",
-                "stooq_gate", "has_data", "has_columns", "triage", "has_series", "reject_reason", "note")
-
-
-def response_facts(landed: DataFrame) -> DataFrame:
-    """What every standing response is, from one pass over its body.
-
-    One row per fetch's standing copy: the Stooq gate, whether a frame has
-    data lines and the action columns, the Alpha Vantage triage, and the
-    reason the response's own parser rejects it (for Alpha Vantage, the reason
-    it would be rejected if chosen).  Each body is split or JSON-parsed once
-    and every parser only works on its own feed's rows.  The result holds no
-    bodies and is checkpointed, so the reports built on it never re-parse.
-    """
-    meta = with_representative(metadata(landed))
-    standing = meta.where(F.col("is_rep")).select("response_id")
-    df = bodies_for(landed, standing)
-    src, feed, ok = F.col("source"), F.col("feed"), F.coalesce(F.col("status_code") == 200, F.lit(False))
-    is_stooq = (src == "stooq") & (feed == "daily_csv")
-    is_prices = (src == "yahoo") & (feed == "prices")
-    is_actions = (src == "yahoo") & (feed == "actions")
-    is_av = src == "alphavantage"
-
-    df = stooq.gate(df)
-    df = df.withColumn("note", F.when(is_stooq, F.col("reason")).when(is_av, av.message(F.col("body"))))
-    df = (df.withColumn("outcome", F.when(is_stooq, F.col("outcome")).otherwise(F.lit("skip")))
-          .withColumn("has_data", F.size(F.col("_data")) > 0))
-    df = stooq.parse(df).withColumnRenamed("reject_reason", "_stooq_reject").drop("items", "reason")
-    df = yahoo.conform(df, where=is_prices & ok).withColumnRenamed("reject_reason", "_prices_reject").drop("items")
-    df = yahoo.parse_actions(df, where=is_actions & ok).withColumnRenamed("reject_reason", "_actions_reject")
-    df = df.drop("items")
-    df = av.triage(df, where=is_av)
-    df = av.series_rows(df, where=is_av).withColumnRenamed("reject_reason", "_av_reject").drop("items")
-    reject = (F.when(is_stooq & (F.col("outcome") == "pass"), F.col("_stooq_reject"))
-              .when(is_prices & ok, F.col("_prices_reject"))
-              .when(is_actions & ok & F.col("has_columns"), F.col("_actions_reject"))
-              .when(is_av, F.col("_av_reject")))
-    facts = df.select("response_id", "load_id", "source", "feed", "vendor_symbol", "attempt", "status_code",
-                      F.when(is_stooq, F.col("outcome")).alias("stooq_gate"), "has_data",
-                      F.when(is_actions, F.col("has_columns")).alias("has_columns"),
-                      "triage", "has_series", reject.alias("reject_reason"), "note")
-    checkpoint_dir(facts.sparkSession)
-    return facts.checkpoint(eager=True)
+# --------------------------------------------------------------------- reports
+def _judged() -> Column:
+    """Whether a response got as far as its values: others are skipped, not rejected."""
+    return (F.when(F.col("source") == "yahoo", F.col("status_code") == 200)
+            .when(F.col("source") == "stooq", F.col("stooq_gate") == "pass").otherwise(F.lit(True)))
 
 
 def rejections_from(meta: DataFrame, facts: DataFrame) -> DataFrame:
@@ -189,7 +149,7 @@ def rejections_from(meta: DataFrame, facts: DataFrame) -> DataFrame:
     used = (av.retry_selection(av_facts).where(F.col("outcome") == "used")
             .select("response_id", F.lit(True).alias("_used")))
     standing = (facts.join(used, "response_id", "left")
-                .where(F.col("reject_reason").isNotNull()
+                .where(F.col("reject_reason").isNotNull() & _judged()
                        & ((F.col("source") != "alphavantage") | F.col("_used").isNotNull()))
                 .select(F.col("response_id").alias("rep_id"), F.col("reject_reason").alias("reason")))
     return meta.select("response_id", "rep_id").join(standing, "rep_id").select("response_id", "reason")
@@ -241,13 +201,15 @@ def av_response_triage(spark: SparkSession, root: str) -> DataFrame:
 def av_retry_selection(spark: SparkSession, root: str) -> DataFrame:
     """Effective Alpha Vantage response per load and symbol."""
     landed, _ = _inputs(spark, root)
-    return av_selection(landed)
+    mine = landed.where(is_feed("alphavantage"))
+    standing = with_representative(metadata(mine)).where("is_rep").select("response_id")
+    return av.retry_selection(av.triage(bodies_for(mine, standing)))
 
 
 def av_series_rows(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of each effective Alpha Vantage series, before symbol resolution."""
     landed, _ = _inputs(spark, root)
-    parsed = av_used_series(landed)
+    parsed = av_used(parsed_responses(landed, "alphavantage"))
     return (accepted_items(parsed, ["response_id", "load_id", "vendor_symbol"], F.col("reject_reason").isNull())
             .select("response_id", "load_id", "vendor_symbol",
                     *[F.col(f"r.{c}").alias(c) for c in av.SERIES_COLUMNS]))
@@ -274,26 +236,6 @@ def rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
     return rejected_responses(landed)
 
 
-def ingest_yahoo_prices(spark: SparkSession, root: str) -> DataFrame:
-    """raw_yf_prices rows from the landed Yahoo price responses."""
-    return yahoo_prices_rows(*_inputs(spark, root))
-
-
-def ingest_stooq_csv(spark: SparkSession, root: str) -> DataFrame:
-    """raw_stooq_prices rows from the landed Stooq responses."""
-    return stooq_rows(*_inputs(spark, root))
-
-
-def ingest_av_json(spark: SparkSession, root: str) -> DataFrame:
-    """raw_av_adjusted rows from the landed Alpha Vantage responses."""
-    return av_rows(*_inputs(spark, root))
-
-
-def ingest_yahoo_actions(spark: SparkSession, root: str) -> DataFrame:
-    """raw_yf_actions rows from the landed Yahoo action responses."""
-    return yahoo_actions_rows(*_inputs(spark, root))
-
-
 def payload_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """The fate of every landed response, first matching rule wins."""
     landed, master = _inputs(spark, root)

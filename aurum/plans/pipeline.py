@@ -12,8 +12,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum import DEFAULT_PRIORITY
@@ -22,7 +23,7 @@ from aurum.operators import merge
 from aurum.operators import quality as q
 from aurum.operators import survivorship as sv
 from aurum.plans.core import instrument_dimension, key_violations_of
-from aurum.plans.ingest import INGEST_FEEDS, failed_fetches, rejected_responses, response_facts
+from aurum.plans.ingest import FEED_OF, INGEST_FEEDS, facts_of, failed_fetches, is_feed, parsed_responses, rejected_responses
 from aurum.schemas import ACTION_KEY, DIM_KEY, RAW_TABLES
 from aurum.session import new_run_dir
 from aurum.sources.tables import read_table
@@ -42,31 +43,38 @@ def ingest_landed(store: RawStore, landed: DataFrame, master: DataFrame,
                   feeds: Sequence[str] | None = None) -> list[tuple[str, str, int]]:
     """Append every feed's rows to its raw table; a failing feed is logged and does not stop the others.
 
-    Returns ``(feed, status, rows)`` per feed: 'inserted', 'no data' or 'failed'.  When all feeds run, the rejected
-    responses are written to ``store.rejected`` and the instruments left without data to ``store.failures``; a feed that
-    failed as a whole is listed there once per load, with its error.
+    Returns ``(feed, status, rows)`` per feed: 'inserted', 'no data' or 'failed'.  Rejected responses are written to
+    ``store.rejected`` and the instruments left without data, open retries among them, to ``store.failures``; a feed
+    that failed as a whole is listed there once per load, with its error.  With ``feeds``, only these are ingested, and
+    the other feeds' reports stay.
     """
-    report, errors = [], []
-    loads = landed.select("load_id")
-    for feed, table, rows_of in INGEST_FEEDS:
-        if feeds is not None and feed not in feeds:
-            continue
+    report, parsed, errors = [], [], []
+    loads = landed.select("load_id").distinct()
+    ran = [feed for feed in INGEST_FEEDS if feeds is None or feed[0] in feeds]
+    for feed, table, rows_of in ran:
         try:
-            n = store.append(table, rows_of(landed, master), loads)
+            responses = parsed_responses(landed, feed)
+            n = store.append(table, rows_of(responses, master), loads)
+            parsed.append(responses)
             report.append((feed, "inserted" if n > 0 else "no data", n))
         except Exception as failure:
             LOG.exception("feed %s failed", feed)
             report.append((feed, "failed", 0))
             errors.append((feed, str(failure)[:1000]))
-    if feeds is None:
-        facts = response_facts(landed)
-        store.rejected.replace(rejected_responses(landed, facts), loads)
-        failures = failed_fetches(landed, master, facts)
-        for feed, error in errors:
-            failures = failures.unionByName(loads.distinct().select(
-                "load_id", F.lit(feed).alias("feed"), F.lit("failed").alias("cause"), F.lit(error).alias("detail")),
-                allowMissingColumns=True)
-        store.failures.replace(failures, loads)
+    mine = reduce(Column.__or__, [is_feed(feed) for feed, _, _ in ran])
+    read = reduce(Column.__or__, [is_feed(feed) for feed, _, _ in ran if feed not in dict(errors)], F.lit(False))
+    rejected, failures = store.rejected.read().where(~mine), store.failures.read().where(~mine)
+    if parsed:
+        facts, responses = facts_of(parsed), landed.where(read)
+        rejected = rejected.unionByName(rejected_responses(responses, facts))
+        failures = failures.unionByName(failed_fetches(responses, master, facts))
+    for feed, error in errors:
+        source, name = FEED_OF[feed]
+        failures = failures.unionByName(loads.select(
+            "load_id", F.lit(source).alias("source"), F.lit(name or feed).alias("feed"), F.lit("failed").alias("cause"),
+            F.lit(error).alias("detail")), allowMissingColumns=True)
+    for table, rows in ((store.rejected, rejected), (store.failures, failures)):
+        table.replace(rows.join(loads, "load_id", "left_semi"), loads)
     return report
 
 
@@ -82,6 +90,33 @@ def ingest_all_feeds(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(report, "feed STRING, status STRING, rows BIGINT")
 
 
+def _ingest_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """The rows that one feed has appended to its raw table; its reports lie in the same store."""
+    store = _store(spark, root, f"ingest-{feed}")
+    ingest_landed(store, read_table(spark, root, "landed_responses"), read_table(spark, root, "instrument_master"), [feed])
+    return store.appended({name: table for name, table, _ in INGEST_FEEDS}[feed])
+
+
+def ingest_yahoo_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landed Yahoo prices to raw_yf_prices; the appended rows."""
+    return _ingest_feed(spark, root, "yahoo_prices")
+
+
+def ingest_stooq_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landed Stooq prices to raw_stooq_prices; the appended rows."""
+    return _ingest_feed(spark, root, "stooq")
+
+
+def ingest_av_json(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landed Alpha Vantage prices to raw_av_adjusted; the appended rows."""
+    return _ingest_feed(spark, root, "alphavantage")
+
+
+def ingest_yahoo_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landed Yahoo dividends and splits to raw_yf_actions; the appended rows."""
+    return _ingest_feed(spark, root, "yahoo_actions")
+
+
 def ingest_failures(spark: SparkSession, root: str) -> DataFrame:
     """The instruments for which an ingest got no data from a vendor, and why, to mend or request them again."""
     store = _store(spark, root, "ingest-failures")

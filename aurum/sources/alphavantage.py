@@ -7,6 +7,8 @@ second; there is no third try.  The effective response's series becomes one
 typed row per date key, the last occurrence winning for a repeated key.
 Absent fields take defaults; a JSON null, a non-numeric value or an invalid
 date key rejects the whole response.
+
+Each body is parsed once, into a VARIANT; triage, messages and rows all read that.
 """
 
 from __future__ import annotations
@@ -14,12 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aurum.functions.columns import plain_number, strict_date
+from aurum.functions.columns import not_finite, plain_number, strict_date
 
 DAILY = "Time Series (Daily)"
 DIGITAL = "Time Series (Digital Currency Daily)"
-# Series read with raw day objects, so a malformed day is caught per entry.
-RAW_SERIES_SCHEMA = f"struct<`{DAILY}`: map<string,string>, `{DIGITAL}`: map<string,string>>"
+MESSAGES = ("Error Message", "Note", "Information")
 
 # Output column, JSON field name, and the value used when the field is absent.
 FIELDS = (
@@ -37,55 +38,44 @@ FIELDS = (
 SERIES_COLUMNS = ("trade_date",) + tuple(out for out, _, _ in FIELDS)
 
 
-def _with_raw(df: DataFrame, where=None) -> DataFrame:
-    """Add ``_av_raw``, the body parsed once with raw day objects (kept if present)."""
-    if "_av_raw" in df.columns:
-        return df
-    raw = F.from_json(F.col("body"), RAW_SERIES_SCHEMA)
-    return df.withColumn("_av_raw", raw if where is None else F.when(where, raw))
+def with_fields(responses: DataFrame) -> DataFrame:
+    """Add ``_fields``, the top-level fields of each body; NULL if it is not a JSON object."""
+    if "_fields" in responses.columns:
+        return responses
+    # For the whole session: the last of repeated keys counts, where Spark would otherwise refuse the body.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses.withColumn("_fields", _entries(F.try_parse_json("body"), "variant"))
 
 
-def _object_size(body, key: str):
-    """Number of keys of the top-level object ``key`` (0 when absent or not an object).
+def _entries(value: Column, of: str) -> Column:
+    """The fields of a JSON object as a map, NULL for any other value; a field that is not ``of`` the type is NULL."""
+    return F.try_variant_get(value, "$", f"map<string,{of}>")
 
-    Only that object's text is extracted and its keys listed; no map of its
-    entries is built, which keeps triage far cheaper than a full parse.
-    """
-    part = F.get_json_object(body, f"$['{key}']")
-    return F.coalesce(F.size(F.json_object_keys(part)), F.lit(0))
 
+def _field(name: str) -> Column:
+    return F.try_element_at("_fields", F.lit(name))
 
-def message(body: Column) -> Column:
-    """The text sent in place of a series, NULL if there is none."""
-    return F.coalesce(*[F.get_json_object(body, f"$['{key}']") for key in ("Error Message", "Note", "Information")])
 
+def _filled(name: str) -> Column:
+    return F.coalesce(F.size(_entries(_field(name), "variant")) > 0, F.lit(False))
 
-def triage(responses: DataFrame, where=None) -> DataFrame:
-    """Add ``triage`` and ``has_series`` (a non-empty daily or digital-currency series).
 
-    With ``where``, rows not meeting it get NULL for both.
-    """
-    keys = F.json_object_keys(F.col("body"))
-    if where is not None:
-        keys = F.when(where, keys)
-    non_empty = (_object_size(F.col("body"), DAILY) > 0) | (_object_size(F.col("body"), DIGITAL) > 0)
-    df = (responses.withColumn("_keys", keys)
-          .withColumn("has_series", F.col("_keys").isNotNull() & non_empty))
-
-    def has(k):
-        return F.array_contains(F.col("_keys"), F.lit(k))
-
-    t = (F.when(F.col("_keys").isNull(), F.lit("not_json"))
-         .when(has("Error Message"), F.lit("error"))
-         .when(has("Note") | has("Information"), F.lit("throttled"))
-         .when(F.col("has_series"), F.lit("series"))
-         .otherwise(F.lit("no_series")))
-    if where is not None:
-        t = F.when(where, t)
-    df = df.withColumn("triage", t).drop("_keys")
-    if where is not None:
-        df = df.withColumn("has_series", F.when(where, F.col("has_series")))
-    return df
+def message() -> Column:
+    """The text sent in place of a series, NULL if there is none; for the result of :func:`with_fields`."""
+    return F.coalesce(*[F.try_variant_get(_field(name), "$", "string") for name in MESSAGES])
+
+
+def triage(responses: DataFrame) -> DataFrame:
+    """Add ``triage`` and ``has_series`` (a non-empty daily or digital-currency series)."""
+    def has(name):
+        return F.map_contains_key("_fields", F.lit(name))
+
+    df = with_fields(responses).withColumn("has_series", _filled(DAILY) | _filled(DIGITAL))
+    return df.withColumn("triage", F.when(F.col("_fields").isNull(), F.lit("not_json"))
+                         .when(has("Error Message"), F.lit("error"))
+                         .when(has("Note") | has("Information"), F.lit("throttled"))
+                         .when(F.col("has_series"), F.lit("series"))
+                         .otherwise(F.lit("no_series")))
 
 
 def retry_selection(triaged: DataFrame) -> DataFrame:
@@ -112,52 +102,28 @@ def retry_selection(triaged: DataFrame) -> DataFrame:
                     F.when(outcome == "used", effective).cast("long").alias("response_id"))
 
 
-def _day_entry(e):
-    """A series entry with its day object parsed once (NULL when not an object)."""
-    return F.struct(e["k"].alias("k"), F.from_json(e["v"], "map<string,string>").alias("day"))
+def _read_day(entry):
+    """A day's fields as numbers: the default for an absent one, NaN for one that is no number."""
+    day = entry["value"]
+    numbers = [F.when(F.map_contains_key(day, F.lit(name)), F.coalesce(plain_number(day[name]), F.lit(float("nan"))))
+               .otherwise(F.lit(default).cast("double")).alias(out) for out, name, default in FIELDS]
+    return F.struct(strict_date(entry["key"]).alias("trade_date"), day.isNull().alias("_no_object"), *numbers)
 
 
-def _day_typed(t):
-    day = t["day"]
-    bad = day.isNull()
-    cols = []
-    for out, key, default in FIELDS:
-        present = F.coalesce(F.map_contains_key(day, F.lit(key)), F.lit(False))
-        text = day[key]
-        number = plain_number(text)
-        not_number = text.isNull() | number.isNull() | F.isnan(number) | (F.abs(number) == float("inf"))
-        if out == "volume":
-            not_number = not_number | number.try_cast("long").isNull()
-        bad = bad | (present & not_number)
-        value = F.when(present, number).otherwise(F.lit(default).cast("double"))
-        cols.append((value.try_cast("long") if out == "volume" else value).alias(out))
-    trade_date = strict_date(t["k"])
-    return F.struct(trade_date.alias("trade_date"), *cols,
-                    F.coalesce(bad, F.lit(True)).alias("_bad_value"), trade_date.isNull().alias("_bad_date"))
+def _checked_day(day):
+    bad = day["_no_object"] | day["volume"].isNotNull() & day["volume"].try_cast("long").isNull()
+    for out, _, _ in FIELDS:
+        bad = bad | not_finite(day[out])
+    values = [(day[out].try_cast("long") if out == "volume" else day[out]).alias(out) for out, _, _ in FIELDS]
+    return F.struct(day["trade_date"].alias("trade_date"), *values, bad.alias("_bad_value"), day["trade_date"].isNull().alias("_bad_date"))
 
 
-def series_rows(responses: DataFrame, where=None) -> DataFrame:
-    """Add ``items`` (one typed row per date key) and ``reject_reason``.
-
-    With ``where``, only rows meeting it are parsed.
-    """
-    responses = _with_raw(responses, where)
-    raw = F.col("_av_raw")
-    daily = raw[DAILY]
-    series = F.when(F.coalesce(F.size(daily), F.lit(0)) > 0, daily).otherwise(raw[DIGITAL])
-    df = responses.withColumn("_series", series)
-    # Entries in text order; sort by (date key, position descending) and keep the
-    # first of each key, i.e. its last occurrence in the text.
-    entries = F.transform(F.map_entries(F.col("_series")),
-                          lambda e, i: F.struct(e["key"].alias("k"), (-i).alias("npos"), e["value"].alias("v")))
-    df = df.withColumn("_sorted", F.array_sort(entries))
-    kept = F.filter(F.col("_sorted"),
-                    lambda e, i: (i == 0) | (F.col("_sorted")[F.greatest(i - 1, F.lit(0))]["k"] != e["k"]))
-    df = df.withColumn("_texts", F.transform(kept, _day_entry))
-    df = df.withColumn("items", F.transform(F.col("_texts"), _day_typed))
-    applies = F.lit(True) if where is None else where
-    reason = (F.when(~applies, F.lit(None).cast("string"))
-              .when(F.col("_series").isNull(), F.lit("no readable series"))
+def series_rows(responses: DataFrame) -> DataFrame:
+    """Add ``items`` (one typed row per date key) and ``reject_reason``."""
+    series = F.when(_filled(DAILY), _field(DAILY)).otherwise(_field(DIGITAL))
+    df = with_fields(responses).withColumn("_days", F.map_entries(_entries(series, "map<string,string>")))
+    df = df.withColumn("items", F.transform(F.transform("_days", _read_day), _checked_day))
+    reason = (F.when(F.col("items").isNull(), F.lit("no readable series"))
               .when(F.exists(F.col("items"), lambda r: r["_bad_date"]), F.lit("invalid date key"))
               .when(F.exists(F.col("items"), lambda r: r["_bad_value"]), F.lit("null or non-numeric value")))
-    return df.withColumn("reject_reason", reason).drop("_series", "_sorted", "_texts", "_av_raw")
+    return df.withColumn("reject_reason", reason).drop("_days")

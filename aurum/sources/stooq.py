@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aurum.functions.columns import bad_number, number_or_null, round_half_even_long, strict_date
+from aurum.functions.columns import not_finite, number_or_nan, round_half_even_long, strict_date
 from aurum.sources.landed import header_index, pick_fields, with_csv_lines
 
 GATE_HEADER = "Date,Open,High,Low,Close,Volume"
@@ -38,16 +38,19 @@ def gate(responses: DataFrame) -> DataFrame:
             .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("pass")).otherwise(F.lit("skip"))))
 
 
-def _typed(t):
+NUMBERS = ("open", "high", "low", "close", "volume")
+
+
+def _read(t):
+    return F.struct(strict_date(t["trade_date"]).alias("trade_date"), *[number_or_nan(t[c]).alias(c) for c in NUMBERS])
+
+
+def _checked(t):
     bad = F.lit(False)
-    for c in ("open", "high", "low", "close", "volume"):
-        bad = bad | bad_number(t[c])
-    trade_date = strict_date(t["trade_date"])
-    return F.struct(
-        trade_date.alias("trade_date"),
-        *[number_or_null(t[c]).alias(c) for c in ("open", "high", "low", "close")],
-        round_half_even_long(number_or_null(t["volume"])).alias("volume"),
-        bad.alias("_bad_value"), trade_date.isNull().alias("_bad_date"))
+    for c in NUMBERS:
+        bad = bad | not_finite(t[c])
+    return F.struct(*[t[c].alias(c) for c in PRICE_OUT[:-1]], round_half_even_long(t["volume"]).alias("volume"),
+                    bad.alias("_bad_value"), t["trade_date"].isNull().alias("_bad_date"))
 
 
 def parse(gated: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def parse(gated: DataFrame) -> DataFrame:
     """
     df = pick_fields(gated, [(out, header_index(name)) for out, name in COLUMNS],
                      where=F.col("outcome") == "pass")
-    df = df.withColumn("items", F.when(F.col("outcome") == "pass", F.transform(F.col("_texts"), _typed)))
+    df = df.withColumn("items", F.when(F.col("outcome") == "pass", F.transform(F.transform("_texts", _read), _checked)))
     reason = (F.when(F.exists(F.col("items"), lambda r: r["_bad_date"]), F.lit("invalid date"))
               .when(F.exists(F.col("items"), lambda r: r["_bad_value"]), F.lit("unparsable number")))
     return df.withColumn("reject_reason", reason).drop("_texts")

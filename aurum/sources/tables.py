@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from aurum import schemas
+from aurum.session import new_run_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,3 +31,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return empty(spark, name)
         raise
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared work folder and read again, so that all its readers share one computation."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

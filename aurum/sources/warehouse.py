@@ -5,7 +5,8 @@ Raw tables.  A raw table is its base rows (a folder the job only reads, such
 as an earlier export) plus the loads this store has appended.  Appended rows
 are kept by ``load_id``, and writing a load again replaces that load instead
 of doubling it, also when nothing is left of it: a rerun after a stop is
-exactly-once per load.  Other loads are never touched.
+exactly-once per load.  Other loads are never touched.  A load can be
+withdrawn, base rows included; earlier states of a table stay readable.
 
 Core snapshots.  Every build writes its three tables into a fresh snapshot
 folder and, only after all three are written and checked, a completion
@@ -43,8 +44,8 @@ class LoadTable:
     """Rows kept by ``load_id``, where writing a load again replaces all it had.
 
     Each write puts its rows into a new version folder, then lists that version as the current one of every load it
-    replaces.  A load whose new version is empty is listed too, so its earlier rows are gone.  Readers follow the list
-    and never see the rows of a write that stopped before listing them.  One writer at a time.
+    replaces.  A load that has become empty is listed without a version, so its earlier rows are gone.  Readers follow
+    the list and never see the rows of a write that stopped before listing them.  One writer at a time.
     """
 
     LISTED = "load_id BIGINT, seq BIGINT, version STRING"
@@ -52,12 +53,17 @@ class LoadTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def listed(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.path}/loads", self.LISTED)
+    def listed(self, state: int | None = None) -> DataFrame:
+        found = read_or_empty(self.spark, f"{self.path}/loads", self.LISTED)
+        return found if state is None else found.where(F.col("seq") <= state)
 
-    def read(self) -> DataFrame:
+    def state(self) -> int:
+        """The number of the current state, to read the table as it is now after later writes."""
+        return self.listed().agg(F.max("seq")).first()[0] or 0
+
+    def read(self, state: int | None = None) -> DataFrame:
         stored = StructType([*self.schema.fields, StructField("version", StringType())])
-        current = self.listed().groupBy(F.col("load_id").alias("_load")).agg(F.max_by("version", "seq").alias("_version"))
+        current = self.listed(state).groupBy(F.col("load_id").alias("_load")).agg(F.max_by("version", "seq").alias("_version"))
         rows = read_or_empty(self.spark, f"{self.path}/rows", stored)
         mine = (F.col("version") == F.col("_version")) & F.col("load_id").eqNullSafe(F.col("_load"))
         return rows.join(current, mine).select(self.schema.names)
@@ -65,9 +71,12 @@ class LoadTable:
     def replace(self, rows: DataFrame, loads: DataFrame | None = None) -> int:
         """Write ``rows`` as the whole content of the loads in ``loads`` (by default those in ``rows``); return their number.
 
-        Without ``loads``, an empty batch writes nothing at all.
+        An empty batch writes no files, except to list loads of which the table holds rows as emptied.
         """
-        if loads is None and rows.isEmpty():
+        if rows.isEmpty():
+            if loads is not None:
+                held = self.listed().select(F.col("load_id").alias("_load")).distinct()
+                self.withdraw(loads.join(held, F.col("load_id").eqNullSafe(F.col("_load")), "left_semi"))
             return 0
         version = uuid.uuid4().hex
         path = f"{self.path}/rows/version={version}"
@@ -76,17 +85,26 @@ class LoadTable:
         replaced = written.select("load_id")
         if loads is not None:
             replaced = replaced.unionByName(loads.select("load_id"))
-        seq = (self.listed().agg(F.max("seq")).first()[0] or 0) + 1
-        (replaced.distinct().select("load_id", F.lit(seq).cast("long").alias("seq"), F.lit(version).alias("version"))
-         .coalesce(1).write.mode("append").parquet(f"{self.path}/loads"))
+        self._list(replaced, version)
         return written.count()
 
+    def withdraw(self, loads: DataFrame) -> None:
+        """Take the loads out of the table; their files stay for readers of earlier states."""
+        if not loads.isEmpty():
+            self._list(loads, None)
+
+    def _list(self, loads: DataFrame, version: str | None) -> None:
+        seq = F.lit(self.state() + 1).cast("long").alias("seq")
+        listed = loads.select("load_id").distinct().select("load_id", seq, F.lit(version).cast("string").alias("version"))
+        listed.coalesce(1).write.mode("append").parquet(f"{self.path}/loads")
+
 
 class RawStore:
     """Append-only raw tables: base rows from ``base_root`` plus appended loads under ``root``.
 
-    ``rejected`` lists the responses of the appended loads that were kept out, with the reason; ``failures`` lists the
-    instruments for which a fetch brought no data.
+    A load that was written or withdrawn here replaces the base rows of that load.  ``rejected`` lists the responses of
+    the appended loads that were kept out, with the reason; ``failures`` lists the instruments for which a fetch brought
+    no data.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_root: str | None = None):
@@ -102,10 +120,14 @@ class RawStore:
     def appended(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def read(self, name: str) -> DataFrame:
-        rows = self.appended(name)
+    def read(self, name: str, state: int | None = None) -> DataFrame:
+        """The whole table, by default as it is now; state 0 is the base."""
+        table = self.table(name)
+        rows = table.read(state)
         if self.base_root is not None:
-            rows = read_table(self.spark, self.base_root, name).select(rows.columns).unionByName(rows)
+            own = table.listed(state).select("load_id").distinct()
+            base = read_table(self.spark, self.base_root, name).select(rows.columns)
+            rows = base.join(own, "load_id", "left_anti").select(rows.columns).unionByName(rows)
         return rows
 
     def append(self, name: str, batch: DataFrame, loads: DataFrame | None = None) -> int:

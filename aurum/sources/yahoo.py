@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aurum.functions.columns import bad_number, number_or_null, round_half_even_long, text_date
+from aurum.functions.columns import not_finite, number_or_nan, round_half_even_long, text_date
 from aurum.sources.landed import header_index, pick_fields, with_csv_lines
 
 # Header aliases and the standard column each maps to.  A name maps by exact
@@ -42,24 +42,23 @@ def _equals(value: str):
     return lambda x: x == F.lit(value)
 
 
-def _typed_price(t, i):
-    bad = F.lit(False)
+def _read_price(t):
+    return F.struct(text_date(t["trade_date"]).alias("trade_date"), *[number_or_nan(t[c], FRAME_NULL_TOKENS).alias(c) for c in TARGETS])
+
+
+def _checked_price(t, i):
+    bad = t["trade_date"].isNull()
     for c in TARGETS:
-        bad = bad | bad_number(t[c], FRAME_NULL_TOKENS)
-    trade_date = text_date(t["trade_date"])
-    return F.struct(
-        (i + 1).alias("line_no"), trade_date.alias("trade_date"),
-        *[number_or_null(t[c], FRAME_NULL_TOKENS).alias(c) for c in TARGETS[:-1]],
-        round_half_even_long(number_or_null(t["volume"], FRAME_NULL_TOKENS)).alias("volume"),
-        (bad | trade_date.isNull()).alias("_bad"))
+        bad = bad | not_finite(t[c])
+    return F.struct((i + 1).alias("line_no"), *[t[c].alias(c) for c in ("trade_date", *TARGETS[:-1])],
+                    round_half_even_long(t["volume"]).alias("volume"), bad.alias("_bad"))
 
 
-def conform(responses: DataFrame, where=None) -> DataFrame:
+def conform(responses: DataFrame) -> DataFrame:
     """Add ``items`` (conformed OHLCV rows with line numbers) and ``reject_reason``.
 
     A response with an unparsable value or date, or two header names mapping
-    to one target, is rejected whole.  With ``where``, only rows meeting it
-    are parsed; the others get no items and no reason.
+    to one target, is rejected whole.
     """
     df = with_csv_lines(responses)
     # Position of the date column: first present of DATE_NAMES, else column 1.
@@ -80,11 +79,9 @@ def conform(responses: DataFrame, where=None) -> DataFrame:
     df = df.withColumn("_dup", dup)
     positions = [("trade_date", F.col("_date_pos"))] + [
         (t, F.array_position(F.col("_targets"), F.lit(t)).cast("int")) for t in TARGETS]
-    df = pick_fields(df, positions, where=where)
-    items = F.transform(F.col("_texts"), _typed_price)
-    df = df.withColumn("items", items if where is None else F.when(where, items))
-    reason = (F.when(F.col("items").isNull(), F.lit(None).cast("string"))
-              .when(F.col("_dup"), F.lit("two columns map to one target"))
+    df = pick_fields(df, positions)
+    df = df.withColumn("items", F.transform(F.transform("_texts", _read_price), _checked_price))
+    reason = (F.when(F.col("_dup"), F.lit("two columns map to one target"))
               .when(F.exists(F.col("items"), lambda r: r["_bad"]), F.lit("unparsable value or date")))
     return (df.withColumn("reject_reason", reason)
             .drop("_texts", "_targets", "_date_pos", "_dup"))
@@ -101,28 +98,22 @@ def action_lines(responses: DataFrame) -> DataFrame:
                       date_text.alias("date_text"), text_date(date_text).alias("action_date"))
 
 
-def _typed_action(t, i):
-    action_date = text_date(t["date_text"])
-    bad = (bad_number(t["dividend"], FRAME_NULL_TOKENS) | bad_number(t["split_coeff"], FRAME_NULL_TOKENS)
-           | action_date.isNull())
-    return F.struct((i + 1).alias("line_no"), action_date.alias("action_date"),
-                    number_or_null(t["dividend"], FRAME_NULL_TOKENS).alias("dividend"),
-                    number_or_null(t["split_coeff"], FRAME_NULL_TOKENS).alias("split_coeff"),
-                    bad.alias("_bad"))
+def _read_action(t):
+    return F.struct(text_date(t["date_text"]).alias("action_date"), *[number_or_nan(t[c], FRAME_NULL_TOKENS).alias(c) for c in ("dividend", "split_coeff")])
 
 
-def parse_actions(responses: DataFrame, where=None) -> DataFrame:
-    """Add ``has_columns`` (both value columns named), ``items`` and ``reject_reason``.
+def _checked_action(t, i):
+    bad = not_finite(t["dividend"]) | not_finite(t["split_coeff"]) | t["action_date"].isNull()
+    return F.struct((i + 1).alias("line_no"), *[t[c].alias(c) for c in ("action_date", "dividend", "split_coeff")], bad.alias("_bad"))
 
-    With ``where``, only rows meeting it are parsed.
-    """
+
+def parse_actions(responses: DataFrame) -> DataFrame:
+    """Add ``has_columns`` (both value columns named), ``items`` and ``reject_reason``."""
     df = with_csv_lines(responses)
     div_pos, split_pos = header_index("Dividends"), header_index("Stock Splits")
     df = df.withColumn("has_columns", (div_pos > 0) & (split_pos > 0))
-    applies = F.col("has_columns") if where is None else F.col("has_columns") & where
-    df = pick_fields(df, [("date_text", F.lit(1)), ("dividend", div_pos), ("split_coeff", split_pos)],
-                     where=applies)
-    df = df.withColumn("items", F.when(applies, F.transform(F.col("_texts"), _typed_action)))
+    df = pick_fields(df, [("date_text", F.lit(1)), ("dividend", div_pos), ("split_coeff", split_pos)], where=F.col("has_columns"))
+    df = df.withColumn("items", F.when(F.col("has_columns"), F.transform(F.transform("_texts", _read_action), _checked_action)))
     reason = F.when(F.exists(F.col("items"), lambda r: r["_bad"]), F.lit("unparsable value or date"))
     return df.withColumn("reject_reason", reason).drop("_texts")
 

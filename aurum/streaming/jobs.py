@@ -25,7 +25,7 @@ from aurum.functions.columns import priority_rank
 from aurum.operators import actions as act
 from aurum.operators import quality as q
 from aurum.operators import survivorship as sv
-from aurum.plans.ingest import INGEST_FEEDS, rejected_responses
+from aurum.plans.ingest import INGEST_FEEDS, facts_of, parsed_responses, rejected_responses
 from aurum.schemas import ACTION_KEY, PRICE_KEY, RAW_TABLES
 from aurum.session import new_run_dir
 from aurum.sources.tables import read_table, table_path
@@ -320,9 +320,11 @@ def ingest_landed_stream(spark: SparkSession, landed_path: str, master: DataFram
         loads = batch.select("load_id").distinct()
         logged = spark.read.schema(_with_long(schemas.LANDED_RESPONSES, "batch_id")).parquet(landed_log)
         touched = logged.join(loads, "load_id", "left_semi").drop("batch_id")
-        for _, table, rows_of in INGEST_FEEDS:
-            store.append(table, rows_of(touched, master), loads)
-        store.rejected.replace(rejected_responses(touched), loads)
+        parsed = []
+        for feed, table, rows_of in INGEST_FEEDS:
+            parsed.append(parsed_responses(touched, feed))
+            store.append(table, rows_of(parsed[-1], master), loads)
+        store.rejected.replace(rejected_responses(touched, facts_of(parsed)), loads)
 
     run_to_end(read_stream(spark, landed_path, "landed_responses", files_per_batch),
                f"{work}/checkpoint", sink, mode="append")

@@ -12,6 +12,7 @@ from feeds_by_hand import (
 
 from aurum.sources import yahoo
 from aurum.plans import ingest as ing
+from aurum.plans import pipeline
 
 SCALES = ["sf0.01", "odd", "sf0.1"]
 
@@ -73,7 +74,7 @@ def test_local_dates(spark, tables):
 ])
 def test_ingest_feed(spark, tables, name, table):
     root, _, _, expected = tables
-    assert_same_bag(spark_rows(getattr(ing, name)(spark, root)), expected[table], name)
+    assert_same_bag(spark_rows(getattr(pipeline, name)(spark, root)), expected[table], name)
 
 
 def test_rejected_payloads(spark, tables):

@@ -7,7 +7,7 @@ import re
 import pytest
 from compare import data_dir
 
-from aurum.plans import core, ingest, monitoring, quality
+from aurum.plans import core, ingest, monitoring, pipeline, quality
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
 
@@ -46,7 +46,7 @@ def test_bodies_are_not_read_for_metadata_decisions(spark):
 @pytest.mark.parametrize("query", [
     core.golden_prices, core.upsert_prices, core.insert_actions, core.incremental_golden_prices,
     quality.dq_report, monitoring.late_arrivals, monitoring.vendor_close_spread,
-    ingest.ingest_stooq_csv, ingest.ingest_av_json, ingest.ingest_yahoo_prices, ingest.ingest_yahoo_actions,
+    pipeline.ingest_stooq_csv, pipeline.ingest_av_json, pipeline.ingest_yahoo_prices, pipeline.ingest_yahoo_actions,
     ingest.conform_ohlcv,
 ])
 def test_no_python_evaluation(spark, query):
