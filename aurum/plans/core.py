@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum import DEFAULT_PRIORITY
-from aurum.functions.columns import load_date, priority_label, priority_rank
+from aurum.functions.columns import load_date, priority_label
 from aurum.operators import actions as act
 from aurum.operators import merge
 from aurum.operators import survivorship as sv
 from aurum.plans.inputs import aligned_prices, golden, ranked_prices
 from aurum.schemas import ACTION_KEY, DIM_KEY, PRICE_KEY
+from aurum.session import new_run_dir
+from aurum.sources.golden_store import GoldenStore
 from aurum.sources.tables import read_table
 
 KEY_VIOLATIONS_SQL = """
@@ -200,34 +202,11 @@ def golden_prices_as_of_load(spark: SparkSession, root: str,
     return golden_as_of(ranked_prices(spark, root), cutoff)
 
 
-def refresh_golden(previous: DataFrame, new_ranked: DataFrame,
-                   priority=DEFAULT_PRIORITY) -> DataFrame:
-    """Merge newly loaded ranked rows into a previous golden result.
-
-    Every new load is later than every load behind ``previous``, so for a key
-    the winner is the best of (previous winner, best new row): lower rank
-    first, and at equal rank the new row, being from a later load.  Keys no
-    new row touches keep their previous row.  One shuffle on the key.
-    """
-    prev = previous.select(*PRICE_KEY, "open", "high", "low", "close", "adj_close", "volume",
-                           F.col("source_primary").alias("src"),
-                           F.lit(None).cast("long").alias("load_id"),
-                           priority_rank(F.col("source_primary"), priority).alias("pri"),
-                           F.lit(1).alias("_tier"))
-    # At equal rank a new row from a stamped load beats the previous winner; an
-    # unstamped new row (NULL load_id) sorts after it, as in a full re-rank.
-    tier = F.when(F.col("load_id").isNotNull(), F.lit(2)).otherwise(F.lit(0))
-    new = new_ranked.select(*prev.columns[:-1], tier.alias("_tier"))
-    order = [F.col("pri").asc(), F.col("_tier").desc()] + [F.col(c).desc_nulls_last()
-                                                           for c in sv.RECENCY_ORDER]
-    best = sv.keep_best(prev.unionByName(new), PRICE_KEY, order)
-    return best.select(*sv.GOLDEN_COLUMNS[:-1], F.col("src").alias("source_primary"))
-
-
-def incremental_golden_prices(spark: SparkSession, root: str,
-                              cutoff: dt.date = INCREMENTAL_CUTOFF) -> DataFrame:
-    """Refresh the golden prices of loads before ``cutoff`` with the loads from it on."""
+def incremental_golden_prices(spark: SparkSession, root: str, cutoff: dt.date = INCREMENTAL_CUTOFF) -> DataFrame:
+    """Golden prices of the loads before ``cutoff``, stored, then brought up to date with the later loads alone."""
     ranked = ranked_prices(spark, root)
-    previous = golden_as_of(ranked, cutoff)
-    new_rows = ranked.where(~F.coalesce(load_date(F.col("load_id")) < F.lit(cutoff), F.lit(False)))
-    return refresh_golden(previous, new_rows)
+    early = F.coalesce(load_date(F.col("load_id")) < F.lit(cutoff), F.lit(False))
+    store = GoldenStore(spark, new_run_dir(spark, "golden"))
+    store.merge(ranked.where(early))
+    store.merge(ranked.where(~early))
+    return store.prices()

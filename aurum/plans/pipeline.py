@@ -24,8 +24,9 @@ from aurum.operators import quality as q
 from aurum.operators import survivorship as sv
 from aurum.plans.core import instrument_dimension, key_violations_of
 from aurum.plans.ingest import FEED_OF, INGEST_FEEDS, facts_of, failed_fetches, is_feed, parsed_responses, rejected_responses
-from aurum.schemas import ACTION_KEY, DIM_KEY, RAW_TABLES
+from aurum.schemas import ACTION_KEY, DIM_KEY, PRICE_KEY, RAW_TABLES
 from aurum.session import new_run_dir
+from aurum.sources.golden_store import GoldenStore
 from aurum.sources.tables import read_table
 from aurum.sources.warehouse import RawStore, SnapshotCatalog
 
@@ -137,6 +138,30 @@ def raw_append(spark: SparkSession, root: str) -> DataFrame:
                                        "rows_after BIGINT")
 
 
+def withdraw(store: RawStore, golden: GoldenStore, table: str, loads: DataFrame) -> None:
+    """Take ``loads`` (load_id) out of one raw table and restore the golden prices to what they are without them.
+
+    Earlier states of the raw table and versions of the golden prices stay readable.
+    """
+    store.table(table).withdraw(loads)
+    golden.reload(ranked_raw(store), loads)
+
+
+def ranked_raw(store: RawStore) -> DataFrame:
+    """All raw price rows of ``store`` with their vendors' ranks."""
+    return sv.rank_sources(sv.union_vendor_prices(*[store.read(t) for t in ("raw_av_adjusted", "raw_stooq_prices", "raw_yf_prices")]))
+
+
+def withdraw_load(spark: SparkSession, root: str) -> DataFrame:
+    """The golden prices after the largest Alpha Vantage delivery was found faulty and withdrawn."""
+    store = _store(spark, root, "withdraw")
+    golden = GoldenStore(spark, new_run_dir(spark, "golden"))
+    golden.merge(ranked_raw(store))
+    sizes = store.read("raw_av_adjusted").groupBy("load_id").count()
+    withdraw(store, golden, "raw_av_adjusted", sizes.orderBy(F.desc("count"), F.desc("load_id")).limit(1).select("load_id"))
+    return golden.prices()
+
+
 def load_rows(store: RawStore, load_ids: DataFrame) -> DataFrame:
     """(table_name, load_id, n_rows) of the given loads across the four raw tables."""
     ids = load_ids.select("load_id").distinct()
@@ -250,14 +275,21 @@ def quality_findings(prices: DataFrame) -> DataFrame:
 def refresh(spark: SparkSession, root: str, warehouse: str) -> SnapshotCatalog:
     """The daily run: ingest the landed responses under ``root``, then build, publish and check the core tables.
 
-    Raw loads and core snapshots are kept in the shared folder ``warehouse``, on top of the tables under ``root``; the
-    next run starts from what this one left.  The quality report is written beside the snapshot.
+    Raw loads, golden prices and core snapshots are kept in the shared folder ``warehouse``, on top of the tables under
+    ``root``; the next run starts from what this one left and ranks only the days that its loads touch.  The quality report is written beside the snapshot.
     """
     store = RawStore(spark, f"{warehouse}/raw", base_root=root)
     catalog = SnapshotCatalog(spark, f"{warehouse}/core", base_root=root)
-    ingest_landed(store, read_table(spark, root, "landed_responses"), read_table(spark, root, "instrument_master"))
+    landed = read_table(spark, root, "landed_responses")
+    ingest_landed(store, landed, read_table(spark, root, "instrument_master"))
+    golden = GoldenStore(spark, f"{warehouse}/golden")
+    if golden.versions.current() is None:
+        golden.merge(ranked_raw(store))
+    else:
+        golden.reload(ranked_raw(store), landed.select("load_id"))
     inputs = CoreInputs({t: store.read(t) for t in RAW_TABLES}, *(catalog.read(t) for t in CORE_BUILD_ORDER))
-    build_snapshot(catalog, new_core_tables(inputs))
+    prices = merge.upsert(inputs.prices, golden.prices(), PRICE_KEY)
+    build_snapshot(catalog, new_core_tables(inputs) | {"core_fact_prices_eod": prices})
     quality_findings(catalog.read("core_fact_prices_eod")).write.parquet(f"{catalog.current()}/quality_report")
     return catalog
 

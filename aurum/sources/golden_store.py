@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aurum.operators.survivorship import winners, winning_prices
 from aurum.schemas import PRICE_KEY
+from aurum.sources.landed import BROADCAST_ROW_LIMIT
 from aurum.sources.warehouse import SnapshotCatalog
 
 TABLE = "golden_winners"
@@ -65,7 +66,9 @@ class GoldenStore:
 
         Days that one of these loads had won are ranked anew from all rows. The other days only meet the loads' new rows.
         """
-        loads = F.broadcast(loads.select(F.col("load_id").alias("_load")).distinct())
+        loads = loads.select(F.col("load_id").alias("_load")).distinct()
+        if loads.count() <= BROADCAST_ROW_LIMIT:
+            loads = F.broadcast(loads)
         stored = self.winners()
         lost = stored.join(loads, F.col("won.load_id") == F.col("_load"), "left_semi").select(*PRICE_KEY)
         again = ranked.join(lost, list(PRICE_KEY), "left_semi")

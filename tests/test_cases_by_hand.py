@@ -14,7 +14,8 @@ from aurum.operators import instruments as inst
 from aurum.operators import merge
 from aurum.operators import quality as q
 from aurum.operators import survivorship as sv
-from aurum.plans.core import change_report, refresh_golden
+from aurum.plans.core import change_report
+from aurum.sources.golden_store import GoldenStore
 from aurum.plans.ingest import av_rows, stooq_rows, yahoo_actions_rows, yahoo_prices_rows
 from aurum.schemas import (
     CORE_DIM_INSTRUMENT, CORE_FACT_PRICES_EOD, INSTRUMENT_MASTER, LANDED_RESPONSES, RAW_AV_ADJUSTED,
@@ -284,7 +285,7 @@ def test_ingest_windows_and_resolution(spark):
     assert av_rows(_landed(spark, [("alphavantage", "daily_adjusted", "AAA", 1, 200, avb)]), master).count() == 1
 
 
-def test_refresh_merges_like_a_full_rerank(spark):
+def test_refresh_merges_like_a_full_rerank(spark, tmp_path):
     old = _raw(spark, RAW_YF_PRICES, [("yahoo", "AAA", "AAA", D1, 1.0, 2.0, 0.5, 12.0, 8.0, 10, None, 202611010000000)])
     late = _raw(spark, RAW_YF_PRICES, [("yahoo", "AAA", "AAA", D1, 1.0, 2.0, 0.5, 11.0, 7.0, 10, None,
                                         202612020000000)])
@@ -293,12 +294,15 @@ def test_refresh_merges_like_a_full_rerank(spark):
     late_yf_d2 = _raw(spark, RAW_YF_PRICES, [("yahoo", "AAA", "AAA", D2, 1.0, 2.0, 0.5, 6.0, 6.0, 10, None,
                                               202612020000000)])
     empty_st = spark.createDataFrame([], RAW_STOOQ_PRICES)
-    previous = sv.golden_prices(sv.rank_sources(sv.union_vendor_prices(prev_av, empty_st, old)))
+    store = GoldenStore(spark, str(tmp_path))
+    store.merge(sv.rank_sources(sv.union_vendor_prices(prev_av, empty_st, old)))
+    previous = store.prices()
     new = sv.rank_sources(sv.union_vendor_prices(spark.createDataFrame([], RAW_AV_ADJUSTED), empty_st,
                                                  late.unionByName(late_yf_d2)))
-    out = {r["trade_date"]: (r["source_primary"], r["close"]) for r in refresh_golden(previous, new).collect()}
+    store.merge(new)
+    out = {r["trade_date"]: (r["source_primary"], r["close"]) for r in store.prices().collect()}
     assert out == {D1: ("yahoo", 11.0), D2: ("alphavantage", 5.0)}
-    report = {r["change"] for r in change_report(previous, refresh_golden(previous, new)).collect()}
+    report = {r["change"] for r in change_report(previous, store.prices()).collect()}
     assert report == {"update", "same"}
 
 
