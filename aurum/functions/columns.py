@@ -58,9 +58,11 @@ def exchange_date(instant: Column, zone: str | Column) -> Column:
     """Calendar date of an instant on the exchange's clock (e.g. ``Asia/Tokyo``).
 
     A Tokyo close stamped ``2024-03-28 00:00:00+09:00`` is 27 March in UTC; read
-    on the exchange's clock it is 28 March, the trading day it belongs to.
+    on the exchange's clock it is 28 March, the trading day it belongs to.  The
+    session's time zone plays no part.
     """
-    return F.to_date(F.from_utc_timestamp(instant, zone))
+    seconds = F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
 
 
 def is_null_token(field: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from aurum import DEFAULT_PRIORITY
 from aurum.operators import actions as act
+from aurum.operators import instruments as inst
 from aurum.operators import merge
 from aurum.operators import quality as q
 from aurum.operators import survivorship as sv
 from aurum.plans.core import instrument_dimension, key_violations_of
-from aurum.plans.ingest import FEED_OF, INGEST_FEEDS, facts_of, failed_fetches, is_feed, parsed_responses, rejected_responses
-from aurum.schemas import ACTION_KEY, DIM_KEY, PRICE_KEY, RAW_TABLES
+from aurum.plans.ingest import FEED_OF, INGEST_FEEDS, facts_of, failed_fetches, in_window, is_feed, parsed_responses, rejected_responses
+from aurum.schemas import ACTION_KEY, DIM_KEY, PRICE_KEY, PRICE_VALUES, RAW_TABLES
 from aurum.session import new_run_dir
+from aurum.sources.frames import read_frames
 from aurum.sources.golden_store import GoldenStore
 from aurum.sources.tables import read_table
 from aurum.sources.warehouse import RawStore, SnapshotCatalog
@@ -118,6 +120,28 @@ def ingest_yahoo_actions(spark: SparkSession, root: str) -> DataFrame:
     return _ingest_feed(spark, root, "yahoo_actions")
 
 
+def ingest_frames(store: RawStore, path: str, master: DataFrame) -> DataFrame:
+    """Append the typed Yahoo frames under ``path`` to raw_yf_prices and raw_yf_actions; the appended rows.
+
+    Frames without a readable row are listed in ``store.rejected``.  The loads of the frames are replaced whole.
+    """
+    frames, unread = read_frames(store.spark, path)
+    ids = inst.symbol_map(master).where("source = 'yahoo'").select("vendor_symbol", "instrument_id").distinct()
+    rows = frames.join(ids, "vendor_symbol").withColumn("source", F.lit("yahoo")).withColumn("currency", F.lit(None).cast("string"))
+    prices = in_window(rows.where("feed = 'prices'").withColumnRenamed("local_date", "trade_date"))
+    actions = rows.where("feed = 'actions'").withColumnRenamed("local_date", "action_date")
+    loads = frames.select("load_id").unionByName(unread.select("load_id")).distinct()
+    store.append("raw_yf_prices", prices, loads)
+    store.append("raw_yf_actions", actions, loads)
+    store.rejected.replace(unread.select(F.xxhash64("file").alias("response_id"), F.lit("yahoo").alias("source"), "feed", "vendor_symbol",
+                                         "load_id", "reason"), loads)
+    prices, actions = store.appended("raw_yf_prices"), store.appended("raw_yf_actions")
+    prices = prices.withColumn("feed", F.lit("prices")).withColumnRenamed("trade_date", "local_date")
+    actions = actions.withColumn("feed", F.lit("actions")).withColumnRenamed("action_date", "local_date")
+    return prices.unionByName(actions, allowMissingColumns=True).select(
+        "feed", "instrument_id", "vendor_symbol", "local_date", *PRICE_VALUES, "dividend", "split_coeff", "load_id")
+
+
 def ingest_failures(spark: SparkSession, root: str) -> DataFrame:
     """The instruments for which an ingest got no data from a vendor, and why, to mend or request them again."""
     store = _store(spark, root, "ingest-failures")
