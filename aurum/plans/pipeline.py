@@ -9,6 +9,7 @@ plans, the driver only sees counts.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum import DEFAULT_PRIORITY
+from aurum.functions.columns import load_date
 from aurum.operators import actions as act
 from aurum.operators import instruments as inst
 from aurum.operators import merge
@@ -34,6 +36,9 @@ from aurum.sources.warehouse import RawStore, SnapshotCatalog
 
 LOG = logging.getLogger(__name__)
 
+#: Months whose first days end the loads of the snapshots that :func:`expire_snapshots` publishes.
+EXPIRY_CUTOFFS = (dt.date(2026, 11, 1), dt.date(2026, 12, 1), dt.date(2027, 1, 1))
+
 CORE_BUILD_ORDER = ("core_fact_prices_eod", "core_dim_instrument", "core_fact_corporate_actions")
 
 
@@ -333,6 +338,26 @@ def build_core_restart(spark: SparkSession, root: str) -> DataFrame:
     return _counts_frame(spark, build_snapshot(catalog, new_core_tables(inputs)))
 
 
+def build_as_of(catalog: SnapshotCatalog, raw: dict[str, DataFrame], cutoff: dt.date, stop_after: int | None = None) -> None:
+    """Build the core tables from the loads before ``cutoff`` on top of the current snapshot."""
+    early = {name: rows.where(load_date(F.col("load_id")) < F.lit(cutoff)) for name, rows in raw.items()}
+    inputs = CoreInputs(early, *(catalog.read(t) for t in CORE_BUILD_ORDER))
+    build_snapshot(catalog, new_core_tables(inputs), stop_after)
+
+
+def expire_snapshots(spark: SparkSession, root: str, cutoffs: Sequence[dt.date] = EXPIRY_CUTOFFS, keep: int = 2) -> DataFrame:
+    """Publish a snapshot for each cutoff, stop one more build, then keep only the newest; rows per table that is left."""
+    catalog = SnapshotCatalog(spark, new_run_dir(spark, "expiring"), base_root=root)
+    raw, published = {t: read_table(spark, root, t) for t in RAW_TABLES}, {}
+    for cutoff in cutoffs:
+        build_as_of(catalog, raw, cutoff)
+        published[catalog.current()] = cutoff
+    build_as_of(catalog, raw, cutoffs[-1], stop_after=1)
+    catalog.expire(keep)
+    left = [(published[s], name, catalog.read(name, s).count()) for s in catalog.newest(len(cutoffs)) for name in CORE_BUILD_ORDER]
+    return spark.createDataFrame(left, "cutoff DATE, table_name STRING, n_rows BIGINT")
+
+
 # --------------------------------------------------------------- compaction
 COMPACT_SCHEMA = ("src STRING, instrument_id STRING, trade_date DATE, open DOUBLE, high DOUBLE, low DOUBLE, "
                   "close DOUBLE, adj_close DOUBLE, volume BIGINT, load_id BIGINT")

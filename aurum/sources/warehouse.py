@@ -142,6 +142,7 @@ class SnapshotCatalog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_root = base_root
+        self._made: list[str] = []
 
     def markers(self) -> DataFrame:
         """One row per completed snapshot: its folder and completion time."""
@@ -153,13 +154,17 @@ class SnapshotCatalog:
                 return self.spark.createDataFrame([], schema)
             raise
 
+    def newest(self, n: int) -> list[str]:
+        """Folders of the ``n`` newest completed snapshots, the newest first."""
+        return [r["snapshot"] for r in self.markers().orderBy(F.col("completed_at").desc(), F.col("seq").desc()).limit(n).collect()]
+
     def current(self) -> str | None:
         """Folder of the newest completed snapshot, or None when there is none yet."""
-        latest = self.markers().orderBy(F.col("completed_at").desc(), F.col("seq").desc()).limit(1).collect()
-        return latest[0]["snapshot"] if latest else None
+        return next(iter(self.newest(1)), None)
 
-    def read(self, name: str) -> DataFrame:
-        snap = self.current()
+    def read(self, name: str, snapshot: str | None = None) -> DataFrame:
+        """A table of ``snapshot``, by default of the current one."""
+        snap = snapshot or self.current()
         if snap is not None:
             return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{snap}/{name}")
         if self.base_root is not None:
@@ -168,7 +173,24 @@ class SnapshotCatalog:
 
     def new_snapshot(self) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{self.root}/snapshot-{stamp}-{uuid.uuid4().hex[:12]}"
+        self._made.append(f"{self.root}/snapshot-{stamp}-{uuid.uuid4().hex[:12]}")
+        return self._made[-1]
+
+    def expire(self, keep: int) -> list[str]:
+        """Remove the snapshots that this object has made, stopped builds included, but for the ``keep`` newest complete ones.
+
+        Returns the removed folders.  What other runs have made stays: only they know that nobody else needs it.  A
+        snapshot loses its completion marker first, so if the removal stops midway, readers see whole snapshots only and
+        another call removes the rest.
+        """
+        kept, removed = self.newest(keep), []
+        for snapshot in [s for s in self._made if s not in kept]:
+            for path in (f"{snapshot}/{MARKER}", snapshot):
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._made.remove(snapshot)
+            removed.append(snapshot)
+        return removed
 
     def write_table(self, snapshot: str, name: str, df: DataFrame) -> int:
         """Write one table of ``snapshot``; its row count comes from the Parquet footers."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ import pytest
 from compare import assert_same_bag, data_dir, spark_rows
 from feeds_by_hand import ingest as ingest_by_hand
 from feeds_by_hand import load
+from pyspark.sql import functions as F
 
 from aurum.plans import core, pipeline
 from aurum.schemas import RAW_TABLES
@@ -47,6 +49,33 @@ def test_empty_batch_writes_no_files(spark):
     assert not os.path.exists(os.path.join(path, "raw_yf_actions"))
 
 
+def test_empty_feeds_write_no_files_until_a_load_is_emptied(spark):
+    root, path = data_dir(ROOT), _scratch("no-rows")
+    landed, master = read_table(spark, root, "landed_responses"), read_table(spark, root, "instrument_master")
+    store = RawStore(spark, path)
+    report = pipeline.ingest_landed(store, landed.where("source = 'stooq'"), master)
+    assert {feed for feed, status, _ in report if status == "no data"} == {"yahoo_prices", "alphavantage", "yahoo_actions"}
+    assert not any(os.path.exists(f"{path}/{t}") for t in RAW_TABLES if t != "raw_stooq_prices")
+    assert not store.appended("raw_stooq_prices").isEmpty()
+    pipeline.ingest_landed(store, landed.where("source = 'stooq'").withColumn("status_code", F.lit(500)), master, ["stooq"])
+    assert store.appended("raw_stooq_prices").isEmpty() and not store.failures.read().isEmpty()
+
+
+def test_expired_snapshots_go_and_kept_ones_still_read(spark):
+    root = data_dir("sf0.001")
+    catalog = SnapshotCatalog(spark, _scratch("expire"), base_root=root)
+    raw = {t: read_table(spark, root, t) for t in RAW_TABLES}
+    for _ in range(3):
+        pipeline.build_as_of(catalog, raw, dt.date(2026, 12, 1))
+    kept = catalog.newest(2)
+    before = [spark_rows(catalog.read(t, s)) for s in kept for t in pipeline.CORE_BUILD_ORDER]
+    pipeline.build_as_of(catalog, raw, dt.date(2027, 1, 1), stop_after=1)
+    assert len(catalog.expire(2)) == 2 and catalog.expire(2) == []
+    assert {os.path.join(catalog.root, name) for name in os.listdir(catalog.root)} == set(kept) == set(catalog.newest(9))
+    assert [spark_rows(catalog.read(t, s)) for s in kept for t in pipeline.CORE_BUILD_ORDER] == before
+    assert SnapshotCatalog(spark, catalog.root).expire(0) == []  # never what another run has made
+
+
 def test_rerun_after_partial_ingest_lands_each_load_once(spark):
     root = data_dir(ROOT)
     out = spark_rows(pipeline.ingest_restart(spark, root))
