@@ -24,7 +24,9 @@ SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a Python worker remembers, about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
+#: Texts whose ids a worker holds at once.
+TEXTS_AT_ONCE = 500
 
 
 class WordIds(dict):
@@ -95,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
         return pa.RecordBatch.from_arrays(columns, names)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), cut, schema)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), cut, schema, TEXTS_AT_ONCE)
 
 
 def best_fit_plan(counts: dict[int, int], size: int) -> np.ndarray:

@@ -101,7 +101,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = keyed_texts(docs)
     found = stored(text_units(texts), "passage-units")
     place = F.struct("doc_id", "start", "text_key", "stop")
-    first = found.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # Few units repeat: with those known, the others need not be shuffled again.
+    first = small(stored(found.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-units"))
     # Runs can overlap an equal one that starts before them; cutting those would damage the first occurrence.
     overlaps = F.expr("doc_id <=> first.doc_id and text_key = first.text_key and start < first.stop")
     later = found.join(first, ["d1", "d2"]).where(~overlaps).select("doc_id", "text_key", F.struct("start", "stop").alias("span"))
