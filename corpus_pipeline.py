@@ -17,8 +17,17 @@ from aurum.llm.quality_rules import keep_good_texts
 from aurum.llm.similar_lines import without_similar_lines
 
 
+TEXTS_AT_ONCE = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Give Python workers at most ``TEXTS_AT_ONCE`` rows in one batch from here on, which bounds their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the quality rules."""
+    bound_batches(spark)
     return keep_good_texts(docs)
 
 
@@ -30,6 +39,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-equal texts, the one with the smallest doc_id."""
+    bound_batches(spark)
     copies = stored(near_documents(docs).where("not kept").select("doc_id").distinct(), "document-copies")
     return docs.join(small(copies), "doc_id", "left_anti").select(docs.columns)
 
@@ -41,6 +51,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into training sequences."""
+    bound_batches(spark)
     return pack_documents(docs, default_tokenizer())
 
 
