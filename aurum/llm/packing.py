@@ -9,64 +9,78 @@ that length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aurum.llm.balanced_packing import token_table
 from aurum.llm.common import map_batches, read_corpus, stored, utf8
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a Python worker remembers, about 200 bytes each.
-REMEMBERED_WORDS = 400_000
 #: Texts whose ids a worker holds at once.
 TEXTS_AT_ONCE = 500
+#: How the tokenizer divides lower-cased text, for characters up to U+00FF; white space goes.
+LETTERS, NUMBERS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u00ff", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[{NUMBERS}]|[^{LETTERS}{NUMBERS}\t-\r \x85\xa0]+")
+END_OF_WORD, MARK = b"</w>", "\0"
+WHITE = re.compile("[\t-\r ]+")
+#: Longer words go to the tokenizer itself, since the encoder's work grows with the square of a word's length.
+LONG_WORD = 2000
 
 
-class WordIds(dict):
-    """The ids of a word, as little-endian 32-bit numbers in bytes.
+class WordIds:
+    """The ids of a text by a tokenizer file that lowers the case, drops white space and marks the ends of words.
 
-    For tokenizers that drop white space and lower the case, so that a text's ids are those of its words in a row.
-    Most words are plain letters and go straight to the tokenizer's model, in the byte alphabet that it uses.
+    The encoder knows no ends of words, so they are written as a character of their own, which every last byte of a
+    word takes up first. Words with that character, with characters above U+00FF or with the start of a special token
+    go to the tokenizer itself; its ids for a text are those of the words between white space in a row.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        # Byte alphabet: printable Latin-1 characters stand for themselves, other bytes for 256 and up in order.
-        other = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
-        self.alphabet = {b: 256 + i for i, b in enumerate(other)}
+        ranks, _ = token_table(path)
+        ranks = {token[:-4] + MARK.encode() if token.endswith(END_OF_WORD) else token: i for token, i in ranks.items()}
+        self.encoding = tiktoken.Encoding("words", pat_str=f"[^{MARK}]+{MARK}", mergeable_ranks=ranks, special_tokens={})
+        tokenizer = Tokenizer.from_file(path)
+        self.of_odd_word = lru_cache(maxsize=20_000)(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, np.uint32))
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if text.isalpha() and max(text) < "Ā":
-            found = self.model.tokenize(text.lower().encode().decode("latin-1").translate(self.alphabet))
-            ids = pack_ids(t.id for t in found)
-        elif len(text) > 1 and text[-1] in ".,;:!?" and text[-2].isalpha() and max(text) < "Ā":
-            ids = self[text[:-1].encode()] + self[text[-1].encode()]
-        else:
-            ids = pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+    def of_text(self, text: str) -> np.ndarray:
+        if is_plain(text):
+            return self.of_plain_text(text)
+        ids = [np.array([], np.uint32)]
+        for plain, words in groupby(WHITE.split(text), is_plain):
+            ids += [self.of_plain_text(" ".join(words))] if plain else map(self.of_odd_word, words)
+        return np.concatenate(ids)
 
-    def of_text(self, text: bytes) -> bytes:
-        # The names of special tokens are case-sensitive; other texts may be lowered first, which saves words.
-        words = (text if b"<|" in text else text.lower()).split()
-        return b"".join(map(self.__getitem__, words))
+    def of_plain_text(self, text: str) -> np.ndarray:
+        parts = PARTS.findall(text.lower())
+        if len(text) > LONG_WORD and max(map(len, parts), default=0) > LONG_WORD:
+            runs = groupby(parts, lambda part: len(part) > LONG_WORD)
+            return np.concatenate([ids for long, run in runs for ids in (map(self.of_odd_word, run) if long else [self._encode([*run])])])
+        return self._encode(parts)
 
+    def _encode(self, parts: list[str]) -> np.ndarray:
+        return self.encoding.encode_to_numpy(MARK.join(parts) + MARK) if parts else np.array([], np.uint32)
 
-def pack_ids(ids) -> bytes:
-    return np.fromiter(ids, dtype="<u4").tobytes()
+
+def is_plain(text: str) -> bool:
+    if MARK in text or "<|" in text:
+        return False
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
 
 
 @lru_cache(maxsize=2)
@@ -78,15 +92,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
     """A row per piece: doc_id, piece, start, length, ids_crc32 and, if asked for, the ids themselves."""
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        memo, rows, numbers, ids = word_ids(tokenizer_path), array("q"), array("q"), []
+        encoder, rows, numbers, ids = word_ids(tokenizer_path), array("q"), array("q"), []
         for row, text in enumerate(utf8(batch.column(1))):
-            tokens = memo.of_text(text) + pack_ids([END_OF_TEXT])
-            for piece, at in enumerate(range(0, len(tokens), 4 * size)):
-                part = tokens[at:at + 4 * size]
+            tokens = np.append(encoder.of_text(text.decode("utf-8", "replace")), END_OF_TEXT).astype("<u4")
+            for piece, at in enumerate(range(0, len(tokens), size)):
+                part = tokens[at:at + size]
                 rows.append(row)
-                numbers.extend((piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                numbers.extend((piece, at, len(part), zlib.crc32(part)))
                 if with_ids:
-                    ids.append(np.frombuffer(part, dtype="<i4"))
+                    ids.append(part.view("<i4"))
         table = np.frombuffer(numbers, dtype=np.int64).reshape(-1, 4)
         columns = [batch.column(0).take(pa.array(rows)), pa.array(table[:, 0], pa.int32()), *(pa.array(table[:, i]) for i in (1, 2, 3))]
         names = ["doc_id", "piece", "start", "length", "ids_crc32"]
