@@ -2,28 +2,30 @@
 
 Each text is divided into lines and these into sentences. Short sentences form units together with their neighbours,
 so they go with a passage that recurs, while a common short sentence alone stays. Units are compared without case and
-spacing. The first occurrence of a unit in the corpus, by doc_id and place, stays where it is; every later one is cut
-out, and its place in the original text is kept.
+spacing. The first occurrence of a unit in the corpus, by doc_id and place, stays whole, also where it overlaps another
+unit that has occurred before; the rest of every later one is cut out, and its place in the original text is kept. So
+whatever is cut from a text can still be read, in one piece, in an earlier place.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from aurum.llm.common import map_batches, read_corpus, small, stored
+from aurum.llm.common import BROADCAST_ROWS, map_batches, read_corpus, small, stored
 
 SENTENCE = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|$)")
-#: Anything shorter repeats by chance and is no unit of its own.
-MIN_WORDS = 8
+#: Shorter runs of sentences repeat by chance, in texts that have nothing else in common.
+MIN_WORDS = 16
 
 
-def units(text: str) -> list[tuple[int, int, bytes]]:
+def units(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes]]:
     """Start, end and digest of each unit: the shortest runs of sentences that are long enough.
 
     A run starts or ends with every sentence, across lines too, so the runs within a line or a longer passage cover
@@ -36,13 +38,15 @@ def units(text: str) -> list[tuple[int, int, bytes]]:
             parts[-1] = (parts[-1][0], at + len(line), parts[-1][2])
         sentences += parts
         at += len(line) + 1
+    # The white space before a sentence goes with it, so what is kept on both sides of a cut stays apart.
+    sentences = [(sentences[i - 1][1] if i else 0, stop, words) for i, (_, stop, words) in enumerate(sentences)]
     runs = set()
     for i in range(len(sentences)):
         for step, stop in ((1, len(sentences)), (-1, -1)):
             n = 0
             for j in range(i, stop, step):
                 n += len(sentences[j][2])
-                if n >= MIN_WORDS:
+                if n >= min_words:
                     runs.add((min(i, j), max(i, j)))
                     break
     found = [(sentences[i][0], sentences[j][1], [w for s in sentences[i:j + 1] for w in s[2]]) for i, j in sorted(runs)]
@@ -58,13 +62,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return texts.join(several, F.expr("doc_id <=> _id"), "left").select("doc_id", F.when(F.col("several"), key).otherwise(0).alias("text_key"), "text")
 
 
-def text_units(texts: DataFrame) -> DataFrame:
+def text_units(texts: DataFrame, min_words: int) -> DataFrame:
     """A row per unit of ``texts`` (doc_id, text_key, text): doc_id, text_key, start, stop and the digest."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, starts, stops, one, two = [], [], [], [], []
         for row, text in enumerate(batch.column(2).to_pylist()):
-            for a, b, digest in units(text or ""):
+            for a, b, digest in units(text or "", min_words):
                 rows.append(row)
                 starts.append(a)
                 stops.append(b)
@@ -77,45 +81,82 @@ def text_units(texts: DataFrame) -> DataFrame:
     return map_batches(texts, run, "doc_id long, text_key long, start int, stop int, d1 long, d2 long")
 
 
-@F.arrow_udf(StringType())
-def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
-        if text and cuts:
-            parts, at = [], 0
-            for cut in cuts:
-                parts.append(text[at:cut["start"]])
-                at = cut["stop"]
-            text = "".join(parts) + text[at:]
-        out.append(text)
-    return pa.array(out, pa.string())
-
-
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def repeated(found: DataFrame) -> DataFrame:
+    """The units in ``found`` that occur more than once, with ``is_first`` for the first occurrence of each."""
+    place = F.struct("doc_id", "start", "text_key", "stop")
+    groups = found.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = stored(groups, "repeated-units")
+    if groups.count() <= BROADCAST_ROWS:
+        both = found.join(F.broadcast(groups), ["d1", "d2"])
+    else:
+        # At most BROADCAST_ROWS digests can hold so large a share of all units each. No other one overloads a task.
+        common = F.col("n") > found.count() // BROADCAST_ROWS
+        both = found.join(F.broadcast(groups.where(common)), ["d1", "d2"]).unionByName(found.join(groups.where(~common), ["d1", "d2"]))
+    return both.select("doc_id", "text_key", "start", "stop", (place == F.col("first")).alias("is_first"))
+
+
+def merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """``spans`` in order, joined where they touch."""
+    out: list[list[int]] = []
+    for start, stop in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], stop)
+        else:
+            out.append([start, stop])
+    return out
+
+
+def spans_to_cut(units: list[dict]) -> list[list[int]]:
+    """What later occurrences cover and no first one does."""
+    later, first = (merged((u["start"], u["stop"]) for u in units if u["is_first"] == own) for own in (False, True))
+    out, i = [], 0
+    for start, stop in later:
+        while i < len(first) and first[i][1] <= start:
+            i += 1
+        j = i
+        while j < len(first) and first[j][0] < stop:
+            if start < first[j][0]:
+                out.append([start, first[j][0]])
+            start = first[j][1]
+            j += 1
+        if start < stop:
+            out.append([start, stop])
+    return out
+
+
+SPANS = ArrayType(StructType().add("start", IntegerType()).add("stop", IntegerType()))
+
+
+@F.arrow_udf(StructType().add("removed", SPANS).add("kept_text", StringType()))
+def cut_texts(texts: pa.Array, units: pa.Array) -> pa.Array:
+    removed, kept = [], []
+    for text, own in zip(texts.to_pylist(), units.to_pylist()):
+        cuts = spans_to_cut(own) if text and own else []
+        if cuts:
+            ends = [0, *(at for cut in cuts for at in cut), len(text)]
+            text = "".join(text[a:b] for a, b in zip(ends[::2], ends[1::2]))
+        removed.append([{"start": a, "stop": b} for a, b in cuts])
+        kept.append(text)
+    spans = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+    return pa.StructArray.from_arrays([pa.array(removed, spans), pa.array(kept, pa.string())], ["removed", "kept_text"])
+
+
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` (doc_id, text; other columns are ignored) without passages that occur earlier.
 
     Returns doc_id, n_chars, n_removed, n_spans, removed (the cut spans, in code points of the original text, joined
-    where they touch) and kept_text. Earlier means a smaller doc_id, null first, or an earlier place in the text. Rows
-    repeated whole count as one document and get equal results. Null texts stay null. An empty table gives an empty result.
+    where they touch) and kept_text. Earlier means a smaller doc_id, null first, or an earlier place in the text. With
+    ``min_words`` 1, every single sentence that recurs is cut. Rows repeated whole count as one document and get equal
+    results. Null texts stay null. An empty table gives an empty result.
     """
     texts = keyed_texts(docs)
-    found = stored(text_units(texts), "passage-units")
-    place = F.struct("doc_id", "start", "text_key", "stop")
-    # Few units repeat: with those known, the others need not be shuffled again.
-    first = small(stored(found.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-units"))
-    # Runs can overlap an equal one that starts before them; cutting those would damage the first occurrence.
-    overlaps = F.expr("doc_id <=> first.doc_id and text_key = first.text_key and start < first.stop")
-    later = found.join(first, ["d1", "d2"]).where(~overlaps).select("doc_id", "text_key", F.struct("start", "stop").alias("span"))
-    joined = F.expr("""aggregate(array_sort(collect_set(span)), cast(array() as array<struct<start:int, stop:int>>), (a, s) ->
-        case when size(a) > 0 and s.start <= element_at(a, -1).stop
-             then concat(slice(a, 1, size(a) - 1), array(struct(element_at(a, -1).start as start, greatest(element_at(a, -1).stop, s.stop) as stop)))
-             else concat(a, array(s)) end)""")
-    cuts = later.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(joined.alias("removed"))
-    both = texts.join(cuts, F.expr("doc_id <=> _id and text_key = _key"), "left")
-    n_removed = F.expr("coalesce(aggregate(removed, 0L, (n, s) -> n + s.stop - s.start), 0L)")
-    return both.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), n_removed.alias("n_removed"),
-                       F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_spans"), "removed",
-                       without_spans("text", "removed").alias("kept_text"))
+    found = stored(text_units(texts, min_words), "passage-units")
+    units = repeated(found).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+        F.collect_set(F.struct("start", "stop", "is_first")).alias("units"))
+    both = texts.join(units.where("exists(units, u -> not u.is_first)"), F.expr("doc_id <=> _id and text_key = _key"), "left")
+    both = both.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), cut_texts("text", "units").alias("cut"))
+    return both.select("doc_id", "n_chars", F.expr("aggregate(cut.removed, 0L, (n, s) -> n + s.stop - s.start)").alias("n_removed"),
+                       F.size("cut.removed").cast("long").alias("n_spans"), "cut.removed", "cut.kept_text")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
