@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -161,7 +162,7 @@ def test_short_lines_go_only_if_equal(spark):
 def test_passages_are_cut_where_they_recur(spark):
     shared = "One long sentence that both of these documents hold in full."
     rows = [(1, f"Start here. {shared} End."), (2, f"Other start. {shared.upper()} Other end."), (3, None), (4, "")]
-    found = by_id(passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    found = by_id(passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), min_words=8))
     assert [found[i]["kept_text"] for i in (1, 2, 3, 4)] == [rows[0][1], "Other start. Other end.", None, ""]
     cut = found[2]["removed"][0]
     assert rows[1][1][cut["start"]:cut["stop"]].strip() == shared.upper()
@@ -170,10 +171,51 @@ def test_passages_are_cut_where_they_recur(spark):
 def test_short_sentences_go_with_their_passage(spark):
     passage = "Not so. The first long sentence of this passage has more than eight words. He nodded.\nYes.\nThen the second long sentence of the passage follows here. The end."
     rows = [(1, f"Some words come first. {passage} Last words."), (2, f"Others start. {passage} Others end."), (3, "Yes.\nHe nodded. Bye."), (4, "Go on now. " * 9)]
-    found = by_id(passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    found = by_id(passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), min_words=8))
     assert [found[i]["kept_text"] for i in (1, 2, 3, 4)] == [rows[0][1], "Others start. Others end.", rows[2][1], "Go on now. Go on now. Go on now."]
 
 
+def test_first_occurrences_stay_whole(spark):
+    one, two, three = "The first one here.", " Now comes the second.", " Then follows the third."
+    rows = [(1, one + two), (2, one + two + three), (3, two + three), (3, two + three)]
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), min_words=8).collect()
+    assert sorted((r["doc_id"], r["kept_text"]) for r in found) == [(1, one + two), (2, two + three), (3, ""), (3, "")]
+
+
+@pytest.mark.parametrize("min_words,broadcast_rows", [(1, 1_000_000), (5, 1_000_000), (9, 100)])
+def test_passages_against_brute_force(spark, monkeypatch, min_words, broadcast_rows):
+    monkeypatch.setattr(passages, "BROADCAST_ROWS", broadcast_rows)
+    r = random.Random(min_words)
+    pool = [" ".join(r.choice(WORDS) for _ in range(r.randint(1, 7))) + "." for _ in range(40)]
+    texts = [[r.choice(pool) for _ in range(r.randint(0, 12))] for _ in range(80)]
+    for i in range(0, 80, 4):
+        texts[i] += texts[(i * 7 + 1) % 80][2:]
+    size, places = (lambda run: sum(len(s.split()) for s in run)), {}
+    for d, text in enumerate(texts):
+        for i in range(len(text)):
+            for j in range(i + 1, len(text) + 1):
+                if size(text[i:j]) >= min_words > min(size(text[i + 1:j]), size(text[i:j - 1])):
+                    places.setdefault(tuple(text[i:j]), []).append((d, i, j))
+    later = {(d, k) for own in places.values() for d, i, j in own[1:] for k in range(i, j)}
+    first = {(d, k) for own in places.values() if len(own) > 1 for d, i, j in own[:1] for k in range(i, j)}
+    rows = [(d, "".join(f"\n{s}" if (d + k) % 5 == 0 else f" {s}" for k, s in enumerate(text))) for d, text in enumerate(texts)]
+    found = by_id(passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), min_words))
+    for d, text in enumerate(texts):
+        assert found[d]["kept_text"].split() == " ".join(s for k, s in enumerate(text) if (d, k) not in later - first).split(), d
+    assert any(r["n_removed"] for r in found.values())
+
+
+def test_word_ids_equal_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    r, path = random.Random(6), packing.default_tokenizer()
+    own, tokenizer = packing.word_ids(path), Tokenizer.from_file(path)
+    parts = [*"aZ09 '.,-_\t\n\x1c\x85\xa0éÉßµª²¼×ÀŸΣςİı中😀\u0301\u3000\0<|>", "'s", "'LL", "<|endoftext|>", "the", "Über", "</w>"]
+    texts = ["".join(r.choice(parts) for _ in range(r.randint(0, 25))) for _ in range(3000)]
+    for text in [*texts, "a b" + "x" * 50_000 + "! c", "-=" * 20_000]:
+        assert own.of_text(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text[:100]
+
+
 def test_mix_meets_every_target(docs, rows):
     found = mixing.mix_sizes(docs).collect()
     total = sum(r["size"] for r in found)
@@ -230,6 +272,37 @@ def test_secrets(spark):
     assert found[3]["base_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_a_learned_format_gives_secrets_away(spark):
+    # All credentials here are made up for the test. No keyword stands before the last two, of which one has letters only.
+    r = random.Random(9)
+    key = lambda letters, n: "".join(r.choice(letters) for _ in range(n))
+    rows = [(i, f"{prose(r, 40)} {'secret' if i % 2 else 'token'}: zq_{key('GHJKLMNP', 12) if i % 2 else key('0123456789', 6)} {prose(r, 40)}") for i in range(200)]
+    rows += [(900, f"é here zq_{key('GHJKLMNP', 12)} lies"), (901, "it is zq_204060"), (902, prose(r, 300)), (902, None)]
+    found = credentials.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((x["doc_id"], x["spans"]) for x in found if x["doc_id"] >= 900) == [(900, "format:7:22"), (901, "format:6:15"), (902, ""), (902, "")]
+    assert all(x["n_assign"] == 1 and x["spans"].count(":") == 2 for x in found if x["doc_id"] < 200)
+
+
+def test_known_secrets_against_plain_patterns():
+    # All credentials here are made up for the test.
+    r = random.Random(12)
+    parts = ["password", "Token", "api_key", "APIKEY", "=", ": ", '"', " ", "é", "abc12", "x-9", "AKIA", "QWERTY0123456789", "deadbeef", "0123456789abcdef", "\n"]
+    patterns = {"assign": r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                "access": "(AKIA[A-Z0-9]+)", "hex": "([0-9a-f]+)"}
+    least, none = {"assign": 6, "access": 20, "hex": 24}, credentials.Formats({})
+    for _ in range(3000):
+        text = "".join(r.choice(parts) for _ in range(r.randint(0, 20)))
+        want = [(kind, *m.span()) for kind, p in patterns.items() for m in re.finditer(p, text) if len(m[1]) >= least[kind]]
+        assert credentials.secrets_of(text.encode(), none) == sorted(want, key=lambda s: (s[1], list(patterns).index(s[0]))), text
+
+
+def test_a_long_text_full_of_secrets_takes_linear_time():
+    text = ("é token=abc123 " + "0a" * 15 + " ") * 25_000
+    start = time.process_time()
+    assert len(credentials.secrets_of(text.encode(), credentials.Formats({"assign": ["abc123"], "other": ["plain"]}))) == 50_000
+    assert time.process_time() - start < 5
+
+
 def test_automaton_learns_a_format():
     r = random.Random(2)
     made_up = ["key-" + "".join(r.choice("0123456789") for _ in range(12)) for _ in range(300)]
