@@ -10,19 +10,22 @@ whatever is cut from a text can still be read, in one piece, in an earlier place
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from aurum.llm.common import BROADCAST_ROWS, map_batches, read_corpus, small, stored
+from aurum.llm.common import map_batches, read_corpus, small, stored
 
 SENTENCE = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|$)")
 #: Shorter runs of sentences repeat by chance, in texts that have nothing else in common.
 MIN_WORDS = 16
+TEXTS_AT_ONCE = 2000
 
 
 def units(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes]]:
@@ -63,36 +66,41 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def text_units(texts: DataFrame, min_words: int) -> DataFrame:
-    """A row per unit of ``texts`` (doc_id, text_key, text): doc_id, text_key, start, stop and the digest."""
+    """A row per unit of ``texts`` (doc_id, text_key, text): doc_id, text_key, start, stop, the digest, again and salt.
+
+    A unit that occurs earlier among the texts handled with it can't be the first in the corpus. It gets a salt of its
+    own, so that the occurrences of a common unit are dealt over many tasks; only one in each lot has salt 0. That one
+    has ``again`` set if others were in its lot.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, starts, stops, one, two = [], [], [], [], []
+        rows, spans, digests = array("q"), array("q"), bytearray()
         for row, text in enumerate(batch.column(2).to_pylist()):
             for a, b, digest in units(text or "", min_words):
                 rows.append(row)
-                starts.append(a)
-                stops.append(b)
-                one.append(int.from_bytes(digest[:8], "little", signed=True))
-                two.append(int.from_bytes(digest[8:], "little", signed=True))
-        at = pa.array(rows, pa.int32())
-        return pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(starts, pa.int32()), pa.array(stops, pa.int32()),
-                                           pa.array(one, pa.int64()), pa.array(two, pa.int64())], ["doc_id", "text_key", "start", "stop", "d1", "d2"])
-
-    return map_batches(texts, run, "doc_id long, text_key long, start int, stop int, d1 long, d2 long")
+                spans.extend((a, b))
+                digests += digest
+        taken = batch.select(["doc_id", "text_key"]).take(pa.array(rows, pa.int64()))
+        start, stop = np.array(spans, dtype=np.int32).reshape(-1, 2).T
+        d1, d2 = np.frombuffer(bytes(digests), dtype="<i8").reshape(-1, 2).T
+        doc = taken.column(0)
+        place = (stop, taken.column(1).to_numpy(), start, doc.fill_null(0).to_numpy(), doc.is_valid().to_numpy(zero_copy_only=False))
+        order = np.lexsort((*place, d2, d1))
+        equal = (d1[order[1:]] == d1[order[:-1]]) & (d2[order[1:]] == d2[order[:-1]])
+        salt, again = np.zeros(len(order), np.int32), np.zeros(len(order), bool)
+        salt[order[1:][equal]] = order[1:][equal] + 1
+        again[order[:-1][equal]] = True
+        return pa.RecordBatch.from_arrays([*taken.columns, *map(pa.array, (start, stop, d1, d2, again, salt))],
+                                          ["doc_id", "text_key", "start", "stop", "d1", "d2", "again", "salt"])
+
+    return map_batches(texts, run, "doc_id long, text_key long, start int, stop int, d1 long, d2 long, again boolean, salt int", TEXTS_AT_ONCE)
 
 
 def repeated(found: DataFrame) -> DataFrame:
     """The units in ``found`` that occur more than once, with ``is_first`` for the first occurrence of each."""
-    place = F.struct("doc_id", "start", "text_key", "stop")
-    groups = found.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    groups = stored(groups, "repeated-units")
-    if groups.count() <= BROADCAST_ROWS:
-        both = found.join(F.broadcast(groups), ["d1", "d2"])
-    else:
-        # At most BROADCAST_ROWS digests can hold so large a share of all units each. No other one overloads a task.
-        common = F.col("n") > found.count() // BROADCAST_ROWS
-        both = found.join(F.broadcast(groups.where(common)), ["d1", "d2"]).unionByName(found.join(groups.where(~common), ["d1", "d2"]))
-    return both.select("doc_id", "text_key", "start", "stop", (place == F.col("first")).alias("is_first"))
+    order = Window.partitionBy("d1", "d2", "salt").orderBy("doc_id", "start", "text_key", "stop")
+    seen = found.select("*", F.rank().over(order).alias("nth"), F.lead("start").over(order).isNotNull().alias("more"))
+    return seen.where("salt > 0 or again or more or nth > 1").select("doc_id", "text_key", "start", "stop", F.expr("salt = 0 and nth = 1").alias("is_first"))
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
@@ -146,12 +154,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
     Returns doc_id, n_chars, n_removed, n_spans, removed (the cut spans, in code points of the original text, joined
     where they touch) and kept_text. Earlier means a smaller doc_id, null first, or an earlier place in the text. With
-    ``min_words`` 1, every single sentence that recurs is cut. Rows repeated whole count as one document and get equal
+    ``min_words`` 1, every single sentence that recurs is cut. Rows repeated whole lie in the same place and get equal
     results. Null texts stay null. An empty table gives an empty result.
     """
     texts = keyed_texts(docs)
-    found = stored(text_units(texts, min_words), "passage-units")
-    units = repeated(found).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+    units = repeated(text_units(texts, min_words)).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.collect_set(F.struct("start", "stop", "is_first")).alias("units"))
     both = texts.join(units.where("exists(units, u -> not u.is_first)"), F.expr("doc_id <=> _id and text_key = _key"), "left")
     both = both.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), cut_texts("text", "units").alias("cut"))
