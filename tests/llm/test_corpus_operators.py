@@ -182,9 +182,9 @@ def test_first_occurrences_stay_whole(spark):
     assert sorted((r["doc_id"], r["kept_text"]) for r in found) == [(1, one + two), (2, two + three), (3, ""), (3, "")]
 
 
-@pytest.mark.parametrize("min_words,broadcast_rows", [(1, 1_000_000), (5, 1_000_000), (9, 100)])
-def test_passages_against_brute_force(spark, monkeypatch, min_words, broadcast_rows):
-    monkeypatch.setattr(passages, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("min_words,texts_at_once", [(1, 2000), (5, 7), (9, 1)])
+def test_passages_against_brute_force(spark, monkeypatch, min_words, texts_at_once):
+    monkeypatch.setattr(passages, "TEXTS_AT_ONCE", texts_at_once)
     r = random.Random(min_words)
     pool = [" ".join(r.choice(WORDS) for _ in range(r.randint(1, 7))) + "." for _ in range(40)]
     texts = [[r.choice(pool) for _ in range(r.randint(0, 12))] for _ in range(80)]
