@@ -69,30 +69,6 @@ FROM (SELECT 'raw_yf_prices' AS table_name, load_id, instrument_id, trade_date A
 GROUP BY table_name, load_id
 """
 
-_RAW_PRICE_IDS_SQL = """
-SELECT instrument_id FROM raw_yf_prices UNION SELECT instrument_id FROM raw_stooq_prices
-UNION SELECT instrument_id FROM raw_av_adjusted
-"""
-
-STALE_DIM_INSTRUMENTS_SQL = f"""
-SELECT d.instrument_id, d.source_primary, d.currency,
-       d.instrument_id IN (SELECT instrument_id FROM instrument_master WHERE instrument_id IS NOT NULL) AS in_master,
-       d.instrument_id IN (SELECT instrument_id FROM core_fact_prices_eod WHERE instrument_id IS NOT NULL) AS in_core_prices
-FROM core_dim_instrument d
-WHERE d.instrument_id IS NOT NULL
-  AND d.instrument_id NOT IN (SELECT instrument_id FROM ({_RAW_PRICE_IDS_SQL}) r WHERE instrument_id IS NOT NULL)
-"""
-
-ACTIONS_OUTSIDE_DIM_SQL = f"""
-SELECT a.instrument_id, count(*) AS n_action_rows,
-       count(*) FILTER (WHERE (split_coeff IS NOT NULL AND split_coeff NOT IN (0, 1))
-                           OR (dividend IS NOT NULL AND dividend <> 0)) AS n_real_actions
-FROM raw_yf_actions a
-WHERE a.instrument_id IS NOT NULL
-  AND a.instrument_id NOT IN (SELECT instrument_id FROM ({_RAW_PRICE_IDS_SQL}) r WHERE instrument_id IS NOT NULL)
-GROUP BY a.instrument_id
-"""
-
 LATE_ARRIVALS_SQL = f"""
 WITH r AS (SELECT * FROM ({ALL_PRICES_SQL}) u
            WHERE instrument_id IS NOT NULL AND trade_date IS NOT NULL AND load_id IS NOT NULL),

@@ -27,6 +27,7 @@ from aurum.operators import quality as q
 from aurum.operators import survivorship as sv
 from aurum.plans.core import instrument_dimension, key_violations_of
 from aurum.plans.ingest import FEED_OF, INGEST_FEEDS, facts_of, failed_fetches, in_window, is_feed, parsed_responses, rejected_responses
+from aurum.plans.monitoring import LOOKBACK_AS_OF, LOOKBACK_YEARS
 from aurum.schemas import ACTION_KEY, DIM_KEY, PRICE_KEY, PRICE_VALUES, RAW_TABLES
 from aurum.session import new_run_dir
 from aurum.sources.frames import read_frames
@@ -281,6 +282,13 @@ def build_core(spark: SparkSession, root: str) -> DataFrame:
     return _counts_frame(spark, build_snapshot(catalog, new_core_tables(inputs)))
 
 
+def published_price_window(spark: SparkSession, root: str, as_of: dt.date = LOOKBACK_AS_OF, years: int = LOOKBACK_YEARS) -> DataFrame:
+    """The newly published golden prices of the last ``years`` before ``as_of``, read without the files of earlier years."""
+    catalog, inputs = _catalog_and_inputs(spark, root, "core-window")
+    build_snapshot(catalog, new_core_tables(inputs))
+    return catalog.prices_between(inst.lookback_start(as_of, years), as_of - dt.timedelta(days=1))
+
+
 def build_and_check(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish, then report the quality checks on the published price fact.
 

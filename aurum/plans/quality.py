@@ -1,7 +1,6 @@
 """Quality-check queries on the published price fact.
 
-Each function takes ``(spark, root)`` and returns a lazy DataFrame; the
-``*_SQL`` constants restate the results in plain SQL for the tests.
+Each function takes ``(spark, root)`` and returns a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -11,59 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from aurum.operators import quality as q
 from aurum.sources.tables import read_table
 
-_NULL_FIELD = "(instrument_id IS NULL OR trade_date IS NULL OR close IS NULL)"
-_NON_POSITIVE = "coalesce(open <= 0 OR high <= 0 OR low <= 0 OR close <= 0, FALSE)"
-
-DQ_DUPLICATE_KEYS_SQL = """
-SELECT CAST(count(*) AS BIGINT) AS violations FROM (
-  SELECT instrument_id, trade_date FROM core_fact_prices_eod
-  GROUP BY instrument_id, trade_date HAVING count(*) > 1) d
-"""
-
-DQ_NULL_FIELDS_SQL = f"""
-SELECT CAST(count(*) AS BIGINT) AS violations FROM core_fact_prices_eod WHERE {_NULL_FIELD}
-"""
-
-DQ_NON_POSITIVE_SQL = f"""
-SELECT CAST(count(*) AS BIGINT) AS violations FROM core_fact_prices_eod WHERE {_NON_POSITIVE}
-"""
-
-
-def dq_report_sql(table: str = "core_fact_prices_eod") -> str:
-    return f"""
-WITH c AS (
-  SELECT (SELECT count(*) FROM (SELECT 1 FROM {table} GROUP BY instrument_id, trade_date
-                                HAVING count(*) > 1) d) AS dup,
-         (SELECT count(*) FROM {table} WHERE {_NULL_FIELD}) AS nul,
-         (SELECT count(*) FROM {table} WHERE {_NON_POSITIVE}) AS nonpos)
-SELECT * FROM (
-  SELECT 1 AS check_no, 'duplicate_keys' AS check_name, CAST(dup AS BIGINT) AS violations,
-         'Duplicate keys in core_fact_prices_eod: ' || CAST(dup AS VARCHAR) AS message FROM c
-  UNION ALL
-  SELECT 2, 'null_fields', CAST(nul AS BIGINT), 'Nulls in key fields: ' || CAST(nul AS VARCHAR) FROM c
-  UNION ALL
-  SELECT 3, 'non_positive', CAST(nonpos AS BIGINT), 'Non-positive OHLC rows: ' || CAST(nonpos AS VARCHAR) FROM c
-) r WHERE violations > 0
-"""
-
-
-DQ_REPORT_SQL = dq_report_sql()
-
-DQ_VIOLATION_ROWS_SQL = f"""
-SELECT *, {_NULL_FIELD} AS null_field, {_NON_POSITIVE} AS non_positive
-FROM core_fact_prices_eod WHERE {_NULL_FIELD} OR {_NON_POSITIVE}
-"""
-
-DQ_BY_INSTRUMENT_SQL = f"""
-SELECT instrument_id, CAST(sum(n) AS BIGINT) AS n_rows, CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS dup_keys,
-       CAST(sum(nulls) AS BIGINT) AS null_fields, CAST(sum(nonpos) AS BIGINT) AS non_positive
-FROM (SELECT instrument_id, trade_date, count(*) AS n,
-             count(*) FILTER (WHERE {_NULL_FIELD}) AS nulls,
-             count(*) FILTER (WHERE {_NON_POSITIVE}) AS nonpos
-      FROM core_fact_prices_eod GROUP BY instrument_id, trade_date) k
-GROUP BY instrument_id
-"""
-
 
 def _prices(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "core_fact_prices_eod")

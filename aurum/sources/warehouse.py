@@ -20,14 +20,16 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from aurum import schemas
 from aurum.sources.tables import read_table
 
 MARKER = "committed"
+#: The folders within a table of prices.
+YEAR = "trade_year"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -166,11 +168,20 @@ class SnapshotCatalog:
         """A table of ``snapshot``, by default of the current one."""
         snap = snapshot or self.current()
         if snap is not None:
-            return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{snap}/{name}")
+            return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{snap}/{name}").select(schemas.TABLES[name].names)
         if self.base_root is not None:
             return read_table(self.spark, self.base_root, name)
         return self.spark.createDataFrame([], schemas.TABLES[name])
 
+    def prices_between(self, first: dt.date, last: dt.date) -> DataFrame:
+        """The current price fact from ``first`` to ``last``, both included. Of a snapshot, only their years are read."""
+        snap, days = self.current(), F.col("trade_date").between(F.lit(first), F.lit(last))
+        if snap is None:
+            return self.read("core_fact_prices_eod").where(days)
+        schema = schemas.CORE_FACT_PRICES_EOD
+        stored = self.spark.read.schema(StructType([*schema, StructField(YEAR, IntegerType())])).parquet(f"{snap}/core_fact_prices_eod")
+        return stored.where(F.col(YEAR).between(first.year, last.year) & days).select(schema.names)
+
     def new_snapshot(self) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         self._made.append(f"{self.root}/snapshot-{stamp}-{uuid.uuid4().hex[:12]}")
@@ -193,10 +204,17 @@ class SnapshotCatalog:
         return removed
 
     def write_table(self, snapshot: str, name: str, df: DataFrame) -> int:
-        """Write one table of ``snapshot``; its row count comes from the Parquet footers."""
-        path = f"{snapshot}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path).count()
+        """Write one table of ``snapshot`` and return its row count, which is taken while the rows are written.
+
+        Prices are laid out by year, in files of even size that are sorted by key, so readers of some days or instruments
+        skip the rest.
+        """
+        counted, by_year = Observation(), "trade_date" in df.columns
+        if by_year:
+            df = df.withColumn(YEAR, F.year("trade_date")).hint("rebalance", F.col(YEAR)).sortWithinPartitions(YEAR, *schemas.PRICE_KEY)
+        writer = df.observe(counted, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists")
+        (writer.partitionBy(YEAR) if by_year else writer).parquet(f"{snapshot}/{name}")
+        return counted.get["n_rows"]
 
     def mark_complete(self, snapshot: str) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

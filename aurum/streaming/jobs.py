@@ -303,10 +303,11 @@ def ingest_landed_stream(spark: SparkSession, landed_path: str, master: DataFram
     """Ingest landed responses as they arrive.
 
     Copies of a fetch and an Alpha Vantage retry can arrive in different
-    batches, so each batch is first logged, then every load it touches is
-    re-ingested from all logged responses of that load and replaced whole:
-    the raw tables and the list of rejected responses always hold exactly one
-    ingest of each load seen so far.
+    batches, so each batch is first logged, then every symbol that it brings
+    is ingested again from all logged responses to that symbol in the load.
+    The load's other rows are taken over as they are: the raw tables and the
+    list of rejected responses always hold exactly one ingest of each load
+    seen so far.
     """
     store = RawStore(spark, f"{work}/raw")
     landed_log = f"{work}/landed"
@@ -319,12 +320,18 @@ def ingest_landed_stream(spark: SparkSession, landed_path: str, master: DataFram
          .partitionBy("load_id", "batch_id").parquet(landed_log))
         loads = batch.select("load_id").distinct()
         logged = spark.read.schema(_with_long(schemas.LANDED_RESPONSES, "batch_id")).parquet(landed_log)
-        touched = logged.join(loads, "load_id", "left_semi").drop("batch_id")
+        fetched = batch.select(F.col("load_id").alias("_load"), F.col("source").alias("_source"), F.col("vendor_symbol").alias("_symbol")).distinct()
+        same = F.expr("load_id = _load and source <=> _source and vendor_symbol <=> _symbol")
+        touched = logged.join(fetched, same, "left_semi").drop("batch_id")
+
+        def with_others(rows: DataFrame, held: DataFrame) -> DataFrame:
+            return rows.unionByName(held.join(loads, "load_id", "left_semi").join(fetched, same, "left_anti").select(rows.columns))
+
         parsed = []
         for feed, table, rows_of in INGEST_FEEDS:
             parsed.append(parsed_responses(touched, feed))
-            store.append(table, rows_of(parsed[-1], master), loads)
-        store.rejected.replace(rejected_responses(touched, facts_of(parsed)), loads)
+            store.append(table, with_others(rows_of(parsed[-1], master), store.appended(table)), loads)
+        store.rejected.replace(with_others(rejected_responses(touched, facts_of(parsed)), store.rejected.read()), loads)
 
     run_to_end(read_stream(spark, landed_path, "landed_responses", files_per_batch),
                f"{work}/checkpoint", sink, mode="append")
