@@ -12,7 +12,7 @@ import os
 import re
 import zlib
 from array import array
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -52,8 +52,8 @@ class WordIds:
         ranks, _ = token_table(path)
         ranks = {token[:-4] + MARK.encode() if token.endswith(END_OF_WORD) else token: i for token, i in ranks.items()}
         self.encoding = tiktoken.Encoding("words", pat_str=f"[^{MARK}]+{MARK}", mergeable_ranks=ranks, special_tokens={})
-        tokenizer = Tokenizer.from_file(path)
-        self.of_odd_word = lru_cache(maxsize=20_000)(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, np.uint32))
+        tokenizer = cache(lambda: Tokenizer.from_file(path))  # loaded with the first odd word
+        self.of_odd_word = lru_cache(maxsize=20_000)(lambda word: np.array(tokenizer().encode(word, add_special_tokens=False).ids, np.uint32))
 
     def of_text(self, text: str) -> np.ndarray:
         if is_plain(text):
