@@ -3,7 +3,9 @@
 Each string has an anchor: its 48 bytes with the smallest hash, so equal strings have equal anchors. Neighbouring
 strings with one anchor form a segment. Only segments whose anchor occurs again can hold a repeated string. Of these,
 a segment that equals an earlier one goes whole; where segments around one anchor differ, their strings are compared
-one by one. What is sent between machines follows the number of anchors and of differences, not of bytes.
+one by one in one task. Around a very common anchor, segments are first divided into blocks that share more bytes than the
+anchor, until few different ones share them. What is sent between machines follows the number of anchors and of
+differences, not of bytes.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aurum.llm.common import map_batches, read_corpus, small, stored, utf8
@@ -26,10 +28,12 @@ LENGTH, ANCHOR = 100, 48
 CHUNK = 1 << 17
 #: So many texts are worked on at once, which keeps a worker's memory low.
 TEXTS = 1000
-#: So many repeated anchors, of 8 bytes each, may be sent to every worker; beyond that they are joined to their texts.
-SENT_ANCHORS = 8_000_000
-#: Strings compared in one task, and different segments around an anchor from which they are spread over many tasks.
+#: Strings compared in one task, and different segments around an anchor beyond which they are divided into blocks.
 TASK_STRINGS, COMMON = 500_000, 1000
+#: Strings in a block, from the first division to the last.
+WIDTHS = (13, 4, 1)
+#: Words that cover a string.
+WHOLE = [*range(0, LENGTH - 8, 8), LENGTH - 8]
 
 ODD = np.random.default_rng(77).integers(1, 1 << 62, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -48,7 +52,8 @@ def eights(data: bytes) -> np.ndarray:
 
 
 def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Segments of the texts, in pieces: row of the text, first string's start, number of strings, and anchor hash."""
+    """Segments of the texts, in pieces: row of the text, first string's start, number of strings, place of the anchor in
+    the first string, anchor hash, and digest. The first and the last string cover a segment, so they make its digest."""
     pieces = [(row, at) for row, text in enumerate(texts) for at in range(0, len(text) - LENGTH + 1, CHUNK)][::-1]
     while pieces:
         group, total = [], 0
@@ -57,7 +62,8 @@ def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
             group.append((row, at, texts[row][at:at + CHUNK + LENGTH - 1]))
             total += len(group[-1][2])
         data = b"".join(g[2] for g in group)
-        hashes = hashed(eights(data), slice(0, len(data)), [*range(0, ANCHOR, 8)])
+        words = eights(data)
+        hashes = hashed(words, slice(0, len(data)), [*range(0, ANCHOR, 8)])
         # The place in the low bits makes the leftmost of equal hashes the smallest.
         low = (hashes & ~np.uint64((1 << 21) - 1)) | np.arange(len(data), dtype=np.uint64)
         span = 1
@@ -76,107 +82,135 @@ def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         start, count = strings[first], np.diff(np.append(first, len(strings)))
         piece = np.searchsorted(ends, start, side="right")
         rows, offsets = (np.array([g[i] for g in group])[piece] for i in (0, 1))
-        yield rows, start - begins[piece] + offsets, count, hashes[own[first]].view(np.int64)
-
-
-def repeated_anchors(texts: DataFrame) -> DataFrame:
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [s[3] for s in segments(utf8(batch.column(0)))]
-        anchors, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.int64),) * 2
-        return pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(counts > 1)], ["anchor", "again"])
-
-    found = map_batches(texts.select("text"), run, "anchor long, again boolean", TEXTS).groupBy("anchor")
-    return stored(found.agg((F.max("again") | (F.count(F.lit(1)) > 1)).alias("again")).where("again").select("anchor"), "repeated-anchors")
+        digest = scrambled(hashed(words, start, WHOLE) * ODD[-2] + hashed(words, start + count - 1, WHOLE) + count.astype(np.uint64))
+        yield rows, start - begins[piece] + offsets, count, own[first] - start, hashes[own[first]].view(np.int64), digest.view(np.int64)
 
 
 SPAN = "doc long, text_key long, start int, stop int"
+SEGMENT_SPAN = ["doc", "text_key", "start", f"start + strings + {LENGTH - 1} as stop"]
+SEGMENT = "anchor long, digest long, doc long, text_key long, start int, strings int, place int"
 
 
-def repeated_segments(texts: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The segments whose anchor is among ``anchors``: anchor, digest, place, number of strings, and whether the same text had it before."""
-    few = anchors.count() <= SENT_ANCHORS
-    if few:
-        sent = texts.sparkSession.sparkContext.broadcast(np.sort(anchors.toArrow()["anchor"].to_numpy()))
-        rows = texts
-    else:
-        def list_anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
-            parts = [(np.empty(0, np.int64),) * 4, *segments(utf8(batch.column(2)))]
-            at = pa.array(np.concatenate([p[0] for p in parts]))
-            return pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(np.concatenate([p[3] for p in parts]))], ["doc", "text_key", "anchor"])
+def repeated_segments(texts: DataFrame) -> DataFrame:
+    """The segments whose anchor occurs again, with ``again`` set where the same text had an equal one before.
 
-        own = map_batches(texts, list_anchors, "doc long, text_key long, anchor long", TEXTS).join(anchors, "anchor").groupBy("doc", "text_key").agg(F.collect_set("anchor").alias("own"))
-        rows = texts.join(own, ["doc", "text_key"]).select("doc", "text_key", "text", "own")
+    An anchor that occurs earlier among the texts handled with it gets a salt of its own, so that the segments around a
+    common anchor are dealt over many tasks; ``known`` marks the one without salt if there are others in its lot.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, seen, out = utf8(batch.column(2)), set(), [(np.empty(0, np.int64),) * 6]
-        known = sent.value if few else np.unique(batch.column(3).flatten().to_numpy())
-        for row, start, count, anchor in segments(data) if len(known) else ():
-            hit = known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor
-            row, start, count, anchor = row[hit], start[hit], count[hit], anchor[hit]
-            keys = [(r, xxhash.xxh3_64_intdigest(data[r][s:s + n + LENGTH - 1])) for r, s, n in zip(row.tolist(), start.tolist(), count.tolist())]
-            again = np.zeros(len(keys), dtype=np.int64)
-            for i, key in enumerate(keys):
-                again[i] = key in seen
-                seen.add(key)
-            out.append((anchor, np.array([k[1] for k in keys], dtype=np.uint64).view(np.int64), row, start, count, again))
-        anchor, digest, row, start, count, again = map(np.concatenate, zip(*out))
+        row, start, count, place, anchor, digest = map(np.concatenate, zip((np.empty(0, np.int64),) * 6, *segments(utf8(batch.column(2)))))
+        again, known, salt = np.zeros(len(row), bool), np.zeros(len(row), bool), np.zeros(len(row), np.int32)
+        order = np.lexsort((start, row, digest, anchor))
+        same = anchor[order[1:]] == anchor[order[:-1]]
+        known[order[:-1][same]] = True
+        salt[order[1:][same]] = order[1:][same] + 1
+        again[order[1:]] = same & (digest[order[1:]] == digest[order[:-1]]) & (row[order[1:]] == row[order[:-1]])
         row = pa.array(row)
-        return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(digest), batch.column(0).take(row), batch.column(1).take(row), pa.array(start.astype(np.int32)),
-                                           pa.array(count.astype(np.int32)), pa.array(again.astype(bool))], ["anchor", "digest", "doc", "text_key", "start", "strings", "again"])
+        columns = [pa.array(anchor), pa.array(digest), batch.column(0).take(row), batch.column(1).take(row), *(pa.array(c.astype(np.int32)) for c in (start, count, place))]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(again), pa.array(known), pa.array(salt)], ["anchor", "digest", "doc", "text_key", "start", "strings", "place", "again", "known", "salt"])
+
+    rows = map_batches(texts, run, f"{SEGMENT}, again boolean, known boolean, salt int", TEXTS)
+    others = F.count(F.lit(1)).over(Window.partitionBy("anchor", "salt")) > 1
+    return stored(rows.withColumn("others", others).where("others or known or salt > 0").drop("others", "known", "salt"), "repeated-segments")
+
+
+def strings_of(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Anchor, digest, document, text and start of every string of the segments in ``batch``."""
+    anchor, doc, key, start, count = (batch.column(c).to_numpy() for c in ("anchor", "doc", "text_key", "start", "strings"))
+    data = batch.column("bytes").to_pylist()
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    places = np.repeat(np.cumsum([0, *map(len, data)])[:-1], count) + within
+    digests = hashed(eights(b"".join(data)), places, WHOLE).view(np.int64)
+    return np.repeat(anchor, count), digests, np.repeat(doc, count), np.repeat(key, count), np.repeat(start, count) + within
+
+
+def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of the strings that occur earlier around the same anchor. All segments around an anchor are in one task."""
+    found = [strings_of(batch) for batch in batches if batch.num_rows]
+    if found:
+        anchor, digest, doc, key, start = map(np.concatenate, zip(*found))
+        order = np.lexsort((start, key, doc, digest, anchor))
+        after, before = order[1:], order[:-1]
+        same = np.append(False, (anchor[after] == anchor[before]) & (digest[after] == digest[before]))
+        own = np.append(False, (doc[after] == doc[before]) & (key[after] == key[before]))
+        first = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
+        later = np.sort(order[same & (own | (doc[order] > doc[first]))])
+        doc, key, start = doc[later], key[later], start[later]
+        new = np.flatnonzero(np.append(True, (start[1:] != start[:-1] + 1) | (doc[1:] != doc[:-1]) | (key[1:] != key[:-1]))) if len(later) else later
+        last = np.append(new[1:], len(later)) - 1 if len(later) else later
+        yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(key[new]), pa.array(start[new].astype(np.int32)), pa.array((start[last] + LENGTH).astype(np.int32))], ["doc", "text_key", "start", "stop"])
+
+
+def blocks(segments: DataFrame, width: int) -> DataFrame:
+    """``segments`` divided into blocks of at most ``width`` strings, by the place of the anchor in the string.
+
+    All strings of a block share the bytes around the anchor that each of them must hold. Their hash takes the anchor's
+    place, so equal strings still have equal anchors.
+    """
 
-    return stored(map_batches(rows, run, "anchor long, digest long, doc long, text_key long, start int, strings int, again boolean", TEXTS), "repeated-segments")
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        out = []
+        for row in batch.to_pylist():
+            data, high = row["bytes"], row["place"]
+            low = high - row["strings"] + 1
+            for least in range(low // width * width, high + 1, width):
+                most = min(least + width - 1, LENGTH - ANCHOR)
+                a, b = max(low, least), min(high, most)
+                shared = data[high - least:high + LENGTH - most]
+                own = data[high - b:high - a + LENGTH]
+                out.append({"anchor": xxhash.xxh3_64_intdigest(shared, seed=least) - (1 << 63), "digest": xxhash.xxh3_64_intdigest(own) - (1 << 63), "doc": row["doc"],
+                            "text_key": row["text_key"], "start": row["start"] + high - b, "strings": b - a + 1, "place": b, "bytes": own})
+        return pa.RecordBatch.from_pylist(out, batch.schema)
 
+    return map_batches(segments, run, f"{SEGMENT}, bytes binary")
 
-def later_strings(heads: DataFrame, texts: DataFrame) -> DataFrame:
-    """Spans of the strings in ``heads`` (different segments around one anchor) that occur earlier in another of them.
 
-    The segments around an anchor are compared within one task. Where there are very many, their strings are spread
-    one by one instead.
-    """
+def without_equals(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans of the segments that equal an earlier one, and the other segments."""
+    own = Window.partitionBy("anchor", "digest", "doc", "text_key").orderBy("start")
+    first = stored(segments.groupBy("anchor", "digest").agg(F.min("doc").alias("first")), "first-blocks")
+    judged = segments.withColumn("nth", F.row_number().over(own)).join(small(first), ["anchor", "digest"])
+    judged = stored(judged.withColumn("later", F.expr("nth > 1 or doc > first")).drop("nth", "first"), "judged-blocks")
+    return judged.where("later").selectExpr(*SEGMENT_SPAN), judged.where("not later").drop("later")
+
+
+def mixed_anchors(heads: DataFrame) -> DataFrame:
+    """The anchors with different segments around them, and whether these are more than one task should compare."""
+    sizes = heads.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return stored(sizes.select("anchor", (F.col("n") > COMMON).alias("common")), "mixed-anchors")
+
+
+def later_strings(heads: DataFrame, texts: DataFrame) -> DataFrame:
+    """Spans of the strings in ``heads`` (different segments around one anchor) that occur earlier in another of them."""
     total = heads.agg(F.sum("strings")).first()[0] or 0
-    lists = heads.groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_list(F.struct("anchor", "start", "strings", "common")).alias("own"))
+    fields = ["anchor", "digest", "start", "strings", "place", "common"]
+    lists = heads.groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_list(F.struct(*fields)).alias("own"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, own = utf8(batch.column(2)), batch.column(3)
         owner = pc.list_parent_indices(own)
-        anchor, start, count, common = own.flatten().flatten()
+        anchor, digest, start, count, place, common = own.flatten().flatten()
         parts = [data[r][s:s + n + LENGTH - 1] for r, s, n in zip(owner.to_pylist(), start.to_pylist(), count.to_pylist())]
-        return pa.RecordBatch.from_arrays([anchor, batch.column(0).take(owner), batch.column(1).take(owner), start, count, common, pa.array(parts, pa.binary())],
-                                          ["anchor", "doc", "text_key", "start", "strings", "common", "bytes"])
+        return pa.RecordBatch.from_arrays([anchor, digest, batch.column(0).take(owner), batch.column(1).take(owner), start, count, place, pa.array(parts, pa.binary()), common],
+                                          ["anchor", "digest", "doc", "text_key", "start", "strings", "place", "bytes", "common"])
 
     chosen = texts.join(lists, F.expr("doc = _doc and text_key = _key")).select("doc", "text_key", "text", "own")
-    parts = stored(map_batches(chosen, cut, "anchor long, doc long, text_key long, start int, strings int, common boolean, bytes binary", TEXTS), "segment-bytes")
-
-    def strings(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """Digest, document, text and start of every string of the segments."""
-        count, data = batch.column(4).to_numpy(), batch.column(6).to_pylist()
-        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        places = np.repeat(np.cumsum([0, *map(len, data)])[:-1], count) + within
-        digests = hashed(eights(b"".join(data)), places, [*range(0, LENGTH - 8, 8), LENGTH - 8]).view(np.int64)
-        return digests, *(np.repeat(batch.column(i).to_numpy(), count) for i in (1, 2)), np.repeat(batch.column(3).to_numpy(), count) + within
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [strings(batch) for batch in batches if batch.num_rows]
-        if found:
-            digest, doc, key, start = map(np.concatenate, zip(*found))
-            order = np.lexsort((start, doc, digest))
-            later = np.sort(order[1:][digest[order][1:] == digest[order][:-1]])
-            doc, key, start = doc[later], key[later], start[later]
-            new = np.flatnonzero(np.concatenate([[True], (start[1:] != start[:-1] + 1) | (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])])) if len(later) else later
-            last = np.append(new[1:], len(later)) - 1 if len(later) else later
-            yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(key[new]), pa.array(start[new].astype(np.int32)), pa.array((start[last] + LENGTH).astype(np.int32))], ["doc", "text_key", "start", "stop"])
-
+    parts = stored(map_batches(chosen, cut, f"{SEGMENT}, bytes binary, common boolean", TEXTS), "segment-bytes")
+    compared, spans = parts.where("not common").drop("common"), []
+    rest = parts.where("common").drop("common")
+    for width in WIDTHS:
+        if rest.isEmpty():
+            break
+        equal, others = without_equals(stored(blocks(rest, width), "blocks"))
+        spans.append(equal)
+        others = stored(others.join(small(mixed_anchors(others)), "anchor"), "mixed-blocks").select(*parts.columns)
+        compared, rest = compared.unionByName(others.where("not common").drop("common")), others.where("common").drop("common")
     tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_STRINGS + 1)
-    usual = parts.where("not common").repartition(tasks, "anchor").mapInArrow(compare, SPAN)
-
-    def spread(batch: pa.RecordBatch) -> pa.RecordBatch:
-        digest, doc, key, start = strings(batch)
-        return pa.RecordBatch.from_arrays([pa.array(digest), pa.array(doc), pa.array(key), pa.array(start.astype(np.int32))], ["digest", "doc", "text_key", "start"])
-
-    single = map_batches(parts.where("common"), spread, "digest long, doc long, text_key long, start int")
-    first = stored(single.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "common-strings")
-    late = single.join(small(first), "digest").where(F.struct("doc", "start") > F.col("first"))
-    return usual.unionByName(late.select("doc", "text_key", "start", (F.col("start") + LENGTH).alias("stop")))
+    found = compared.repartition(tasks, "anchor").mapInArrow(compare, SPAN)
+    for equal in spans:
+        found = found.unionByName(equal)
+    return found
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -187,12 +221,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     copies = stored(copies.join(small(stored(first, "equal-texts")), ["text_key", "more", "stop"]).where("doc > first").select("doc", "text_key", F.lit(0).alias("start"), "stop").distinct(), "text-copies")
     texts = texts.join(small(copies.select("doc", "text_key")), ["doc", "text_key"], "left_anti").select("doc", "text_key", "text")
 
-    found = repeated_segments(texts, repeated_anchors(texts))
-    first = stored(found.groupBy("digest").agg(F.min("doc").alias("first")), "segment-digests")
-    judged = stored(found.join(first, "digest").select("anchor", "doc", "text_key", "start", "strings", (F.col("again") | (F.col("doc") > F.col("first"))).alias("later")), "judged-segments")
-    whole = judged.where("later").select("doc", "text_key", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("stop"))
-    kinds = stored(judged.where("not later").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", (F.col("n") > COMMON).alias("common")), "mixed-anchors")
-    heads = stored(judged.where("not later").join(small(kinds), "anchor").drop("later"), "segment-heads")
+    found = repeated_segments(texts)
+    first = stored(found.groupBy("anchor", "digest").agg(F.min("doc").alias("first")), "segment-digests")
+    judged = stored(found.join(first, ["anchor", "digest"]).withColumn("later", F.expr("again or doc > first")).drop("again", "first"), "judged-segments")
+    whole = judged.where("later").selectExpr(*SEGMENT_SPAN)
+    heads = judged.where("not later").drop("later")
+    heads = stored(heads.join(small(mixed_anchors(heads)), "anchor"), "segment-heads")
     spans = whole.unionByName(later_strings(heads, texts)).unionByName(copies).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def merge(batch: pa.RecordBatch) -> pa.RecordBatch:

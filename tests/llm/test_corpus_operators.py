@@ -105,10 +105,10 @@ def test_near_documents(docs, rows):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {i: (len(sets[i]), want[i]) for i in sets}
 
 
-def test_repeated_bytes(docs, rows, monkeypatch):
-    monkeypatch.setattr(repeated_bytes, "COMMON", 3)
+def check_repeated_bytes(docs, texts):
+    """Compare with a plain search for strings seen before; ``texts`` are (doc_id, text) by doc_id."""
     found, seen = by_id(repeated_bytes.remove_repeated_bytes(docs)), set()
-    for i, text, *_ in rows:
+    for i, text in texts:
         data = (text or "").encode()
         gone = bytearray(len(data))
         for at in range(len(data) - 99):
@@ -119,6 +119,20 @@ def test_repeated_bytes(docs, rows, monkeypatch):
         assert (found[i]["n_removed"], found[i]["kept_sha256"]) == (sum(gone), hashlib.sha256(kept).hexdigest()), i
 
 
+def test_repeated_bytes(docs, rows, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "COMMON", 3)
+    check_repeated_bytes(docs, [r[:2] for r in rows])
+
+
+def test_repeated_bytes_around_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "COMMON", 3)
+    r = random.Random(8)
+    passage = prose(r, 40)
+    # Parts of one passage between few different neighbours, so that many strings reach over its ends by some bytes.
+    texts = [(i, " ".join(r.choice("abc") * r.randint(1, 60) + passage[r.randint(0, 40):r.randint(90, 200)] + r.choice("xyz") * r.randint(1, 60) for _ in range(i % 3 + 1))) for i in range(150)]
+    check_repeated_bytes(spark.createDataFrame(texts, "doc_id long, text string").repartition(3), texts)
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
