@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aurum.llm.common import map_batches, read_corpus, small, stored, utf8
+from aurum.llm.passages import keyed_texts
 from aurum.llm.shingles import scrambled
 
 LENGTH, ANCHOR = 100, 48
@@ -95,7 +96,8 @@ def repeated_segments(texts: DataFrame) -> DataFrame:
     """The segments whose anchor occurs again, with ``again`` set where the same text had an equal one before.
 
     An anchor that occurs earlier among the texts handled with it gets a salt of its own, so that the segments around a
-    common anchor are dealt over many tasks; ``known`` marks the one without salt if there are others in its lot.
+    common anchor are dealt over many tasks; ``known`` marks the one without salt if there are others in its lot. The
+    small numbers travel as digits of one, since all segments are shuffled here.
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -107,12 +109,14 @@ def repeated_segments(texts: DataFrame) -> DataFrame:
         salt[order[1:][same]] = order[1:][same] + 1
         again[order[1:]] = same & (digest[order[1:]] == digest[order[:-1]]) & (row[order[1:]] == row[order[:-1]])
         row = pa.array(row)
-        columns = [pa.array(anchor), pa.array(digest), batch.column(0).take(row), batch.column(1).take(row), *(pa.array(c.astype(np.int32)) for c in (start, count, place))]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(again), pa.array(known), pa.array(salt)], ["anchor", "digest", "doc", "text_key", "start", "strings", "place", "again", "known", "salt"])
+        digits = count * 10000 + place * 100 + again * 10 + known
+        return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(digest), batch.column(0).take(row), batch.column(1).take(row), *(pa.array(c.astype(np.int32)) for c in (start, digits, salt))],
+                                          ["anchor", "digest", "doc", "text_key", "start", "digits", "salt"])
 
-    rows = map_batches(texts, run, f"{SEGMENT}, again boolean, known boolean, salt int", TEXTS)
+    rows = map_batches(texts, run, "anchor long, digest long, doc long, text_key long, start int, digits int, salt int", TEXTS)
     others = F.count(F.lit(1)).over(Window.partitionBy("anchor", "salt")) > 1
-    return stored(rows.withColumn("others", others).where("others or known or salt > 0").drop("others", "known", "salt"), "repeated-segments")
+    found = rows.withColumn("others", others).where("others or digits % 10 = 1 or salt > 0")
+    return stored(found.selectExpr("anchor", "digest", "doc", "text_key", "start", "int(digits div 10000) as strings", "int(digits div 100 % 100) as place", "digits div 10 % 10 = 1 as again"), "repeated-segments")
 
 
 def strings_of(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -133,9 +137,9 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((start, key, doc, digest, anchor))
         after, before = order[1:], order[:-1]
         same = np.append(False, (anchor[after] == anchor[before]) & (digest[after] == digest[before]))
-        own = np.append(False, (doc[after] == doc[before]) & (key[after] == key[before]))
-        first = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
-        later = np.sort(order[same & (own | (doc[order] > doc[first]))])
+        own = same & np.append(False, (doc[after] == doc[before]) & (key[after] == key[before]))
+        first, first_own = (order[np.maximum.accumulate(np.where(joined, 0, np.arange(len(order))))] for joined in (same, own))
+        later = np.sort(order[(doc[order] > doc[first]) | (start[order] > start[first_own])])
         doc, key, start = doc[later], key[later], start[later]
         new = np.flatnonzero(np.append(True, (start[1:] != start[:-1] + 1) | (doc[1:] != doc[:-1]) | (key[1:] != key[:-1]))) if len(later) else later
         last = np.append(new[1:], len(later)) - 1 if len(later) else later
@@ -170,7 +174,7 @@ def without_equals(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spans of the segments that equal an earlier one, and the other segments."""
     own = Window.partitionBy("anchor", "digest", "doc", "text_key").orderBy("start")
     first = stored(segments.groupBy("anchor", "digest").agg(F.min("doc").alias("first")), "first-blocks")
-    judged = segments.withColumn("nth", F.row_number().over(own)).join(small(first), ["anchor", "digest"])
+    judged = segments.withColumn("nth", F.rank().over(own)).join(small(first), ["anchor", "digest"])
     judged = stored(judged.withColumn("later", F.expr("nth > 1 or doc > first")).drop("nth", "first"), "judged-blocks")
     return judged.where("later").selectExpr(*SEGMENT_SPAN), judged.where("not later").drop("later")
 
@@ -185,7 +189,7 @@ def later_strings(heads: DataFrame, texts: DataFrame) -> DataFrame:
     """Spans of the strings in ``heads`` (different segments around one anchor) that occur earlier in another of them."""
     total = heads.agg(F.sum("strings")).first()[0] or 0
     fields = ["anchor", "digest", "start", "strings", "place", "common"]
-    lists = heads.groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_list(F.struct(*fields)).alias("own"))
+    lists = heads.groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_set(F.struct(*fields)).alias("own"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, own = utf8(batch.column(2)), batch.column(3)
@@ -216,9 +220,9 @@ def later_strings(heads: DataFrame, texts: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Runs of repeated bytes of each text that has any: doc, text_key and spans, an array of (start, stop)."""
     size = F.octet_length("text")
-    copies = texts.select("doc", "text_key", size.alias("stop"), F.xxhash64(F.lit(1), "text").alias("more")).where(f"stop >= {LENGTH}")
-    first = copies.groupBy("text_key", "more", "stop").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
-    copies = stored(copies.join(small(stored(first, "equal-texts")), ["text_key", "more", "stop"]).where("doc > first").select("doc", "text_key", F.lit(0).alias("start"), "stop").distinct(), "text-copies")
+    copies = texts.select("doc", "text_key", size.alias("stop"), F.xxhash64("text").alias("hash"), F.xxhash64(F.lit(1), "text").alias("more")).where(f"stop >= {LENGTH}")
+    first = copies.groupBy("hash", "more", "stop").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
+    copies = stored(copies.join(small(stored(first, "equal-texts")), ["hash", "more", "stop"]).where("doc > first").select("doc", "text_key", F.lit(0).alias("start"), "stop").distinct(), "text-copies")
     texts = texts.join(small(copies.select("doc", "text_key")), ["doc", "text_key"], "left_anti").select("doc", "text_key", "text")
 
     found = repeated_segments(texts)
@@ -227,7 +231,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     whole = judged.where("later").selectExpr(*SEGMENT_SPAN)
     heads = judged.where("not later").drop("later")
     heads = stored(heads.join(small(mixed_anchors(heads)), "anchor"), "segment-heads")
-    spans = whole.unionByName(later_strings(heads, texts)).unionByName(copies).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = whole.unionByName(later_strings(heads, texts)).unionByName(copies).groupBy("doc", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def merge(batch: pa.RecordBatch) -> pa.RecordBatch:
         merged = []
@@ -252,7 +256,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     count as one document and get equal results; different texts with one doc_id both keep what they share. An empty
     table gives an empty result.
     """
-    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
+    texts = keyed_texts(docs).withColumn("doc", F.coalesce("doc_id", F.lit(-1 << 63)))
     spans = repeated_spans(texts.select("doc", "text_key", "text"))
     total = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
     rows = texts.join(small(spans, total), ["doc", "text_key"], "left")

@@ -130,7 +130,8 @@ def test_repeated_bytes_around_a_common_passage(spark, monkeypatch):
     passage = prose(r, 40)
     # Parts of one passage between few different neighbours, so that many strings reach over its ends by some bytes.
     texts = [(i, " ".join(r.choice("abc") * r.randint(1, 60) + passage[r.randint(0, 40):r.randint(90, 200)] + r.choice("xyz") * r.randint(1, 60) for _ in range(i % 3 + 1))) for i in range(150)]
-    check_repeated_bytes(spark.createDataFrame(texts, "doc_id long, text string").repartition(3), texts)
+    docs = spark.createDataFrame(texts + texts[::5], "doc_id long, text string")  # rows repeated whole count once
+    check_repeated_bytes(docs.repartition(3), texts)
 
 
 def edits(a: str, b: str) -> int:
