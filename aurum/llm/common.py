@@ -16,6 +16,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 #: Tables of at most so many narrow rows may be broadcast; each caller counts first and joins by shuffle beyond it.
 BROADCAST_ROWS = 1_000_000
+#: Keys that are broadcast only to look them up share rows of about so many, at some 5 bytes a key instead of some 60.
+KEYS_A_ROW = 64
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,6 +41,20 @@ def small(df: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= BROADCAST_ROWS else df
 
 
+def among(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame | None:
+    """The ``rows`` whose ``column`` is one of the stored ``keys`` (different hashes of 64 bits), and hardly any others.
+
+    The keys are broadcast, with 32 bits of each beside its bin, so a row passes by chance once in millions. None if they are too many.
+    """
+    bins = keys.count() // KEYS_A_ROW + 1
+    if bins > BROADCAST_ROWS:
+        return None
+    name, tail = keys.columns[0], "cast(shiftright({}, 32) as int)"
+    packed = keys.groupBy(F.expr(f"pmod({name}, {bins}L)").alias("_bin")).agg(F.collect_list(F.expr(tail.format(name))).alias("_tails"))
+    found = rows.join(F.broadcast(packed), F.expr(f"pmod({column}, {bins}L) = _bin and array_contains(_tails, {tail.format(column)})"))
+    return found.select(rows.columns)
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, rows: int | None = None) -> DataFrame:
     """Apply ``fn`` to each Arrow batch, or to parts of at most ``rows`` rows; batches without rows are skipped."""
 

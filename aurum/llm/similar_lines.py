@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aurum.llm.common import WORD, read_corpus, small, stored
+from aurum.llm import common
+from aurum.llm.common import WORD, among, read_corpus, small, stored
 
 EDITS = 2
 #: Shorter lines go only if they equal an earlier one: two edits can turn them into something else.
@@ -41,12 +42,26 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("h1", F.xxhash64("line")).withColumn("h2", F.xxhash64(F.lit(1), "line"))
 
 
+def lines_under_keys(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """The different lines filed under a key in ``shared``: h1, h2, their first place, the line and those keys.
+
+    Only such lines are shuffled with their text, once for each key; a key that is not shared may slip in.
+    """
+    filed = lines.withColumn("key", F.explode(segment_keys(F.col("line"))))
+    first = [F.min(F.struct(*PLACE)).alias("place"), F.first("line").alias("line")]
+    hits = among(filed, "key", shared)
+    if hits is not None:
+        return hits.groupBy("h1", "h2").agg(*first, F.collect_set("key").alias("keys"))
+    keys = filed.select("h1", "h2", "key").join(shared, "key").groupBy("h1", "h2").agg(F.collect_set("key").alias("keys"))
+    return lines.groupBy("h1", "h2").agg(*first).join(keys, ["h1", "h2"])
+
+
 def lines_with_earlier_relatives(lines: DataFrame) -> DataFrame:
     """(h1, h2) of the different lines from ``MIN_CHARS`` on that are within ``EDITS`` edits of another one with an earlier first place."""
-    filed = lines.where(F.length("line") >= MIN_CHARS).withColumn("key", F.explode(segment_keys(F.col("line"))))
+    lines = lines.where(F.length("line") >= MIN_CHARS)
+    filed = lines.select("h1", F.explode(segment_keys(F.col("line"))).alias("key"))
     shared = stored(filed.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low != high").select("key"), "line-keys")
-    candidates = filed.join(small(shared), "key").groupBy("h1", "h2").agg(F.min(F.struct(*PLACE)).alias("place"), F.first("line").alias("line"), F.collect_set("key").alias("keys"))
-    candidates = stored(candidates, "line-candidates").withColumn("key", F.explode("keys")).drop("keys")
+    candidates = stored(lines_under_keys(lines, shared), "line-candidates").withColumn("key", F.explode("keys")).drop("keys")
     sizes = small(stored(candidates.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "line-keys"))
     dealt = (candidates.join(sizes, "key").withColumn("blocks", F.expr(f"cast(ceil(size / {BLOCK}) as int)")).withColumn("block", F.expr("cast(pmod(h2, blocks) as int)"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other")))
@@ -68,6 +83,8 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     repeated = occurrences.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
     near = lines_with_earlier_relatives(lines).withColumn("first", F.lit(None).cast(repeated.schema["first"].dataType))
     marks = stored(repeated.unionByName(near), "line-marks")
+    if marks.count() > common.BROADCAST_ROWS:
+        occurrences = among(occurrences, "h1", marks.select("h1")) or occurrences
     found = occurrences.join(small(marks), ["h1", "h2"]).where(F.col("first").isNull() | (place != F.col("first")))
     return stored(found.groupBy("doc_id", "text_key").agg(F.collect_set("n").alias("removed")), "line-cuts")
 
@@ -79,7 +96,8 @@ def without_similar_lines(docs: DataFrame) -> DataFrame:
     get equal results. An empty table gives an empty result.
     """
     cuts = similar_lines(docs).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "removed")
-    cuts = small(cuts, cuts.agg(F.sum(F.size("removed"))).first()[0] or 0)
+    # Sixteen line numbers take about as much memory as a row.
+    cuts = small(cuts, cuts.agg(F.count(F.lit(1)) + F.coalesce(F.sum(F.size("removed")), F.lit(0)) / 16).first()[0])
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("_doc"), F.xxhash64("text").alias("_text"))
     both = rows.join(cuts, F.expr("_doc <=> _id and _text = _key"), "left").withColumn("lines", F.split("row.text", "\n"))
     left = F.expr("array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\n')")

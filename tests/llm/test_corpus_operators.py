@@ -9,8 +9,9 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from aurum.llm import credentials, mixing, near_documents, near_vectors, packing, passages, quality_model, quality_rules, repeated_bytes, similar_lines
+from aurum.llm import common, credentials, mixing, near_documents, near_vectors, packing, passages, quality_model, quality_rules, repeated_bytes, similar_lines
 from aurum.llm.automata import Automaton
 from aurum.llm.components import connected
 
@@ -168,6 +169,27 @@ def test_similar_lines(spark):
     assert found[99]["text"] is None
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 3])
+def test_similar_lines_with_more_keys_than_can_be_broadcast(spark, monkeypatch, broadcast_rows):
+    r = random.Random(9)
+    lines = [" ".join(r.choice(WORDS) for _ in range(r.randint(4, 9))) for _ in range(60)]
+    docs = spark.createDataFrame([(i, "\n".join(r.choice(lines) + r.choice(["", "x", "yz"]) for _ in range(6))) for i in range(40)], "doc_id long, text string")
+    want = by_id(similar_lines.without_similar_lines(docs))
+    monkeypatch.setattr(common, "BROADCAST_ROWS", broadcast_rows)
+    assert by_id(similar_lines.without_similar_lines(docs)) == want
+
+
+def test_lines_are_not_shuffled_for_every_key(spark, monkeypatch, capsys):
+    texts = [(i, f"This line differs from the others only by its number {i}.") for i in range(50)]
+    lines = similar_lines.text_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    shared = lines.select(F.explode(similar_lines.segment_keys(F.col("line"))).alias("key")).distinct()
+    monkeypatch.setattr(common, "BROADCAST_ROWS", shared.count() // 20)
+    found = similar_lines.lines_under_keys(lines, shared)
+    assert found.count() == 50
+    found.explain()
+    assert "SortMergeJoin" not in (plan := capsys.readouterr().out) and "BroadcastHashJoin" in plan
+
+
 def test_short_lines_go_only_if_equal(spark):
     rows = [(1, "Les.\n\nA line of more than twenty characters.\nYes"), (2, "Les.\n\nLes\nA line of more than twenty characters."), (3, "Yes\nLes.")]
     found = by_id(similar_lines.without_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")))
