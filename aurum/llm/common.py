@@ -19,6 +19,9 @@ BROADCAST_ROWS = 1_000_000
 #: Keys that are broadcast only to look them up share rows of about so many, at some 5 bytes a key instead of some 60.
 KEYS_A_ROW = 64
 
+#: Spark then deletes the shuffle files of a query when it ends, not when the driver happens to collect its garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -27,11 +30,17 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet to the shared scratch folder and read again.
 
-    What reads it starts from the files, so a lost executor costs no recomputation of what lies before.
+    What reads it starts from the files, so a lost executor costs no recomputation of what lies before, and the shuffle
+    files behind it are deleted as soon as it is written.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

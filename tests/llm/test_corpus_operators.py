@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -190,6 +191,17 @@ def test_lines_are_not_shuffled_for_every_key(spark, monkeypatch, capsys):
     assert "SortMergeJoin" not in (plan := capsys.readouterr().out) and "BroadcastHashJoin" in plan
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folders = [Path(d.getPath()) for d in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    files = lambda: {p for d in folders for p in d.rglob("shuffle_*.data")}
+    before = files()
+    table, until = common.stored(spark.range(1000).repartition(3, "id"), "numbers"), time.time() + 20
+    while files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert table.count() == 1000
+
+
 def test_short_lines_go_only_if_equal(spark):
     rows = [(1, "Les.\n\nA line of more than twenty characters.\nYes"), (2, "Les.\n\nLes\nA line of more than twenty characters."), (3, "Yes\nLes.")]
     found = by_id(similar_lines.without_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")))
