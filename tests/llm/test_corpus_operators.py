@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -97,6 +98,29 @@ def test_near_vectors_share_a_filter_at_every_codebook_size(codewords):
     assert np.mean(met) >= 0.995
 
 
+@pytest.mark.parametrize("dim,codewords", [(3, 6), (5, 7), (64, 11), (64, 19)])
+def test_best_filters_against_all_products(dim, codewords):
+    units = np.random.default_rng(dim).normal(size=(40, dim))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    books, total, at = near_vectors.codebook(dim, codewords), np.zeros((40, 1)), 0
+    for book in books:
+        total = (total[:, :, None] + (units[:, at:at + book.shape[1]] @ book.T)[:, None, :]).reshape(40, -1)
+        at += book.shape[1]
+    for products, found in zip(total, near_vectors.decode(units, books)):
+        assert len(found) >= min(len(products), near_vectors.FILTERS_PER_CODEWORD * len(books[0]))
+        assert sorted(products[found]) == pytest.approx(sorted(products)[-len(found):]) and (np.diff(found) > 0).all()
+
+
+def test_memory_for_the_filters_of_a_large_table():
+    units = np.random.default_rng(2).normal(size=(256, 64))
+    books = near_vectors.codebook(64, 32)
+    tracemalloc.start()
+    near_vectors.decode(units / np.linalg.norm(units, axis=1, keepdims=True), books)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+
+
 def test_near_documents(docs, rows):
     sets = {}
     for i, text, *_ in rows:
